@@ -12,12 +12,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Evaluate ``df`` once: a reliable checkpoint when ``spark.checkpoint.dir``
+    is set, otherwise a memory-and-disk cache filled by a count."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def default_partitions(df: DataFrame) -> int:
     """Shuffle partition count configured on the DataFrame's session."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,7 +48,7 @@ def number_rows(
     ``orderBy``.
 
     The range-partitioned, locally numbered rows are checkpointed (under
-    ``spark.checkpoint.dir``) before the per-range counts are taken, so the
+    ``spark.checkpoint.dir``, else cached) before the per-range counts are taken, so the
     counts and the final positions come from one materialisation: evaluating
     the range shuffle twice could sample different range bounds.  The counts,
     one per range, are the only rows read to the driver.
@@ -52,7 +63,7 @@ def number_rows(
         .withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_rowid")
     )
-    stable = ranged.checkpoint(eager=True)
+    stable = _materialise(ranged)
     sizes = dict(stable.groupBy("_range").count().collect())
     offsets, total = [], 0
     for r in range(max(sizes, default=-1) + 1):

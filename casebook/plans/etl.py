@@ -25,6 +25,7 @@ class Layout:
 
 CONVICTIONS = Layout(CONVICTION_FIELDS)
 VICTIMS = Layout(VICTIM_FIELDS)
+INTAKE = Layout(CONVICTION_FIELDS, file_col="file_name")
 
 
 @dataclass

@@ -13,15 +13,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casebook.operators import approx, audits, cohort, enrich, reports
 from casebook.operators import charges as charge_ops
-from casebook.operators import cohort, enrich, reports
-from casebook.operators.records import CONVICTION_FIELDS, VICTIM_FIELDS, record_ids
-from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise
+from casebook.operators.records import CONVICTION_FIELDS, record_ids
+from casebook.operators.rollups import people_rollup
+from casebook.plans import app, publish
+from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise
+from casebook.session import output_dir
+from casebook.sources import intake
 from casebook.sources.census import parish_population_bands, population_extract
 from casebook.sources.tables import (
     CENSUS_EXTRACT,
     COHORT_REQUESTS,
     CONVICTION_RECORDS,
+    INTAKE_LINES,
     VICTIM_RECORDS,
     read_table,
 )
@@ -231,3 +236,110 @@ def run_age_by_family_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_victim_share_by_parish(spark: SparkSession, folder: str) -> DataFrame:
     return reports.victim_share_by_parish(victims(spark, folder).people)
+
+
+# --- audits and approximations ------------------------------------------------
+
+
+def run_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.delivery_quality(read_table(spark, folder, CONVICTION_RECORDS))
+
+
+def run_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.repeated_records(read_table(spark, folder, CONVICTION_RECORDS))
+
+
+def run_label_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
+    records = convictions(spark, folder).records
+    charges = charge_ops.charge_table(records, CONVICTION_FIELDS, keep_own_label=True)
+    return audits.label_fill_audit(charges)
+
+
+def run_statute_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.statute_catalog(convictions(spark, folder).charges)
+
+
+def run_uncoded_charges(spark: SparkSession, folder: str) -> DataFrame:
+    segs = charge_ops.charge_segments(convictions(spark, folder).records, CONVICTION_FIELDS)
+    return audits.uncoded_charges(charge_ops.charge_codes(segs))
+
+
+def run_approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_quantiles(convictions(spark, folder).people, "age")
+
+
+def run_approx_distinct_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_labels(convictions(spark, folder).charges)
+
+
+def run_approx_top_charge_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_charge_combinations(convictions(spark, folder).people)
+
+
+# --- CSV intake -----------------------------------------------------------------
+
+
+def run_intake_header_map(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.header_map(read_table(spark, folder, INTAKE_LINES))
+
+
+def run_intake_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.csv_scan(read_table(spark, folder, INTAKE_LINES))
+
+
+def run_intake_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.csv_rejects(read_table(spark, folder, INTAKE_LINES))
+
+
+def run_intake_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = intake.csv_scan(read_table(spark, folder, INTAKE_LINES))
+    out = output_dir(spark, "intake_conviction_etl")
+    written = publish.run_etl(spark, parsed, out, layout=INTAKE)
+    return spark.read.parquet(written.people)
+
+
+# --- published tables and reports ---------------------------------------------
+
+
+def run_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_dir(spark, "conviction_etl")
+    written = publish.run_etl(
+        spark, read_table(spark, folder, CONVICTION_RECORDS), out, population=population(spark, folder)
+    )
+    return spark.read.parquet(written.people)
+
+
+def run_sentencing_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_dir(spark, "sentencing_report")
+    pop = population(spark, folder)
+    written = publish.run_etl(spark, read_table(spark, folder, CONVICTION_RECORDS), out, population=pop)
+    people = spark.read.parquet(written.people)
+    paths = publish.write_report(spark, people, spark.read.parquet(written.population), out, as_of=AS_OF, k=TOP_PARISHES)
+    return spark.read.parquet(paths["charge_frequency"])
+
+
+def run_victim_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_dir(spark, "victim_report")
+    written = publish.run_etl(spark, read_table(spark, folder, VICTIM_RECORDS), out, layout=VICTIMS)
+    people = spark.read.parquet(written.people)
+    paths = publish.write_report(
+        spark, people, population(spark, folder), out, k=TOP_PARISHES, time_served=False
+    )
+    return spark.read.parquet(paths["charge_frequency"])
+
+
+def run_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_dir(spark, "csv_export")
+    tables = convictions(spark, folder)
+    sentences = publish.write_table(tables.sentences, f"{out}/parquet/sentences")
+    people = people_rollup(spark.read.parquet(sentences), CONVICTION_FIELDS)
+    publish.write_csv(spark.read.parquet(sentences), f"{out}/sentences")
+    publish.write_csv(people, f"{out}/people")
+    publish.write_csv(population(spark, folder), f"{out}/population")
+    return publish.read_csv_text(spark, f"{out}/people")
+
+
+def run_cohort_app_entry(spark: SparkSession, folder: str) -> DataFrame:
+    return app.cohort_app(
+        convictions(spark, folder).sentences, population(spark, folder), as_of=AS_OF
+    ).default_shares
