@@ -60,7 +60,12 @@ def title_case(c: Column | str) -> Column:
     result is returned under the default byte-order collation so later sorts
     compare bytes.
     """
-    return F.collate(F.initcap(F.collate(_col(c), "UNICODE")), "UTF8_BINARY")
+    col = _col(c)
+    word_boundaries = F.collate(F.initcap(F.collate(col, "UNICODE")), "UTF8_BINARY")
+    # Text of only letters, digits and spaces splits into words at spaces
+    # alone, where the plain initcap agrees with the word-boundary rules and
+    # is several times cheaper.
+    return F.when(col.rlike(r"^[\p{L}\p{N} ]*$"), F.initcap(col)).otherwise(word_boundaries)
 
 
 def text_or_missing(c: Column | str) -> Column:

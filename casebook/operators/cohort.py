@@ -42,7 +42,7 @@ MENU_FAMILY_CHOICES = (
 )
 
 # Largest number of requests answered in one aggregation pass.
-REQUESTS_PER_PASS = 64
+REQUESTS_PER_PASS = 63  # one bit per request in a signed 64-bit mask
 
 
 @dataclass(frozen=True)
@@ -87,25 +87,93 @@ def _between(value: Column, lo, hi) -> Column:
     return (value >= F.lit(lo)) & (value <= F.lit(hi))
 
 
-def sentence_predicate(request: CohortRequest, years: Column | None = None) -> Column:
+def sentence_predicate(request: CohortRequest) -> Column:
     """Three-valued predicate of one sentence of the enriched table."""
-    yrs = years if years is not None else years_served("conviction_date", request.as_of)
+    years = f"CAST(bround(datediff({_sql_date(request.as_of)}, conviction_date) / 365.25) AS BIGINT)"
+    return F.expr(predicate_sql(request, years))
+
+
+def _outcome_code(pred: Column) -> Column:
+    """2 when the predicate is true, 1 when false, 0 when unknown."""
+    return F.coalesce(pred.cast("int") + 1, F.lit(0))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_number(value) -> str:
+    if value is None:
+        raise ValueError("cohort ranges need both ends; use filter_bounds for defaults")
+    return f"CAST({float(value)!r} AS DOUBLE)"
+
+
+def _sql_date(as_of) -> str:
+    return "current_date()" if as_of is None else f"DATE'{as_of.isoformat()}'"
+
+
+def predicate_sql(request: CohortRequest, years: str) -> str:
+    """The sentence predicate of ``request`` as Spark SQL over the enriched columns.
+
+    Written as text so that answering many requests costs one parsed
+    expression each rather than many client-side calls.
+    """
+    charges, parishes = request.charges, request.parishes
+    if ALL in charges:
+        charge = "true"
+    else:
+        parts = [
+            f"coalesce(contains(charge_clean_full, {_sql_text(word)}), false)"
+            for choice, word in CHARGE_FAMILIES
+            if choice in charges
+        ]
+        if charges:
+            listed = ", ".join(_sql_text(c) for c in charges)
+            parts.append(f"coalesce(charge_clean_full IN ({listed}), false)")
+        charge = " OR ".join(parts) if parts else "false"
+    if ALL in parishes:
+        parish = "true"
+    elif parishes:
+        parish = f"coalesce(parish IN ({', '.join(_sql_text(p) for p in parishes)}), false)"
+    else:
+        parish = "false"
     return (
-        _between(F.col("age"), request.age_lo, request.age_hi)
-        & _between(yrs, request.years_lo, request.years_hi)
-        & charge_test(F.col("charge_clean_full"), request.charges)
-        & parish_test(F.col("parish"), request.parishes)
+        f"(age >= {_sql_number(request.age_lo)} AND age <= {_sql_number(request.age_hi)})"
+        f" AND ({years} >= {_sql_number(request.years_lo)} AND {years} <= {_sql_number(request.years_hi)})"
+        f" AND ({charge}) AND ({parish})"
     )
 
 
 def _person_outcomes(enriched: DataFrame, requests: Sequence[CohortRequest], keys: Sequence[str]) -> DataFrame:
-    """Per person (and extra keys): did any sentence pass / fail each request."""
-    aggs = []
-    for i, req in enumerate(requests):
-        pred = sentence_predicate(req)
-        aggs.append(F.bool_or(F.coalesce(pred, F.lit(False))).alias(f"_in{i}"))
-        aggs.append(F.bool_or(F.coalesce(~pred, F.lit(False))).alias(f"_out{i}"))
-    return enriched.groupBy(*keys, "id").agg(*aggs)
+    """Per person (and extra keys): did any sentence pass / fail each request.
+
+    Each sentence gets one outcome code per request (2 true, 1 false, 0
+    unknown); the codes are packed into two bit masks (passes, fails) so a
+    person's outcomes for every request combine in two ``bit_or``
+    aggregates.  Years served are computed once per distinct ``as_of``.
+    """
+    as_ofs = sorted({r.as_of for r in requests}, key=lambda d: (d is None, d))
+    years = {d: f"_years{i}" for i, d in enumerate(as_ofs)}
+    year_exprs = [
+        f"CAST(bround(datediff({_sql_date(d)}, conviction_date) / 365.25) AS BIGINT) AS {name}"
+        for d, name in years.items()
+    ]
+    staged = enriched.selectExpr(*keys, "id", "age", "parish", "charge_clean_full", *year_exprs)
+    codes = [
+        f"coalesce(CAST(({predicate_sql(r, years[r.as_of])}) AS INT) + 1, 0) AS _s{i}"
+        for i, r in enumerate(requests)
+    ]
+    staged = staged.selectExpr(*keys, "id", *codes)
+    n = len(requests)
+    passes = " | ".join([f"IF(_s{i} = 2, {1 << i}L, 0L)" for i in range(n)] or ["0L"])
+    fails = " | ".join([f"IF(_s{i} = 1, {1 << i}L, 0L)" for i in range(n)] or ["0L"])
+    masks = staged.selectExpr(*keys, "id", f"{passes} AS _pass", f"{fails} AS _fail")
+    per_person = masks.groupBy(*keys, "id").agg(F.bit_or("_pass").alias("_pass"), F.bit_or("_fail").alias("_fail"))
+    flags = []
+    for i in range(n):
+        flags.append(f"(_pass & {1 << i}L) != 0 AS _in{i}")
+        flags.append(f"(_fail & {1 << i}L) != 0 AS _out{i}")
+    return per_person.selectExpr(*keys, "id", *flags)
 
 
 def cohort_members(enriched: DataFrame, request: CohortRequest, included: bool = True) -> DataFrame:
@@ -128,26 +196,20 @@ def cohort_counts(enriched: DataFrame, requests: Sequence[CohortRequest]) -> Dat
     for start in range(0, len(requests), REQUESTS_PER_PASS):
         chunk = list(requests)[start : start + REQUESTS_PER_PASS]
         outcomes = _person_outcomes(enriched, chunk, [])
-        sums = [F.count(F.lit(1)).alias("total")]
+        sums = [F.expr("count(1)").alias("total")]
         for i in range(len(chunk)):
-            sums.append(F.count_if(F.col(f"_in{i}")).alias(f"_in{i}"))
-            sums.append(F.count_if(F.col(f"_out{i}")).alias(f"_out{i}"))
+            sums.append(F.expr(f"count_if(_in{i})").alias(f"_in{i}"))
+            sums.append(F.expr(f"count_if(_out{i})").alias(f"_out{i}"))
         row = outcomes.agg(*sums)
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(start + i).alias("request_index"),
-                        F.col(f"_in{i}").alias("included"),
-                        F.col(f"_out{i}").alias("excluded"),
-                    )
-                    for i in range(len(chunk))
-                ]
+        structs = ", ".join(
+            f"named_struct('request_index', {start + i}L, 'included', _in{i}, 'excluded', _out{i})"
+            for i in range(len(chunk))
+        )
+        parts.append(
+            row.selectExpr("total", f"explode(array({structs})) AS r").select(
+                "r.request_index", "total", "r.included", "r.excluded"
             )
         )
-        parts.append(row.select("total", stacked.alias("r")).select(
-            "r.request_index", "total", "r.included", "r.excluded"
-        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
