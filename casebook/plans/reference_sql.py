@@ -174,22 +174,23 @@ PARISH_POPULATION_BANDS_SQL = (
     f" {_BAND_ORDER.format(e='estimate')} AS pop_estimate_order FROM population"
 )
 
-ENRICHED_SENTENCES_SQL = (
-    CONVICTION_TABLES_CTE
-    + ", "
-    + POPULATION_CTE
-    + f""",
+_NAMED_SENTENCES = f"""
 named AS (
   SELECT s.* REPLACE ({_parish('s.parish')} AS parish,
                       replace(s.charge_clean_full, 'Attempt; ', 'Attempted ') AS charge_clean_full)
   FROM sentences s
-)
+)"""
+_ENRICHED_SELECT = f"""
 SELECT n.id, n.sentence_id, n.jdc, n.parish, n.age, n.conviction_date, n.charge, n.state_crime_id,
        n.charge_clean_full, p.geoid, p.estimate AS pop_estimate,
        {_BAND.format(e='p.estimate')} AS pop_estimate_cat, {_BAND_ORDER.format(e='p.estimate')} AS pop_estimate_order,
        CAST({AS_OF} - n.conviction_date AS BIGINT) AS time_inc_days,
        CAST(round_even(CAST({AS_OF} - n.conviction_date AS DOUBLE) / 365.25, 0) AS BIGINT) AS time_inc_years
 FROM named n LEFT JOIN population p ON n.parish = p.parish"""
+
+ENRICHED_SENTENCES_SQL = CONVICTION_TABLES_CTE + ", " + POPULATION_CTE + "," + _NAMED_SENTENCES + _ENRICHED_SELECT
+ENRICHED_CTE = (
+    CONVICTION_TABLES_CTE + ", " + POPULATION_CTE + "," + _NAMED_SENTENCES + ", enriched AS (" + _ENRICHED_SELECT + ")"
 )
 
 DELIVERY_QUALITY_SQL = f"""
@@ -309,6 +310,251 @@ SELECT file_name, position, raw_name, CASE WHEN k = 1 THEN base ELSE base || '_'
        NOT starts_with(CASE WHEN k = 1 THEN base ELSE base || '_' || k END, 'time_spent') AS kept
 FROM d"""
 
+
+def _histogram(values: str, value: str, group: str | None = None) -> str:
+    """Grouped equal-width histogram (30 bins, shared edges) over CTE ``values``."""
+    g = f"{group}, " if group else ""
+    grid_src = f"(SELECT DISTINCT {group} FROM {values} WHERE {value} IS NOT NULL)" if group else "(SELECT 1)"
+    on = f"c.{group} IS NOT DISTINCT FROM g.{group} AND " if group else ""
+    return f"""
+hv AS (SELECT {g}CAST({value} AS DOUBLE) AS x FROM {values} WHERE {value} IS NOT NULL),
+hb AS (SELECT lo, hi, w, w / 2 + floor((lo - w / 2) / w) * w AS o
+       FROM (SELECT min(x) AS lo, max(x) AS hi,
+                    CASE WHEN max(x) = min(x) THEN 0.1 ELSE (max(x) - min(x)) / 29 END AS w FROM hv) WHERE lo IS NOT NULL),
+hn AS (SELECT *, CAST(greatest(floor((hi + (1 - 1e-8) * w - o) / w), 1) AS BIGINT) AS n FROM hb),
+hc AS (SELECT {g}CAST(greatest(ceil((x - o) / w - 1e-8) - 1, 0) AS BIGINT) AS bin, count(*) AS cnt
+       FROM hv, hn GROUP BY ALL),
+hg AS (SELECT {"gs." + group + ", " if group else ""}unnest(range(0, n)) AS bin FROM {grid_src} gs, hn)
+SELECT {"g." + group + ", " if group else ""}CAST(g.bin AS INTEGER) AS bin, o + g.bin * w AS bin_start,
+       o + g.bin * w + w AS bin_end, coalesce(c.cnt, 0) AS count
+FROM hg g CROSS JOIN hn LEFT JOIN hc c ON {on}c.bin = g.bin"""
+
+
+_STANDING = """bounds AS (SELECT min(age) AS amin, max(age) AS amax, min(time_inc_years) AS ymin,
+                                max(time_inc_years) AS ymax FROM enriched),
+scored AS (
+  SELECT e.*, (e.age >= b.amin AND e.age <= b.amax) AND (e.time_inc_years >= b.ymin AND e.time_inc_years <= b.ymax)
+              AND (coalesce(contains(e.charge_clean_full, 'Robbery'), false)
+                   OR coalesce(e.charge_clean_full IN ('Robbery (inclusive)'), false)) AS pred
+  FROM enriched e, bounds b
+)"""
+_DEFAULT = """bounds AS (SELECT min(age) AS amin, max(age) AS amax, min(time_inc_years) AS ymin,
+                                max(time_inc_years) AS ymax FROM enriched),
+scored AS (
+  SELECT e.*, (e.age >= b.amin AND e.age <= b.amax) AND (e.time_inc_years >= b.ymin AND e.time_inc_years <= b.ymax)
+              AS pred
+  FROM enriched e, bounds b
+)"""
+
+_SUMMARY = """
+SELECT total, included, round_even(100.0 * included / nullif(total, 0), 1) AS included_pct,
+       excluded, round_even(100.0 * excluded / nullif(total, 0), 1) AS excluded_pct
+FROM (SELECT count(DISTINCT id) AS total, count(DISTINCT id) FILTER (WHERE pred) AS included,
+             count(DISTINCT id) FILTER (WHERE NOT pred) AS excluded FROM scored)"""
+
+_SHARES = """
+SELECT status, count, percentage,
+       CASE WHEN percentage IS NOT NULL THEN
+         count || ' (' || regexp_replace(CAST(round_even(percentage, 1) AS VARCHAR), '\\.0$', '') || '%)' END AS label
+FROM (SELECT s.status, s.count, 100.0 * s.count / nullif(t.inc + t.exc, 0) AS percentage
+      FROM (SELECT count(DISTINCT id) FILTER (WHERE pred) AS inc, count(DISTINCT id) FILTER (WHERE NOT pred) AS exc
+            FROM scored) t,
+           LATERAL (SELECT 'Included' AS status, t.inc AS count UNION ALL SELECT 'Excluded', t.exc) s)"""
+
+COHORT_INCLUDED_SQL = ENRICHED_CTE + ", " + _STANDING + " SELECT DISTINCT id FROM scored WHERE pred"
+COHORT_EXCLUDED_SQL = ENRICHED_CTE + ", " + _STANDING + " SELECT DISTINCT id FROM scored WHERE NOT pred"
+COHORT_SUMMARY_SQL = ENRICHED_CTE + ", " + _STANDING + _SUMMARY
+COHORT_SHARES_SQL = ENRICHED_CTE + ", " + _STANDING + _SHARES
+COHORT_APP_ENTRY_SQL = ENRICHED_CTE + ", " + _DEFAULT + _SHARES
+COHORT_BY_PARISH_SQL = (
+    ENRICHED_CTE
+    + ", "
+    + _STANDING
+    + """ SELECT parish, count(DISTINCT id) AS total, count(DISTINCT id) FILTER (WHERE pred) AS included,
+       count(DISTINCT id) FILTER (WHERE NOT pred) AS excluded FROM scored GROUP BY parish"""
+)
+
+COHORT_BATCH_SQL = (
+    ENRICHED_CTE
+    + """,
+scored AS (
+  SELECT r.request_id, e.id,
+         (e.age >= r.age_lo AND e.age <= r.age_hi)
+         AND (yrs >= r.years_lo AND yrs <= r.years_hi)
+         AND (list_contains(r.charge_select, 'All')
+              OR (list_contains(r.charge_select, 'Burglary (inclusive)') AND coalesce(contains(e.charge_clean_full, 'Burglary'), false))
+              OR (list_contains(r.charge_select, 'Rape (inclusive)') AND coalesce(contains(e.charge_clean_full, 'Rape'), false))
+              OR (list_contains(r.charge_select, 'Robbery (inclusive)') AND coalesce(contains(e.charge_clean_full, 'Robbery'), false))
+              OR (list_contains(r.charge_select, 'Second Degree Murder (inclusive)')
+                  AND coalesce(contains(e.charge_clean_full, 'Second Degree Murder'), false))
+              OR coalesce(list_contains(r.charge_select, e.charge_clean_full), false))
+         AND (list_contains(r.parish_select, 'All') OR coalesce(list_contains(r.parish_select, e.parish), false)) AS pred
+  FROM enriched e CROSS JOIN cohort_requests r,
+       LATERAL (SELECT CAST(round_even(CAST(r.as_of - e.conviction_date AS DOUBLE) / 365.25, 0) AS BIGINT) AS yrs) y
+),
+totals AS (SELECT count(DISTINCT id) AS total FROM enriched)
+SELECT r.request_id, t.total,
+       count(DISTINCT s.id) FILTER (WHERE s.pred) AS included,
+       round_even(100.0 * count(DISTINCT s.id) FILTER (WHERE s.pred) / nullif(t.total, 0), 1) AS included_pct,
+       count(DISTINCT s.id) FILTER (WHERE NOT s.pred) AS excluded,
+       round_even(100.0 * count(DISTINCT s.id) FILTER (WHERE NOT s.pred) / nullif(t.total, 0), 1) AS excluded_pct
+FROM cohort_requests r CROSS JOIN totals t LEFT JOIN scored s ON s.request_id = r.request_id
+GROUP BY r.request_id, t.total"""
+)
+
+FILTER_BOUNDS_SQL = (
+    ENRICHED_CTE
+    + """ SELECT min(age) AS age_min, max(age) AS age_max, min(time_inc_years) AS years_min,
+       max(time_inc_years) AS years_max FROM enriched"""
+)
+
+PARISH_CHOICES_SQL = (
+    ENRICHED_CTE
+    + " SELECT parish, row_number() OVER (ORDER BY first_id, first_sentence) AS position"
+    " FROM (SELECT parish, min(id) AS first_id, arg_min(sentence_id, id) AS first_sentence FROM enriched GROUP BY parish)"
+)
+
+CHARGE_CHOICES_SQL = (
+    ENRICHED_CTE
+    + """ SELECT 1::BIGINT AS position, 0 AS section, 'All' AS choice
+UNION ALL SELECT 2, 1, 'Burglary (inclusive)' UNION ALL SELECT 3, 1, 'Rape (inlcusive)'
+UNION ALL SELECT 4, 1, 'Robbery (inclusive)' UNION ALL SELECT 5, 1, 'Second Degree Murder (inclusive)'
+UNION ALL SELECT 5 + row_number() OVER (ORDER BY choice), 2, choice
+          FROM (SELECT DISTINCT charge_clean_full AS choice FROM enriched)"""
+)
+
+PARISH_COUNTS_SQL = (
+    CONVICTION_TABLES_CTE
+    + ", "
+    + POPULATION_CTE
+    + f""",
+counted AS (SELECT coalesce({_title('parish')}, 'NA') || ' Parish' AS step1, count(*) AS count FROM people GROUP BY 1),
+named AS (SELECT *, replace(replace(replace(replace(step1, 'The', 'the'), 'St ', 'St. '), 'Desoto', 'De Soto'),
+                            'Vermillion', 'Vermilion') AS step2 FROM counted),
+joined AS (SELECT replace(n.step2, ' Parish', '') AS parish, n.count, p.geoid, p.estimate AS pop_estimate,
+                  {_BAND.format(e='p.estimate')} AS pop_estimate_cat
+           FROM named n LEFT JOIN population p ON p.parish = n.step2),
+ranked AS (SELECT parish, row_number() OVER (ORDER BY avg(count) DESC, parish) AS position FROM joined GROUP BY parish)
+SELECT j.parish, j.count, j.geoid, j.pop_estimate, j.pop_estimate_cat, r.position FROM joined j JOIN ranked r USING (parish)"""
+)
+
+AGE_HISTOGRAM_SQL = CONVICTION_TABLES_CTE + "," + _histogram("people", "age")
+
+_TOP = f"""
+sizes AS (SELECT parish, count(*) AS n FROM people GROUP BY parish),
+kept AS (SELECT parish FROM (SELECT parish, dense_rank() OVER (ORDER BY n DESC) AS rk FROM sizes) WHERE rk <= 8),
+top AS (SELECT {_parish('p.parish')} AS parish, p.age FROM people p JOIN kept k ON p.parish IS NOT DISTINCT FROM k.parish)"""
+TOP_PARISH_AGE_HISTOGRAM_SQL = (
+    CONVICTION_TABLES_CTE + ", " + POPULATION_CTE + "," + _TOP + "," + _histogram("top", "age", "parish")
+)
+
+_SERIES = f"""
+series AS (
+  SELECT CAST(round_even(CAST({AS_OF} - conviction_date AS DOUBLE) / 365.25, 0) AS BIGINT) AS years,
+         unnest(CASE WHEN contains(charge_clean_full, 'Second Degree Murder')
+                     THEN ['All Charges', 'Second Degree Murder'] ELSE ['All Charges'] END) AS count_type
+  FROM people)"""
+TIME_SERVED_HISTOGRAM_SQL = CONVICTION_TABLES_CTE + "," + _SERIES + "," + _histogram("series", "years", "count_type")
+
+TIME_SERVED_COUNTS_SQL = (
+    CONVICTION_TABLES_CTE
+    + f""",
+y AS (SELECT CAST(round_even(CAST({AS_OF} - conviction_date AS DOUBLE) / 365.25, 0) AS BIGINT) AS time_inc_years,
+             coalesce(contains(charge_clean_full, 'Second Degree Murder'), false) AS sdm FROM people)
+SELECT 'All Charges' AS count_type, time_inc_years, count(*) AS count FROM y GROUP BY time_inc_years
+UNION ALL
+SELECT 'Second Degree Murder', time_inc_years, count_if(sdm) FROM y GROUP BY time_inc_years"""
+)
+
+POPULATION_BAND_COUNTS_SQL = (
+    CONVICTION_TABLES_CTE
+    + ", "
+    + POPULATION_CTE
+    + f""",
+named AS (SELECT {_parish('parish')} AS parish FROM people)
+SELECT {_BAND.format(e='p.estimate')} AS pop_estimate_cat, {_BAND_ORDER.format(e='p.estimate')} AS pop_estimate_order,
+       count(*) AS people, count(DISTINCT n.parish) AS parishes
+FROM named n LEFT JOIN population p ON p.parish = n.parish GROUP BY 1, 2"""
+)
+
+TIME_SERVED_BY_BAND_SQL = (
+    CONVICTION_TABLES_CTE
+    + ", "
+    + POPULATION_CTE
+    + f""",
+banded AS (
+  SELECT {_BAND.format(e='p.estimate')} AS pop_estimate_cat,
+         CAST(round_even(CAST({AS_OF} - x.conviction_date AS DOUBLE) / 365.25, 0) AS BIGINT) AS years
+  FROM (SELECT {_parish('parish')} AS parish, conviction_date FROM people) x
+  LEFT JOIN population p ON p.parish = x.parish),"""
+    + _histogram("banded", "years", "pop_estimate_cat")
+)
+
+AGE_BY_FAMILY_HISTOGRAM_SQL = (
+    CONVICTION_TABLES_CTE
+    + """,
+fam AS (
+  SELECT age, unnest(list_filter(['All',
+      CASE WHEN contains(charge_clean_full, 'Burglary') THEN 'Burglary' END,
+      CASE WHEN contains(charge_clean_full, 'Rape') THEN 'Rape' END,
+      CASE WHEN contains(charge_clean_full, 'Robbery') THEN 'Robbery' END,
+      CASE WHEN contains(charge_clean_full, 'Second Degree Murder') THEN 'Second Degree Murder' END],
+      lambda f: f IS NOT NULL)) AS family
+  FROM people),"""
+    + _histogram("fam", "age", "family")
+)
+
+VICTIM_SHARE_BY_PARISH_SQL = (
+    VICTIM_TABLES_CTE
+    + f"""
+SELECT parish, people, yes, no, unknown, round_even(100.0 * yes / nullif(yes + no, 0), 1) AS yes_pct
+FROM (SELECT {_parish('parish')} AS parish, count(*) AS people, count_if(coalesce(victim_crime = 1, false)) AS yes,
+             count_if(coalesce(victim_crime = 0, false)) AS no, count_if(victim_crime IS NULL) AS unknown FROM people GROUP BY 1)"""
+)
+
+VICTIM_REPORT_SQL = VICTIM_TABLES_CTE + CHARGE_FREQUENCY_SQL[len(CONVICTION_TABLES_CTE) :]
+
+_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+INTAKE_PARSED_CTE = f"""
+layouts AS (
+  SELECT file_name, list(clean_name ORDER BY position) AS names FROM ({INTAKE_HEADER_MAP_SQL}) GROUP BY file_name
+),
+data AS (
+  SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\\r$', '') AS t FROM intake_lines l WHERE l.line_no > 1
+),
+split AS (
+  SELECT d.*, y.names,
+         CASE WHEN regexp_full_match(d.t, '{_FIELD}(?:,{_FIELD})*')
+              THEN regexp_extract_all(',' || d.t, ',({_FIELD})', 1) END AS fields
+  FROM data d LEFT JOIN layouts y USING (file_name) WHERE d.t <> ''
+),
+parsed AS (
+  SELECT file_name, line_no,
+         {", ".join(
+             f"(SELECT CASE WHEN starts_with(f, '\"') THEN replace(substr(f, 2, length(f) - 2), '\"\"', '\"') "
+             f"ELSE nullif(regexp_replace(f, '^[ \\t]+|[ \\t]+$', '', 'g'), 'NA') END "
+             f"FROM (SELECT fields[nullif(list_position(names, '{c}'), 0)] AS f)) AS {c}"
+             for c in ("jdc", "parish", "age", "charge", "conviction_date"))}
+  FROM split WHERE names IS NOT NULL AND fields IS NOT NULL AND len(fields) = len(names)
+)"""
+INTAKE_CSV_SCAN_SQL = "WITH " + INTAKE_PARSED_CTE + " SELECT * FROM parsed"
+INTAKE_CONVICTION_ETL_SQL = (
+    "WITH "
+    + INTAKE_PARSED_CTE
+    + ", "
+    + _etl("parsed", "file_name", "jdc, parish, age, conviction_date", _CONVICTION_DATE)
+    + " SELECT * FROM people"
+)
+
+CSV_EXPORT_SQL = (
+    CONVICTION_TABLES_CTE
+    + """
+SELECT CAST(id AS VARCHAR) AS id, jdc, parish,
+       CASE WHEN age = floor(age) THEN CAST(CAST(age AS BIGINT) AS VARCHAR) ELSE CAST(age AS VARCHAR) END AS age,
+       strftime(conviction_date, '%Y-%m-%d') AS conviction_date, charge, state_crime_id, charge_clean_full
+FROM people"""
+)
+
 # Jobs and the reference statement stating their result.
 REFERENCE_SQL = {
     "record_ids": RECORD_IDS_SQL,
@@ -338,4 +584,29 @@ REFERENCE_SQL = {
     "label_fill_audit": LABEL_FILL_AUDIT_SQL,
     "parish_name_map": PARISH_NAME_MAP_SQL,
     "intake_header_map": INTAKE_HEADER_MAP_SQL,
+    "intake_csv_scan": INTAKE_CSV_SCAN_SQL,
+    "intake_conviction_etl": INTAKE_CONVICTION_ETL_SQL,
+    "conviction_etl": PEOPLE_TABLE_SQL,
+    "csv_export": CSV_EXPORT_SQL,
+    "cohort_included": COHORT_INCLUDED_SQL,
+    "cohort_excluded": COHORT_EXCLUDED_SQL,
+    "cohort_summary": COHORT_SUMMARY_SQL,
+    "cohort_shares": COHORT_SHARES_SQL,
+    "cohort_app_entry": COHORT_APP_ENTRY_SQL,
+    "cohort_by_parish": COHORT_BY_PARISH_SQL,
+    "cohort_batch": COHORT_BATCH_SQL,
+    "filter_bounds": FILTER_BOUNDS_SQL,
+    "parish_choices": PARISH_CHOICES_SQL,
+    "charge_choices": CHARGE_CHOICES_SQL,
+    "parish_counts": PARISH_COUNTS_SQL,
+    "age_histogram": AGE_HISTOGRAM_SQL,
+    "top_parish_age_histogram": TOP_PARISH_AGE_HISTOGRAM_SQL,
+    "time_served_histogram": TIME_SERVED_HISTOGRAM_SQL,
+    "time_served_counts": TIME_SERVED_COUNTS_SQL,
+    "population_band_counts": POPULATION_BAND_COUNTS_SQL,
+    "time_served_by_band": TIME_SERVED_BY_BAND_SQL,
+    "age_by_family_histogram": AGE_BY_FAMILY_HISTOGRAM_SQL,
+    "victim_share_by_parish": VICTIM_SHARE_BY_PARISH_SQL,
+    "sentencing_report": CHARGE_FREQUENCY_SQL,
+    "victim_report": VICTIM_REPORT_SQL,
 }
