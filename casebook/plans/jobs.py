@@ -17,7 +17,7 @@ from casebook.operators import approx, audits, cohort, enrich, reports
 from casebook.operators import charges as charge_ops
 from casebook.operators.records import CONVICTION_FIELDS, record_ids
 from casebook.operators.rollups import people_rollup
-from casebook.plans import app, publish
+from casebook.plans import app, incremental, publish
 from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise
 from casebook.session import output_dir
 from casebook.sources import intake
@@ -343,3 +343,11 @@ def run_cohort_app_entry(spark: SparkSession, folder: str) -> DataFrame:
     return app.cohort_app(
         convictions(spark, folder).sentences, population(spark, folder), as_of=AS_OF
     ).default_shares
+
+
+def run_incremental_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
+    state = output_dir(spark, "incremental_conviction_etl")
+    published = incremental.apply_deliveries(
+        read_table(spark, folder, CONVICTION_RECORDS), state, population=population(spark, folder)
+    )
+    return spark.read.parquet(published.people)

@@ -555,6 +555,15 @@ SELECT CAST(id AS VARCHAR) AS id, jdc, parish,
 FROM people"""
 )
 
+PARISH_RECORD_COUNTS_SQL = (
+    "WITH "
+    + POPULATION_CTE
+    + f""",
+named AS (SELECT {_parish("nullif(parish, '')")} AS parish FROM conviction_records)
+SELECT n.parish, count(*) AS records, bool_or(p.geoid IS NOT NULL) AS matched
+FROM named n LEFT JOIN population p ON p.parish = n.parish GROUP BY n.parish"""
+)
+
 # Jobs and the reference statement stating their result.
 REFERENCE_SQL = {
     "record_ids": RECORD_IDS_SQL,
