@@ -112,6 +112,34 @@ def charge_segments(records: DataFrame, person_fields: Sequence[str]) -> DataFra
     )
 
 
+def with_parsed_charges(records: DataFrame, name: str = "_charges") -> DataFrame:
+    """Add ``name``: the record's charges as an array of structs.
+
+    Each struct holds ``rs_flag, sentence_id, charge, state_crime_id,
+    charge_clean``.  Parsing is per record, so it can run before records are
+    numbered; the numbering then materialises the parsed charges once for
+    every later step.
+    """
+    cols = [F.col(c) for c in records.columns]
+    staged = records.select(*cols, _pieces_array(F.col("charge")).alias("_pieces"))
+    staged = staged.select(*cols, _segments_array(F.col("_pieces")).alias("_flagged"))
+    staged = staged.select(*cols, _group_segments(F.col("_flagged")).alias("_segs"))
+    coded = F.transform(
+        F.col("_segs"),
+        lambda s: s.withField("state_crime_id", statute_code(s["charge"])).withField(
+            "charge_clean", own_label(s["charge"])
+        ),
+    )
+    return staged.select(*cols, coded.alias(name))
+
+
+def explode_parsed_charges(
+    records: DataFrame, person_fields: Sequence[str], name: str = "_charges"
+) -> DataFrame:
+    """One row per parsed charge, with the record's ``id`` and person fields."""
+    return _inline_rows(records, name, ["id", *person_fields], "charge")
+
+
 def charge_codes(segments: DataFrame) -> DataFrame:
     """Add the statute code ``state_crime_id`` and own label ``charge_clean``."""
     return segments.withColumns(
@@ -190,9 +218,13 @@ def charge_table(
     """One row per charge with its statute code and a filled label.
 
     ``charge_clean_full`` is the filled label or the text ``NA``; ``charge`` is
-    the code (``NA`` when missing), a space, then that label.
+    the code (``NA`` when missing), a space, then that label.  ``records``
+    may carry the charges already parsed by :func:`with_parsed_charges`.
     """
-    codes = charge_codes(charge_segments(records, person_fields))
+    if "_charges" in records.columns:
+        codes = explode_parsed_charges(records, person_fields)
+    else:
+        codes = charge_codes(charge_segments(records, person_fields))
     filled = fill_labels(codes, block=block)
     full = F.coalesce(F.col("charge_clean_filled"), F.lit(MISSING_TEXT))
     out = filled.withColumns(

@@ -10,7 +10,7 @@ by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -20,11 +20,19 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once: a reliable checkpoint when ``spark.checkpoint.dir``
-    is set, otherwise a memory-and-disk cache filled by a count."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    """Evaluate ``df`` once and return a DataFrame over the stored result.
+
+    With ``spark.checkpoint.dir`` set, the rows are checkpointed into that
+    shared folder, which cuts the lineage: a lost executor costs a re-read,
+    not a recomputation.  The rows are cached while the checkpoint is written
+    so they are computed only once, and the cache is dropped afterwards.
+    Without a checkpoint folder the rows stay cached in memory and on disk.
+    """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        stored = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return stored
     kept.count()
     return kept
 
@@ -40,14 +48,20 @@ def number_rows(
     name: str = "position",
     start: int = 1,
     partitions: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 1-based position when sorted by ``order``.
 
+    ``prepare`` adds per-row columns after the range shuffle and before the
+    materialisation: work placed there runs once, spread over all ranges, and
+    is stored with the numbered rows (the shuffle's sampling pass does not
+    evaluate it).
+
     ``order`` should be a total order; rows tied on every key get consecutive
     positions in an arbitrary order.  Nulls sort first in ascending keys, as in
     ``orderBy``.
 
-    The range-partitioned, locally numbered rows are checkpointed (under
+    The range-partitioned, locally numbered rows are checkpointed (into
     ``spark.checkpoint.dir``, else cached) before the per-range counts are taken, so the
     counts and the final positions come from one materialisation: evaluating
     the range shuffle twice could sample different range bounds.  The counts,
@@ -55,10 +69,11 @@ def number_rows(
     """
     parts = partitions or default_partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    if prepare is not None:
+        ranged = prepare(ranged)
     ranged = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_rowid", F.monotonically_increasing_id())
+        ranged.withColumn("_rowid", F.monotonically_increasing_id())
         .withColumn("_range", F.shiftright("_rowid", _LOCAL_BITS).cast("int"))
         .withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_rowid")

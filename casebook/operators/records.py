@@ -7,7 +7,7 @@ person ``id``, is the key of every table derived from them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,7 @@ def number_records(
     typed: DataFrame,
     order: Sequence[str] = ("source_file", "line_no"),
     name: str = "id",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``id``: the 1-based position of each record in ``order``.
 
@@ -61,7 +62,7 @@ def number_records(
     in one task.
     """
     tagged = typed.withColumn("_copy", F.monotonically_increasing_id())
-    numbered = number_rows(tagged, [*order, "_copy"], name=name)
+    numbered = number_rows(tagged, [*order, "_copy"], name=name, prepare=prepare)
     return numbered.drop("_copy")
 
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from casebook.operators.charges import DEFAULT_FILL_BLOCK, charge_table
-from casebook.operators.records import CONVICTION_FIELDS, VICTIM_FIELDS, record_ids
+from casebook.operators.charges import DEFAULT_FILL_BLOCK, charge_table, with_parsed_charges
+from casebook.operators.records import CONVICTION_FIELDS, VICTIM_FIELDS, number_records, type_records
 from casebook.operators.rollups import people_rollup, sentence_rollup
 
 
@@ -43,11 +43,15 @@ def normalise(
 ) -> EtlTables:
     """Build the charge, sentence and people tables of ``raw`` records.
 
-    Nothing runs until a table is used; sentences and people share the
-    charge table's plan, so write or cache what several outputs reuse.
+    Charge cells are parsed per record while records are numbered, so the
+    numbering's checkpoint holds the parsed charges and later steps (label
+    filling reads them twice) never parse again.  Sentences and people share the charge
+    table's plan, so write what several outputs reuse.
     """
-    records = record_ids(raw, file_col=layout.file_col)
-    charges = charge_table(records, layout.person_fields, block=fill_block)
+    typed = type_records(raw, file_col=layout.file_col)
+    parsed = number_records(typed, order=(layout.file_col, "line_no"), prepare=with_parsed_charges)
+    records = parsed.select("id", *typed.columns)
+    charges = charge_table(parsed, layout.person_fields, block=fill_block)
     sentences = sentence_rollup(charges, layout.person_fields)
     people = people_rollup(sentences, layout.person_fields)
     return EtlTables(records, charges, sentences, people)
