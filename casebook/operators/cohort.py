@@ -47,7 +47,12 @@ REQUESTS_PER_PASS = 63  # one bit per request in a signed 64-bit mask
 
 @dataclass(frozen=True)
 class CohortRequest:
-    """One cohort question.  Ranges are inclusive; an inverted range is empty."""
+    """One cohort question.  Ranges are inclusive; an inverted range is empty.
+
+    A missing range end leaves that side open.  Leaving both ends open gives
+    the filter's default range (smallest to largest known value): it admits
+    every known value and, like any range, nobody whose value is unknown.
+    """
 
     age_lo: float | None = None
     age_hi: float | None = None
@@ -81,12 +86,6 @@ def parish_test(parish: Column, parishes: Sequence[str]) -> Column:
     return F.coalesce(parish.isin(list(parishes)), F.lit(False))
 
 
-def _between(value: Column, lo, hi) -> Column:
-    if lo is None or hi is None:
-        raise ValueError("cohort ranges need both ends; use filter_bounds for defaults")
-    return (value >= F.lit(lo)) & (value <= F.lit(hi))
-
-
 def sentence_predicate(request: CohortRequest) -> Column:
     """Three-valued predicate of one sentence of the enriched table."""
     years = f"CAST(bround(datediff({_sql_date(request.as_of)}, conviction_date) / 365.25) AS BIGINT)"
@@ -103,11 +102,17 @@ def _sql_text(value: str) -> str:
 
 
 def _sql_number(value) -> str:
-    if value is None:
-        raise ValueError("cohort ranges need both ends; use filter_bounds for defaults")
     return f"CAST({float(value)!r} AS DOUBLE)"
 
 
+def _range_sql(x: str, lo, hi) -> str:
+    """Three-valued ``lo <= x <= hi``; an open end compares as true for known x."""
+    parts = [f"{x} >= {_sql_number(lo)}" if lo is not None else f"({x} IS NOT NULL OR NULL)"]
+    if hi is not None:
+        parts.append(f"{x} <= {_sql_number(hi)}")
+    return "(" + " AND ".join(parts) + ")"
+
+
 def _sql_date(as_of) -> str:
     return "current_date()" if as_of is None else f"DATE'{as_of.isoformat()}'"
 
@@ -138,8 +143,8 @@ def predicate_sql(request: CohortRequest, years: str) -> str:
     else:
         parish = "false"
     return (
-        f"(age >= {_sql_number(request.age_lo)} AND age <= {_sql_number(request.age_hi)})"
-        f" AND ({years} >= {_sql_number(request.years_lo)} AND {years} <= {_sql_number(request.years_hi)})"
+        f"{_range_sql('age', request.age_lo, request.age_hi)}"
+        f" AND {_range_sql(years, request.years_lo, request.years_hi)}"
         f" AND ({charge}) AND ({parish})"
     )
 

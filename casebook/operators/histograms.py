@@ -9,9 +9,9 @@ value over all groups and ``bins`` = 30::
     bin(x) = max(ceil((x - origin) / width - 1e-8) - 1, 0)
 
 Bins are right-closed.  ``lo`` and ``hi`` come from one scalar subquery, so
-the edges are computed once and inlined into the binning stage; the grid of
-(group, bin) rows is generated from the distinct groups, never by a join
-against the data.
+the edges are computed once and inlined into the binning stage; empty bins
+are filled from each group's own map of counts, never by a join against the
+data.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.storage import materialise
+
 DEFAULT_BINS = 30
 EPS = 1e-8
 
@@ -54,17 +56,23 @@ def histogram(
     ``n`` bins, empty ones with count 0.  ``weight`` sums a column instead of
     counting rows.
     """
-    values = df.where(F.col(value).isNotNull())
+    # The edges and the counts both read the values: storing the narrow value
+    # table once keeps the upstream plan from running for each of them.
+    extra = [weight] if weight else []
+    values = materialise(df.select(*groups, value, *extra).where(F.col(value).isNotNull()))
     edges = _edges(values, value, bins)
     width, origin, n = edges["width"], edges["origin"], edges["n"]
     b = F.greatest(F.ceil((F.col(value) - origin) / width - F.lit(EPS)) - 1, F.lit(0)).cast("int")
     amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = values.withColumn("bin", b).groupBy(*groups, "bin").agg(amount.cast("long").alias("count"))
-    grid_src = values.select(*groups).distinct() if groups else values.limit(1).select()
-    grid = grid_src.withColumn("bin", F.explode(F.sequence(F.lit(0), n - 1)))
-    cond = [grid[g].eqNullSafe(counts[g]) for g in groups] + [grid["bin"] == counts["bin"]]
-    joined = grid.join(counts, cond, "left").select(
-        *[grid[g] for g in groups], grid["bin"], F.coalesce(counts["count"], F.lit(0)).alias("count")
+    # Each group's non-empty bins (at most n of them) become one map; every
+    # bin of the grid then looks its count up, so empty bins need no join.
+    per_group = counts.groupBy(*groups).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts")
+    )
+    per_group = per_group.where(width.isNotNull())  # no values: no bins
+    joined = per_group.select(*groups, F.explode(F.sequence(F.lit(0), n - 1)).alias("bin"), "_counts").select(
+        *groups, "bin", F.coalesce(F.col("_counts")[F.col("bin")], F.lit(0)).alias("count")
     )
     start = origin + F.col("bin") * width
     return joined.select(

@@ -12,29 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Evaluate ``df`` once and return a DataFrame over the stored result.
+from casebook.operators.storage import materialise
 
-    With ``spark.checkpoint.dir`` set, the rows are checkpointed into that
-    shared folder, which cuts the lineage: a lost executor costs a re-read,
-    not a recomputation.  The rows are cached while the checkpoint is written
-    so they are computed only once, and the cache is dropped afterwards.
-    Without a checkpoint folder the rows stay cached in memory and on disk.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        stored = kept.checkpoint(eager=True)
-        kept.unpersist()
-        return stored
-    kept.count()
-    return kept
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def default_partitions(df: DataFrame) -> int:
@@ -78,7 +61,7 @@ def number_rows(
         .withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_rowid")
     )
-    stable = _materialise(ranged)
+    stable = materialise(ranged)
     sizes = dict(stable.groupBy("_range").count().collect())
     offsets, total = [], 0
     for r in range(max(sizes, default=-1) + 1):

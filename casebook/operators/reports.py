@@ -16,6 +16,7 @@ from casebook.operators.enrich import population_lookup, years_served, with_popu
 from casebook.operators.histograms import histogram
 from casebook.operators.joins import fits_broadcast, join_dimension
 from casebook.operators.numbering import dense_rank_desc, number_rows
+from casebook.operators.storage import materialise
 
 # Families flagged per person, as (column suffix, text searched in the labels).
 FAMILY_FLAGS = (
@@ -54,9 +55,15 @@ def parish_counts(people: DataFrame, population: DataFrame) -> DataFrame:
     named = counts.withColumn("parish", repair_parish("_step1"))
     enriched = with_population(named, population)
     enriched = enriched.withColumn("parish", F.replace("parish", F.lit(" Parish"), F.lit("")))
-    means = enriched.groupBy("parish").agg(F.avg("count").alias("_mean"))
-    positions = number_rows(means, [F.col("_mean").desc(), F.col("parish")], name="position")
-    return enriched.join(positions.select("parish", "position"), "parish").select(
+    # Rows of one repaired name are gathered with their mean, so positions are
+    # numbered on the grouped table and the rows unfold from it: no second
+    # pass over the counts.
+    per_name = enriched.groupBy("parish").agg(
+        F.avg("count").alias("_mean"),
+        F.collect_list(F.struct("count", "geoid", "pop_estimate", "pop_estimate_cat")).alias("_rows"),
+    )
+    positions = number_rows(per_name, [F.col("_mean").desc(), F.col("parish")], name="position")
+    return positions.select("parish", "position", F.inline("_rows")).select(
         "parish", "count", "geoid", "pop_estimate", "pop_estimate_cat", "position"
     )
 
@@ -73,7 +80,7 @@ def top_parish_age_histogram(people: DataFrame, population: DataFrame, k: int =
     null ages included; ties may keep more than ``k`` groups.  Kept people
     then get the normalised parish name and null ages are dropped.
     """
-    sizes = people.groupBy("parish").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = materialise(people.groupBy("parish").agg(F.count(F.lit(1)).alias("_n")), cut_lineage=False)
     threshold = (
         sizes.select("_n").distinct().orderBy(F.col("_n").desc()).limit(k).agg(F.min("_n")).scalar()
     )

@@ -33,14 +33,8 @@ def cohort_app(sentences: DataFrame, population: DataFrame, as_of=None) -> Cohor
     """Build enriched sentences once, then choices, bounds and the default answer."""
     enriched = enriched_sentences(sentences, population, as_of).cache()
     bounds = cohort.filter_bounds(enriched)
-    b = bounds.first()
-    default = cohort.CohortRequest(
-        age_lo=b["age_min"],
-        age_hi=b["age_max"],
-        years_lo=b["years_min"],
-        years_hi=b["years_max"],
-        as_of=as_of,
-    )
+    # the full default ranges admit every known value, so they stay open
+    default = cohort.CohortRequest(as_of=as_of)
     return CohortApp(
         enriched=enriched,
         bounds=bounds,

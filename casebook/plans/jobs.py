@@ -57,8 +57,8 @@ def enriched(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return enrich.enriched_sentences(convictions(spark, folder).sentences, population(spark, folder), as_of)
 
 
-def standing_request(enriched_df: DataFrame, as_of=AS_OF) -> cohort.CohortRequest:
-    return cohort.default_request(enriched_df, as_of=as_of, charges=STANDING_CHARGES)
+def standing_request(enriched_df: DataFrame | None = None, as_of=AS_OF) -> cohort.CohortRequest:
+    return cohort.CohortRequest(as_of=as_of, charges=STANDING_CHARGES)
 
 
 # --- ETL tables -------------------------------------------------------------
