@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.text import merge_attempt_labels, normalize_parish
+from casebook.operators.storage import materialise
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -47,14 +48,21 @@ def _misra_gries(counters: int):
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             counts = pdf["item"].value_counts(dropna=False)
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+        out = pd.DataFrame(
+            {"item": summary.index.astype(object), "count": summary.values.astype("int64"), "rows": 0}
+        )
+        # one extra row carries the partition's row count
+        total = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64", "rows": "int64"})
 
     return summarise
 
@@ -71,9 +79,12 @@ def approx_top_items(
     """
     counters = int(1 / error) + 1
     items = df.select(F.col(item).cast("string").alias("item"))
-    summaries = items.mapInPandas(_misra_gries(counters), "item string, count long")
-    n = df.select(F.count(F.lit(1))).scalar()
-    estimate = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    # at most counters + 1 rows per partition: small enough to keep cached
+    summaries = materialise(
+        items.mapInPandas(_misra_gries(counters), "item string, count long, rows long"), cut_lineage=False
+    )
+    n = summaries.select(F.sum("rows")).scalar()
+    estimate = summaries.where((F.col("rows") == 0) & (F.col("count") > 0)).groupBy("item").agg(F.sum("count").alias("count"))
     return estimate.where(F.col("count") >= (F.lit(support - error) * n)).select(
         F.col("item").alias(item), F.col("count").cast("long")
     )
