@@ -284,7 +284,7 @@ def filter_bounds(enriched: DataFrame) -> DataFrame:
 def default_request(enriched: DataFrame, as_of=None, **overrides) -> CohortRequest:
     """A request with the filter's defaults: the full ranges and ``All``.
 
-    Reads one aggregate row (the bounds) to the driver.
+    Reads one aggregate row (the bounds) to the Spark driver.
     """
     b = filter_bounds(enriched).first()
     values = dict(
@@ -302,7 +302,9 @@ def parish_choices(enriched: DataFrame) -> DataFrame:
     """Distinct parishes in order of first appearance in ``(id, sentence_id)``."""
     from casebook.operators.numbering import number_rows
 
-    first = enriched.groupBy("parish").agg(F.min(F.struct("id", "sentence_id")).alias("_first"))
+    # every sentence of a person has the person's parish, so a parish first
+    # appears at its smallest id (a plain min keeps the aggregate hash-based)
+    first = enriched.groupBy("parish").agg(F.min("id").alias("_first"))
     return number_rows(first, ["_first"], name="position").select("parish", "position")
 
 
@@ -324,7 +326,7 @@ def charge_choices(enriched: DataFrame) -> DataFrame:
 
 
 def requests_from_table(requests: DataFrame, max_requests: int = 10_000) -> list[CohortRequest]:
-    """Read stored cohort requests (a small control table) to the driver."""
+    """Read stored cohort requests (a small control table) to the Spark driver."""
     rows = requests.limit(max_requests + 1).collect()
     if len(rows) > max_requests:
         raise ValueError(f"more than {max_requests} cohort requests; answer them in slices")

@@ -48,7 +48,7 @@ def number_rows(
     ``spark.checkpoint.dir``, else cached) before the per-range counts are taken, so the
     counts and the final positions come from one materialisation: evaluating
     the range shuffle twice could sample different range bounds.  The counts,
-    one per range, are the only rows read to the driver.
+    one per range, are the only rows read to the Spark driver.
     """
     parts = partitions or default_partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]

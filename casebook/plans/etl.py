@@ -33,6 +33,7 @@ class EtlTables:
     """Lazy DataFrames of one ETL run over one set of raw records."""
 
     records: DataFrame
+    parsed: DataFrame
     charges: DataFrame
     sentences: DataFrame
     people: DataFrame
@@ -54,4 +55,4 @@ def normalise(
     charges = charge_table(parsed, layout.person_fields, block=fill_block)
     sentences = sentence_rollup(charges, layout.person_fields)
     people = people_rollup(sentences, layout.person_fields)
-    return EtlTables(records, charges, sentences, people)
+    return EtlTables(records, parsed, charges, sentences, people)

@@ -73,14 +73,13 @@ def run_charge_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_charge_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return charge_ops.charge_segments(convictions(spark, folder).records, CONVICTION_FIELDS)
+    parsed = charge_ops.explode_parsed_charges(convictions(spark, folder).parsed, CONVICTION_FIELDS)
+    return parsed.select("id", "rs_flag", "sentence_id", *CONVICTION_FIELDS, "charge")
 
 
 def run_charge_codes(spark: SparkSession, folder: str) -> DataFrame:
-    segs = charge_ops.charge_segments(convictions(spark, folder).records, CONVICTION_FIELDS)
-    return charge_ops.charge_codes(segs).select(
-        "id", "rs_flag", "sentence_id", "state_crime_id", "charge_clean"
-    )
+    parsed = charge_ops.explode_parsed_charges(convictions(spark, folder).parsed, CONVICTION_FIELDS)
+    return parsed.select("id", "rs_flag", "sentence_id", "state_crime_id", "charge_clean")
 
 
 def run_charge_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,8 +249,8 @@ def run_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_label_fill_audit(spark: SparkSession, folder: str) -> DataFrame:
-    records = convictions(spark, folder).records
-    charges = charge_ops.charge_table(records, CONVICTION_FIELDS, keep_own_label=True)
+    parsed = convictions(spark, folder).parsed
+    charges = charge_ops.charge_table(parsed, CONVICTION_FIELDS, keep_own_label=True)
     return audits.label_fill_audit(charges)
 
 
@@ -260,8 +259,8 @@ def run_statute_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_uncoded_charges(spark: SparkSession, folder: str) -> DataFrame:
-    segs = charge_ops.charge_segments(convictions(spark, folder).records, CONVICTION_FIELDS)
-    return audits.uncoded_charges(charge_ops.charge_codes(segs))
+    parsed = charge_ops.explode_parsed_charges(convictions(spark, folder).parsed, CONVICTION_FIELDS)
+    return audits.uncoded_charges(parsed)
 
 
 def run_approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
