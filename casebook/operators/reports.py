@@ -15,7 +15,7 @@ from casebook.functions.text import merge_attempt_labels, normalize_parish, pari
 from casebook.operators.enrich import population_lookup, years_served, with_population
 from casebook.operators.histograms import histogram
 from casebook.operators.joins import fits_broadcast, join_dimension
-from casebook.operators.numbering import dense_rank_desc, number_rows
+from casebook.operators.numbering import SMALL_TABLE_ROWS, dense_rank_desc, number_rows
 from casebook.operators.storage import materialise
 
 # Families flagged per person, as (column suffix, text searched in the labels).
@@ -38,7 +38,7 @@ def charge_frequency(people: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return number_rows(
-        counts, [F.col("count").desc(), F.col("charge_description")], name="position"
+        counts, [F.col("count").desc(), F.col("charge_description")], name="position", small_rows=SMALL_TABLE_ROWS
     ).select("charge_description", "count", "position")
 
 
@@ -62,7 +62,9 @@ def parish_counts(people: DataFrame, population: DataFrame) -> DataFrame:
         F.avg("count").alias("_mean"),
         F.collect_list(F.struct("count", "geoid", "pop_estimate", "pop_estimate_cat")).alias("_rows"),
     )
-    positions = number_rows(per_name, [F.col("_mean").desc(), F.col("parish")], name="position")
+    positions = number_rows(
+        per_name, [F.col("_mean").desc(), F.col("parish")], name="position", small_rows=SMALL_TABLE_ROWS
+    )
     return positions.select("parish", "position", F.inline("_rows")).select(
         "parish", "count", "geoid", "pop_estimate", "pop_estimate_cat", "position"
     )
