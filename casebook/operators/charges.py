@@ -47,39 +47,38 @@ def _pieces_array(charge: Column) -> Column:
 
 
 def _segments_array(pieces: Column) -> Column:
-    """Group kept pieces into charges.
-
-    ``rs_flag`` of a piece is the number of pieces up to and including it that
-    start with ``RS``; a charge is a run of pieces with one ``rs_flag``, joined
-    by ``", "``, and takes its first (smallest) ``sentence_id``.  ``pieces``
-    must be a column reference, so the array is built once per row.
+    """Group kept pieces into charges, in one pass over the cell's pieces.
+
+    A piece starting with ``RS`` opens a charge; the pieces up to the next
+    such piece continue it, even across a comma or a slash.  ``rs_flag``
+    counts the opening pieces up to and including the charge's first piece
+    (0 for leading pieces before any code).  A charge's text is its pieces
+    joined by ``", "`` and its ``sentence_id`` that of its first piece.
+    ``pieces`` must be a column reference, so the array is built once per row.
     """
-    flagged = F.transform(
-        pieces,
-        lambda x, k: x.withField(
-            "rs_flag",
-            F.size(
-                F.filter(F.slice(pieces, 1, k + 1), lambda y: y["text"].startswith("RS"))
-            ).cast("long"),
-        ),
+    n = F.size(pieces)
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: (i <= n) & F.element_at(pieces, i)["text"].startswith("RS"),
     )
-    return flagged
-
-
-def _group_segments(flagged: Column) -> Column:
-    """One struct(rs_flag, sentence_id, charge) per run of equal ``rs_flag``."""
-    flags = F.array_distinct(F.transform(flagged, lambda x: x["rs_flag"]))
-    return F.transform(
-        flags,
-        lambda r: F.struct(
-            r.alias("rs_flag"),
-            F.filter(flagged, lambda x: x["rs_flag"] == r)[0]["sentence_id"].alias("sentence_id"),
-            F.array_join(
-                F.transform(F.filter(flagged, lambda x: x["rs_flag"] == r), lambda x: x["text"]),
-                ", ",
-            ).alias("charge"),
-        ),
+    bounds = F.concat(starts, F.array(n + 1))
+    first = F.coalesce(F.element_at(bounds, 1), n + 1)
+
+    def segment(flag: Column, start: Column, length: Column) -> Column:
+        run = F.slice(pieces, start, length)
+        return F.struct(
+            flag.cast("long").alias("rs_flag"),
+            run[0]["sentence_id"].alias("sentence_id"),
+            F.array_join(F.transform(run, lambda p: p["text"]), ", ").alias("charge"),
+        )
+
+    lead = F.when(first > 1, F.array(segment(F.lit(0), F.lit(1), first - 1))).otherwise(
+        F.array().cast("array<struct<rs_flag:bigint,sentence_id:bigint,charge:string>>")
+    )
+    opened = F.transform(
+        starts, lambda b, j: segment(j + 1, b, F.element_at(bounds, j + 2) - b)
     )
+    return F.concat(lead, opened)
 
 
 def _inline_rows(df: DataFrame, array_col: str, keep: Sequence[str], never_null: str) -> DataFrame:
@@ -105,8 +104,7 @@ def charge_segments(records: DataFrame, person_fields: Sequence[str]) -> DataFra
     column instead of re-evaluating it inside their lambdas.
     """
     staged = records.select("id", *person_fields, _pieces_array(F.col("charge")).alias("_pieces"))
-    staged = staged.select("id", *person_fields, _segments_array(F.col("_pieces")).alias("_flagged"))
-    staged = staged.select("id", *person_fields, _group_segments(F.col("_flagged")).alias("_segs"))
+    staged = staged.select("id", *person_fields, _segments_array(F.col("_pieces")).alias("_segs"))
     return _inline_rows(staged, "_segs", ["id", *person_fields], "charge").select(
         "id", "rs_flag", "sentence_id", *person_fields, "charge"
     )
@@ -122,8 +120,7 @@ def with_parsed_charges(records: DataFrame, name: str = "_charges") -> DataFrame
     """
     cols = [F.col(c) for c in records.columns]
     staged = records.select(*cols, _pieces_array(F.col("charge")).alias("_pieces"))
-    staged = staged.select(*cols, _segments_array(F.col("_pieces")).alias("_flagged"))
-    staged = staged.select(*cols, _group_segments(F.col("_flagged")).alias("_segs"))
+    staged = staged.select(*cols, _segments_array(F.col("_pieces")).alias("_segs"))
     coded = F.transform(
         F.col("_segs"),
         lambda s: s.withField("state_crime_id", statute_code(s["charge"])).withField(
