@@ -175,3 +175,37 @@ def test_number_rows_small_and_range_paths_agree(spark):
     ranged = {(r.n, r.k): r.pos for r in number_rows(df, order, name="pos").collect()}
     assert small == ranged
     assert sorted(small.values()) == list(range(1, len(small) + 1))
+
+
+def _brute_fill(rows):
+    """Reference label fill: per code (None is a code), next label else previous."""
+    out = {}
+    by_code = {}
+    for r in rows:
+        by_code.setdefault(r[2], []).append(r)
+    for group in by_code.values():
+        group.sort(key=lambda r: (r[0], r[1]))
+        for i, (id_, flag, _code, label) in enumerate(group):
+            if label is None:
+                later = [g[3] for g in group[i + 1 :] if g[3] is not None]
+                earlier = [g[3] for g in group[:i] if g[3] is not None]
+                label = later[0] if later else (earlier[-1] if earlier else None)
+            out[(id_, flag)] = label
+    return out
+
+
+def test_label_fill_matches_brute_force_across_blocks(spark):
+    from casebook.operators.charges import fill_labels
+
+    rnd = random.Random(21)
+    rows = []
+    for id_ in range(1, 120):
+        for flag in range(rnd.randint(1, 3)):
+            code = rnd.choice(["RS 1:1"] * 6 + ["RS 2:2", None])  # one very common code
+            label = rnd.choice([None, None, f"L{rnd.randint(0, 9)}"])
+            rows.append((id_, flag, code, label))
+    df = spark.createDataFrame(rows, "id long, rs_flag long, state_crime_id string, charge_clean string")
+    want = _brute_fill(rows)
+    for block in (1, 4, 17, 1 << 18):
+        got = {(r.id, r.rs_flag): r.charge_clean_filled for r in fill_labels(df, block=block).collect()}
+        assert got == want, block
