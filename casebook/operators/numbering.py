@@ -75,8 +75,10 @@ def number_rows(
         .withColumn("_local", F.col("_rowid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_rowid")
     )
-    stable = materialise(ranged)
-    sizes = dict(stable.groupBy("_range").count().collect())
+    sizes: dict[int, int] = {}
+    stable = materialise(
+        ranged, fill=lambda rows: sizes.update(rows.groupBy("_range").count().collect())
+    )
     offsets, total = [], 0
     for r in range(max(sizes, default=-1) + 1):
         offsets.append(total)

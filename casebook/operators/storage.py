@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def materialise(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
+def materialise(
+    df: DataFrame, cut_lineage: bool = True, fill: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """Evaluate ``df`` once and return a DataFrame over the stored result.
 
     With ``cut_lineage`` and ``spark.checkpoint.dir`` set, the rows are
@@ -19,11 +23,15 @@ def materialise(df: DataFrame, cut_lineage: bool = True) -> DataFrame:
     Otherwise the rows are cached in memory and on disk; a lost block is
     recomputed from its (deterministic) lineage.  This suits intermediates
     that several branches of one job read.
+
+    ``fill`` is the action that first evaluates the cached rows (a count by
+    default); a caller that needs a small summary of the rows anyway can
+    compute it there and save a pass.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    (fill or (lambda d: d.count()))(kept)
     if cut_lineage and df.sparkSession.sparkContext.getCheckpointDir():
         stored = kept.checkpoint(eager=True)
         kept.unpersist()
         return stored
-    kept.count()
     return kept
