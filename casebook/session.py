@@ -25,17 +25,21 @@ def build_session(master: str | None = None, app_name: str = "casebook", **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+def shared_dir(spark: SparkSession) -> str:
+    """A folder that the driver and every executor reach, the same for each session.
+
+    ``spark.checkpoint.dir`` names it; where that is unset, the warehouse
+    folder serves.
+    """
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return path.rstrip("/")
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """Where a job writes its tables: ``spark.casebook.output.dir`` or the checkpoint folder."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark) + "/casebook"
+    """Where a job writes its tables: ``spark.casebook.output.dir`` or the shared folder."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/casebook"
     return f"{root.rstrip('/')}/{job}"
