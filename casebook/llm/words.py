@@ -19,14 +19,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _byte_values() -> np.ndarray:
-    """One fixed random number per byte; A-Z share those of a-z."""
-    values = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
-    return values
-
-
-BYTE_VALUES = _byte_values()
+# One fixed random number per byte value; in the second table A-Z share those of a-z.
+BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
+FOLDED_VALUES = np.concatenate([BYTE_VALUES[:65], BYTE_VALUES[97:123], BYTE_VALUES[91:]])
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -70,8 +65,8 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the text of each piece stays below ``limit`` bytes.
+def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BLOCK_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into pieces of at most ``limit`` bytes of text and ``rows`` rows.
 
     A single longer text is a piece of its own.
     """
@@ -80,7 +75,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = B
         start = 0
         while start < len(batch):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + limit, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -97,9 +92,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) ->
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word with A-Z lower-cased."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED_VALUES) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z lower-cased unless ``values`` tells them apart."""
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    np.cumsum(values[data] * up[:-1], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
