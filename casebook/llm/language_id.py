@@ -113,18 +113,33 @@ def train(texts: DataFrame) -> Model:
     return Model([tuple(r) for r in counts.groupBy("lang", "gram").agg(F.sum("n")).collect()])
 
 
-def _predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    letter = np.zeros(256, bool)
-    letter[65:91] = letter[97:123] = True
+def _has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts hold a letter of any script."""
+    letters = np.concatenate([[0], np.cumsum((FOLD[data] >= 97) & (FOLD[data] <= 122))])
+    known = letters[offsets[1:]] > letters[offsets[:-1]]
+    for i in np.flatnonzero(~known):
+        known[i] = any(map(str.isalpha, texts[int(i)].as_py() or ""))
+    return known
+
+
+def _keep(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            texts = block.column("text")
+            known = _has_letter(texts, *utf8(texts))
+            if not model.languages:
+                known[:] = False
+            yield block.filter(pa.array(known))
 
+    return run
+
+
+def _predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             texts = block.column("text")
             data, offsets = utf8(texts)
-            letters = np.concatenate([[0], np.cumsum(letter[data])])
-            known = letters[offsets[1:]] > letters[offsets[:-1]]
-            for i in np.flatnonzero(~known):
-                known[i] = any(map(str.isalpha, texts[int(i)].as_py() or ""))
+            known = _has_letter(texts, data, offsets)
             if model.languages:
                 bits = model.bits(data, offsets)
                 best = bits.argmin(axis=1)
@@ -151,6 +166,11 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
     return texts.mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, model: Model) -> DataFrame:
+    """The rows, with all their columns, to which ``identify`` gives a language."""
+    return documents.mapInArrow(_keep(model), documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """The third of all documents that is kept out of training."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1

@@ -15,9 +15,11 @@ exact and never compares all documents:
    inside a subclass are indexed: ``g + 1`` shared frequent shingles must put
    two into one subclass, so no link is lost, while one common passage alone
    no longer makes two documents a candidate.
-4. Each class is first verified against two leaders that it shares the most
-   index entries with.  Classes that this connects need no further comparison
-   with each other; every other pair that shares an entry is verified.
+4. Each class is first verified against one leader that it shares many index
+   entries with, and those that still meet other components against a few
+   more.  Classes that this connects need no further comparison with each
+   other.  Any other class that shares an entry with a larger component, and
+   has enough shingles left to be similar, is verified against all of it.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ FREQUENT = 16
 # Shingles that one packed batch holds in more classes than this skip the
 # count, so that no part of the hash range gets all rows of a common passage.
 PASSAGE_IN_BATCH = 256
+# Leaders that a class not yet connected is compared with, and classes of a
+# component that one task holds when the last ones are verified.
+LEADERS = 8
+BLOCK_CLASSES = 1024
 _EVERYWHERE = 2**31 - 1
 _PACK_SHINGLES = 1 << 21
 
@@ -86,44 +92,63 @@ def _describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(sizes), keys], ["doc_id", "n_shingles", "set_key"])
 
 
+def _short(numbers: np.ndarray) -> bytes:
+    """The lower six bytes of each 64-bit number."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _long(raw: bytes) -> np.ndarray:
+    wide = np.zeros((len(raw) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
+# Rows that deal out the shingles of many sets: which part of the hash range
+# they belong to, each set's key, its number of shingles here, and these.
+PACKED = "part long, set_keys binary, counts binary, shingles binary, everywhere binary"
+
+
 def _pack(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Deal the shingles of many documents to ``parts`` hash ranges, one row per range."""
-    names = ["part", "set_keys", "sizes", "counts", "shingles", "everywhere"]
+    """Deal the shingles of many documents to ``parts`` hash ranges, one row per range.
+
+    Shingles travel as the lower six bytes of their hash; the part adds the
+    bits that tell more of them apart in larger inputs.  Part numbers from
+    ``parts`` on hold shingles known to be common, those from ``2 * parts`` on
+    the whole size of each set.
+    """
 
-    def row(part: int, keys: np.ndarray, sizes: np.ndarray, owner: np.ndarray, shingles: np.ndarray, everywhere: np.ndarray) -> list:
+    def row(part: int, keys: np.ndarray, owner: np.ndarray, shingles: np.ndarray, everywhere: np.ndarray) -> tuple:
         held, counts = np.unique(owner, return_counts=True)
-        values = (keys[held], sizes[held], counts.astype(np.int32), shingles, everywhere)
-        return [part, *(x.tobytes() for x in values)]
+        return part, keys[held].tobytes(), counts.astype(np.int32).tobytes(), _short(shingles), _short(everywhere)
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys = np.concatenate([set_keys(s, b) for s, b in held])
         sizes = np.concatenate([np.diff(b) for _, b in held]).astype(np.int32)
         shingles = np.concatenate([s for s, _ in held])
-        _, once = np.unique(keys, return_index=True)
         is_first = np.zeros(len(keys), bool)
-        is_first[once] = True
+        is_first[np.unique(keys, return_index=True)[1]] = True
         owner = np.repeat(np.arange(len(keys)), sizes)
         kept = is_first[owner]
         owner, shingles = owner[kept], shingles[kept]
+        spread = int(keys[0]) % parts
+        rows = [(2 * parts + spread, keys[is_first].tobytes(), sizes[is_first].tobytes(), b"", b"")]
         ordered = np.sort(shingles)
         common = np.unique(ordered[PASSAGE_IN_BATCH:][ordered[PASSAGE_IN_BATCH:] == ordered[:-PASSAGE_IN_BATCH]])
-        rows = []
+        part, common_part = (((x >> np.uint64(48)) % np.uint64(parts)).astype(np.int32) for x in (shingles, common))
         if len(common):
-            at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-            found = common[at] == shingles
-            rows.append(row(parts + int(keys[0]) % parts, keys, sizes, owner[found], shingles[found], common))
-            owner, shingles = owner[~found], shingles[~found]
-        part = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            found = np.isin(shingles, common)
+            for p in np.unique(common_part).tolist():  # the part is needed to name the shingle
+                own = found & (part == p)
+                rows.append((parts + (spread + p) % parts, *row(p, keys, owner[own], shingles[own], np.array([p], np.uint64))[1:]))
+            owner, shingles, part = owner[~found], shingles[~found], part[~found]
         order = np.argsort(part, kind="stable")
         owner, shingles = owner[order], shingles[order]
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
-        common_part = (common >> np.uint64(32)) % np.uint64(parts)
         for p in range(parts):
-            own = slice(cuts[p], cuts[p + 1])
-            marks = common[common_part == p]
+            own, marks = slice(cuts[p], cuts[p + 1]), common[common_part == p]
             if cuts[p] < cuts[p + 1] or len(marks):
-                rows.append(row(p, keys, sizes, owner[own], shingles[own], marks))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+                rows.append(row(p, keys, owner[own], shingles[own], marks))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["part", "set_keys", "counts", "shingles", "everywhere"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -142,59 +167,75 @@ def _pack(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def _shared_in_part(parts: int) -> Callable[[pa.Table], pa.Table]:
-    """Within one hash range, keep the shingles that several classes hold, with their class counts."""
+    """Within one hash range, keep the shingles that several classes hold, with their class counts.
+
+    The result is dealt out anew, by set.
+    """
 
     def joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
         return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
 
     def run(table: pa.Table) -> pa.Table:
-        keys, sizes = joined(table, "set_keys", np.int64), joined(table, "sizes", np.int32)
-        counts, shingles = joined(table, "counts", np.int32), joined(table, "shingles", np.uint64)
-        everywhere = np.unique(joined(table, "everywhere", np.uint64))
-        entry = np.repeat(np.arange(len(keys)), counts)
-        if table.column("part")[0].as_py() >= parts:
-            classes = np.full(len(shingles), _EVERYWHERE, np.int64)
+        part = table.column("part")[0].as_py()
+        keys, counts = joined(table, "set_keys", np.int64), joined(table, "counts", np.int32)
+        if part >= 2 * parts:
+            keys, at = np.unique(keys, return_index=True)
+            entry, shingles, classes = np.arange(len(keys)), np.zeros(len(keys), np.uint64), -counts[at]
         else:
-            pair = mixed(shingles + mixed(keys.view(np.uint64))[entry])  # equal sets of other batches
-            _, once = np.unique(pair, return_index=True)
-            once.sort()
-            entry, shingles = entry[once], shingles[once]
-            _, at, classes = np.unique(shingles, return_inverse=True, return_counts=True)
-            classes = np.where(np.isin(shingles, everywhere), _EVERYWHERE, classes[at])
-        kept = classes > 1
-        entry, shingles, classes = entry[kept], shingles[kept], classes[kept]
-        held, starts = np.unique(entry, return_index=True)
-        offsets = pa.array(np.append(starts, len(entry)).astype(np.int32))
-        return pa.table(
-            {
-                "set_key": keys[held],
-                "n": sizes[held],
-                "shingles": pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64))),
-                "classes": pa.ListArray.from_arrays(offsets, pa.array(classes.astype(np.int32))),
-            }
-        )
+            raw = [_long(x) for x in table.column("shingles").to_pylist()]
+            marks = [_long(x) for x in table.column("everywhere").to_pylist()]
+            shingles, everywhere = np.concatenate(raw), np.unique(np.concatenate(marks))
+            entry = np.repeat(np.arange(len(keys)), counts)
+            if part >= parts:
+                home = np.repeat(np.concatenate(marks), [len(x) for x in raw])
+                classes = np.full(len(shingles), _EVERYWHERE, np.int64)
+            else:
+                home = np.uint64(part)
+                pair = mixed(shingles + mixed(keys.view(np.uint64))[entry])  # equal sets of other batches
+                once = np.sort(np.unique(pair, return_index=True)[1])
+                entry, shingles = entry[once], shingles[once]
+                _, at, classes = np.unique(shingles, return_inverse=True, return_counts=True)
+                classes = np.where(np.isin(shingles, everywhere), _EVERYWHERE, classes[at])
+            shingles = shingles + (home << np.uint64(48))
+            kept = classes > 1
+            entry, shingles, classes = entry[kept], shingles[kept], classes[kept]
+        target = (mixed(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int32)[entry]
+        order = np.argsort(target, kind="stable")
+        target, entry, shingles, classes = target[order], entry[order], shingles[order], classes[order].astype(np.int32)
+        cuts = np.searchsorted(target, np.arange(parts + 1))
+        rows = []
+        for p in np.unique(target).tolist():
+            own = slice(cuts[p], cuts[p + 1])
+            held, n = np.unique(entry[own], return_counts=True)
+            rows.append((p, keys[held].tobytes(), n.astype(np.int32).tobytes(), shingles[own].tobytes(), classes[own].tobytes()))
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["part", "set_keys", "counts", "shingles", "classes"])
 
     return run
 
 
-def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: int) -> np.ndarray:
-    """Index entries of one set, given its shared shingles and in how many sets each occurs."""
+def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of one set, given its shared shingles and in how many sets each occurs.
+
+    The second array bounds, for each entry, how many shingles two sets can
+    share if this is the first entry that they have in common.
+    """
     missing = n - -(-percent * n // 100)  # shingles that a linked set may lack
     order = np.lexsort((shingles, classes))
     ranked, frequent = shingles[order], classes[order] > FREQUENT
     unshared = n - len(ranked)  # they come first in the order and are in no other set
-    if missing + 1 <= unshared:
-        return np.zeros(0, np.uint64)
     plain = missing + 1 - unshared
+    if plain <= 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    rest = len(ranked) - np.arange(len(ranked))
     if not frequent[:plain].any():
-        return ranked[:plain]
+        return ranked[:plain], rest[:plain]
     band = int(math.log(n) / math.log(100 / percent) + 1e-9)  # sizes of linked sets lie in one band or two adjacent ones
-    entries = []
+    alone = np.flatnonzero(~frequent[: plain + max(1, int((100 / percent) ** band / 16))])
+    entries = [ranked[alone]]
     for b in (band, band - 1):
         groups = max(1, int((100 / percent) ** b / 16))
-        prefix, is_frequent = ranked[: plain + groups], frequent[: plain + groups]
-        entries.append(prefix[~is_frequent])
-        often = prefix[is_frequent]
+        often = ranked[: plain + groups][frequent[: plain + groups]]
         group = mixed(often) % np.uint64(groups)
         by_group = np.lexsort((often, group))
         often, group = often[by_group], group[by_group]
@@ -203,26 +244,32 @@ def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: in
             if not same.any():
                 break
             entries.append(mixed(mixed(often[:-step][same]) + often[step:][same] + np.uint64(b + 2)))
-    return np.unique(np.concatenate(entries))
+    found = np.concatenate(entries)
+    return found, np.concatenate([rest[alone], np.full(len(found) - len(alone), len(ranked))])
 
 
-def _index(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for key, n, shingles, classes in zip(*(batch.column(c) for c in ("set_key", "n", "shingles", "classes")), strict=True):
-                own = np.concatenate([x.values.to_numpy() for x in shingles.values]).view(np.uint64)
-                own, at = np.unique(own, return_index=True)
-                often = np.concatenate([x.values.to_numpy() for x in classes.values])[at]
-                entries = index_entries(own, often, n.as_py(), percent)
-                if len(entries):
-                    rows.append((key.as_py(), n.as_py(), own.view(np.int64), entries.view(np.int64)))
-            if rows:
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.list_(pa.int64()))],
-                    ["set_key", "n", "shingles", "entries"],
-                )
+def _index(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Put the sets of one part together and index those that can link."""
+
+    def run(table: pa.Table) -> pa.Table:
+        raw = {name: b"".join(table.column(name).to_pylist()) for name in ("set_keys", "counts", "shingles", "classes")}
+        keys, at = np.unique(np.frombuffer(raw["set_keys"], np.int64), return_inverse=True)
+        owner = np.repeat(at, np.frombuffer(raw["counts"], np.int32))
+        order = np.argsort(owner, kind="stable")
+        shingles, classes = (np.frombuffer(raw[c], kind)[order] for c, kind in (("shingles", np.uint64), ("classes", np.int32)))
+        bounds = np.searchsorted(owner[order], np.arange(len(keys) + 1))
+        rows = []
+        for k, key in enumerate(keys.tolist()):
+            own, often = shingles[bounds[k] : bounds[k + 1]], classes[bounds[k] : bounds[k + 1]]
+            n = -int(often.min())  # a set's size travels as a negative count
+            if (len(own) - 1) * 100 < percent * n:
+                continue
+            own, once = np.unique(own[often > 0], return_index=True)
+            entries, rest = index_entries(own, often[often > 0][once], n, percent)
+            if len(entries):
+                rows.append((key, n, n - len(own), own.view(np.int64), entries.view(np.int64), rest))
+        kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3)
+        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["set_key", "n", "unshared", "shingles", "entries", "rest"])
 
     return run
 
@@ -239,34 +286,97 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Each class with the two leaders (smallest and largest key of an index entry) it meets most often."""
-    leaders = entries.groupBy("entry").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low < high")
-    met = entries.join(leaders, "entry")
-    best = lambda side: (
-        met.filter(F.col("set_key") != F.col(side))
-        .groupBy(F.col("set_key").alias("a"), F.col(side).alias("leader"))
+def _leader_pairs(entries: DataFrame, leaders_per_entry: int) -> DataFrame:
+    """Each class with the leaders of other components that it meets at most index entries.
+
+    An entry is led by the class with the smallest share of unshared shingles,
+    as the least edited copy is similar to most others; for several leaders
+    the classes are first dealt into that many groups.
+    """
+    group = F.pmod(F.xxhash64("set_key"), F.lit(leaders_per_entry))
+    leaders = entries.groupBy("entry", group.alias("group")).agg(
+        F.min(F.struct(F.col("unshared") / F.col("n"), "set_key", "component")).alias("leader")
+    )
+    return (
+        entries.join(leaders, "entry")
+        .filter("component != leader.component")
+        .groupBy(F.col("set_key").alias("a"), "group", F.col("leader.set_key").alias("leader"))
         .count()
-        .groupBy("a")
+        .groupBy("a", "group")
         .agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+        .select("a", "b")
     )
-    return best("low").union(best("high")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _open_pairs(entries: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share an index entry, may be similar by size, and are not connected yet."""
-    placed = entries.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Adds each class's component and the number of classes in it."""
+    sizes = components.groupBy("component").agg(F.count("*").alias("members"))
+    known = components.join(sizes, "component").withColumnRenamed("node", "set_key")
+    return rows.join(known, "set_key", "left").withColumns(
+        {"component": F.coalesce("component", "set_key"), "members": F.coalesce("members", F.lit(1))}
     )
-    mixed_entries = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    placed = placed.join(mixed_entries.select("entry"), "entry", "left_semi")
-    a, b = placed.alias("a"), placed.alias("b")
-    near = (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)
-    return (
-        a.join(b, (F.col("a.entry") == F.col("b.entry")) & (F.col("a.set_key") > F.col("b.set_key")) & (F.col("a.component") != F.col("b.component")) & near)
-        .select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
+
+
+def _open_entries(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The index entries at which several components still meet."""
+    placed = _placed(entries, components)
+    several = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    return placed.join(several.select("entry"), "entry", "left_semi")
+
+
+def _block_links(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Links between the classes of one block of a component and those that probe it."""
+
+    def run(members: pa.Table, probes: pa.Table) -> pa.Table:
+        links = []
+        if len(members) and len(probes):
+            members = members.combine_chunks()
+            keys, n = members.column("set_key").to_numpy(), members.column("n").to_numpy()
+            lists = members.column("shingles").combine_chunks()
+            held = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(keys)), np.diff(lists.offsets.to_numpy()))
+            order = np.argsort(held, kind="stable")
+            held, owner = held[order], owner[order]
+            for key, size, shingles in zip(*(probes.column(c) for c in ("set_key", "n", "shingles")), strict=True):
+                own = shingles.values.to_numpy()
+                low, high = np.searchsorted(held, own), np.searchsorted(held, own, side="right")
+                at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+                shared = np.bincount(owner[at], minlength=len(keys))
+                links += [(key.as_py(), int(x)) for x in keys[100 * shared >= percent * (n + size.as_py() - shared)]]
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in range(2)], names=["a", "b"])
+
+    return run
+
+
+def _remaining_links(entries: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All links between classes of different components that share an index entry.
+
+    A class probes every larger component that it meets, block by block, so no
+    row is made for a pair that is not linked.
+    """
+    met = entries.groupBy("entry", F.col("component").alias("target")).agg(
+        F.first("members").alias("target_members"), F.max("rest").alias("most_rest"), F.min("n").alias("least_n")
+    )
+    most = F.least("rest", "most_rest")  # shingles that the class can share with any member
+    probes = (
+        entries.join(met, "entry")
+        .filter(F.struct("target_members", "target") > F.struct("members", "component"))
+        .filter(most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)
+        .select("set_key", "target", "target_members")
         .distinct()
     )
+    content = sets.select("set_key", "n", "shingles")
+    blocks_of = lambda members: F.ceil(F.col(members) / BLOCK_CLASSES)
+    probing = probes.join(content, "set_key").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks_of("target_members") - 1)))
+    probing = stored(probing.select(F.col("target").alias("component"), "block", "set_key", "n", "shingles"), "probes")
+    targets = _placed(content, components).join(probing.select("component").distinct(), "component", "left_semi")
+    targets = targets.withColumn("block", F.pmod(F.xxhash64("set_key"), blocks_of("members")))
+    return (
+        targets.select("component", "block", "set_key", "n", "shingles")
+        .groupBy("component", "block")
+        .cogroup(probing.groupBy("component", "block"))
+        .applyInArrow(_block_links(percent), "a long, b long")
+    )
 
 
 def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -282,25 +392,27 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFra
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     described = stored(texts.mapInArrow(_describe_sets, "doc_id long, n_shingles long, set_key long"), "sets")
-    packed = texts.select("text").mapInArrow(
-        _pack(parts), "part long, set_keys binary, sizes binary, counts binary, shingles binary, everywhere binary"
-    )
+    packed = texts.select("text").mapInArrow(_pack(parts), PACKED)
     shared = packed.groupBy("part").applyInArrow(
-        _shared_in_part(parts), "set_key long, n int, shingles array<long>, classes array<int>"
+        _shared_in_part(parts), "part long, set_keys binary, counts binary, shingles binary, classes binary"
     )
-    # A class links only if at least `percent` of its shingles occur elsewhere.
-    gathered = (
-        shared.groupBy("set_key", "n")
-        .agg(F.collect_list("shingles").alias("shingles"), F.collect_list("classes").alias("classes"), F.sum(F.size("shingles")).alias("held"))
-        .filter(F.col("held") * 100 >= F.col("n") * percent)
-        .drop("held")
+    sets = stored(
+        shared.groupBy("part").applyInArrow(
+            _index(percent), "set_key long, n int, unshared int, shingles array<long>, entries array<long>, rest array<long>"
+        ),
+        "candidates",
     )
-    sets = stored(gathered.mapInArrow(_index(percent), "set_key long, n int, shingles array<long>, entries array<long>"), "candidates")
-    entries = sets.select("set_key", "n", F.explode("entries").alias("entry"))
-    links = stored(_verified(_leader_pairs(entries), sets, percent), "links")
+    entries = sets.select("set_key", "n", "unshared", F.explode(F.arrays_zip("entries", "rest")).alias("e")).select(
+        "set_key", "n", "unshared", F.col("e.entries").alias("entry"), F.col("e.rest").alias("rest")
+    )
+    alone = entries.withColumn("component", F.col("set_key"))
+    links = stored(_verified(_leader_pairs(alone, 1), sets, percent), "links")
+    components = connected_components(links)
+    more = _leader_pairs(_open_entries(entries, components), LEADERS)
+    links = links.union(stored(_verified(more, sets, percent), "links"))
     components = connected_components(links)
-    more = stored(_verified(_open_pairs(entries, components, percent), sets, percent), "links")
-    components = connected_components(links.union(more)).withColumnRenamed("node", "set_key")
+    rest = _remaining_links(_open_entries(entries, components), sets, components, percent)
+    components = connected_components(links.union(stored(rest, "links"))).withColumnRenamed("node", "set_key")
     classes = described.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
     linked = classes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("component_id"))
