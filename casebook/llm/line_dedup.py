@@ -19,6 +19,8 @@ from casebook.llm.tables import read, stored
 
 MAX_EDITS = 1
 MIN_CHARS = 20  # shorter lines are headings and list items; they may repeat
+# An edit changes the counts of at most two of these kinds of characters by one.
+KINDS = ("aeou", "nrs", "thdl", " .,")
 BROADCAST_ROWS = 200_000  # candidates of 24 bytes each that may be sent to every task
 
 
@@ -112,10 +114,13 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
 def similar_lines(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """``(hash)`` of each distinct line that has an earlier one within ``max_edits`` edits."""
-    size = F.col("size")
-    index = distinct.select("hash", "place", size, F.explode("own").alias("key"))
-    probes = distinct.select(F.col("hash").alias("other"), F.col("place").alias("other_place"), F.explode("probes").alias("key"))
-    pairs = index.join(probes, "key").filter("hash != other").select(
+    counts = [f"kind{k}" for k in range(len(KINDS))]
+    index = distinct.select("hash", "place", *counts, F.explode("own").alias("key"))
+    probes = distinct.select(
+        F.col("hash").alias("other"), F.col("place").alias("other_place"), *(F.col(c).alias(f"other_{c}") for c in counts), F.explode("probes").alias("key")
+    )
+    differing = sum((F.abs(F.col(c) - F.col(f"other_{c}")) for c in counts), F.lit(0))
+    pairs = index.join(probes, "key").filter((F.col("hash") != F.col("other")) & (differing <= 2 * max_edits)).select(
         F.when(F.col("place") < F.col("other_place"), F.struct("hash", "other")).otherwise(F.struct(F.col("other").alias("hash"), F.col("hash").alias("other"))).alias("p")
     )
     pairs = stored(pairs.select("p.hash", "p.other").distinct(), "line-pairs")
@@ -140,8 +145,9 @@ def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     """
     lines = _lines(documents.select("doc_id", "text"), min_chars)
     own, probes = _keys(F.col("line"), max_edits)
-    keyed = lines.select("hash", "place", F.length("line").alias("size"), own.alias("own"), probes.alias("probes"))
-    distinct = stored(keyed.groupBy("hash", "size", "own", "probes").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
+    counts = {f"kind{k}": F.length("line") - F.length(F.translate("line", kind, "")) for k, kind in enumerate(KINDS)}
+    keyed = lines.withColumns(counts).select("hash", "place", *counts, own.alias("own"), probes.alias("probes"))
+    distinct = stored(keyed.groupBy("hash", *counts, "own", "probes").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
     near = similar_lines(lines, distinct, max_edits).withColumn("near", F.lit(True))
     kept = distinct.join(near, "hash", "left").filter("n > 1 or near").select("hash", F.when(F.isnull("near"), F.col("place")).alias("kept"))
     removed = (
