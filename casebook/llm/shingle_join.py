@@ -47,6 +47,7 @@ PASSAGE_IN_BATCH = 256
 # component that one task holds when the last ones are verified.
 LEADERS = 8
 BLOCK_CLASSES = 1024
+BROADCAST_KEYS = 200_000  # of eight bytes
 _EVERYWHERE = 2**31 - 1
 _PACK_SHINGLES = 1 << 21
 
@@ -214,11 +215,13 @@ def _shared_in_part(parts: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index entries of one set, given its shared shingles and in how many sets each occurs.
 
     The second array bounds, for each entry, how many shingles two sets can
-    share if this is the first entry that they have in common.
+    share if this is the first entry that they have in common.  The third says
+    which entries are of the set's own size band: two sets meet in the smaller
+    one's band, so one of the two must be.
     """
     missing = n - -(-percent * n // 100)  # shingles that a linked set may lack
     order = np.lexsort((shingles, classes))
@@ -226,15 +229,15 @@ def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: in
     unshared = n - len(ranked)  # they come first in the order and are in no other set
     plain = missing + 1 - unshared
     if plain <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
     rest = len(ranked) - np.arange(len(ranked))
     if not frequent[:plain].any():
-        return ranked[:plain], rest[:plain]
+        return ranked[:plain], rest[:plain], np.ones(plain, bool)
     band = int(math.log(n) / math.log(100 / percent) + 1e-9)  # sizes of linked sets lie in one band or two adjacent ones
-    alone = np.flatnonzero(~frequent[: plain + max(1, int((100 / percent) ** band / 16))])
-    entries = [ranked[alone]]
+    alone = np.flatnonzero(~frequent[: plain + max(1, int((100 / percent) ** band / 8))])
+    entries, own_band = [ranked[alone]], [np.ones(len(alone), bool)]
     for b in (band, band - 1):
-        groups = max(1, int((100 / percent) ** b / 16))
+        groups = max(1, int((100 / percent) ** b / 8))
         often = ranked[: plain + groups][frequent[: plain + groups]]
         group = mixed(often) % np.uint64(groups)
         by_group = np.lexsort((often, group))
@@ -244,8 +247,9 @@ def index_entries(shingles: np.ndarray, classes: np.ndarray, n: int, percent: in
             if not same.any():
                 break
             entries.append(mixed(mixed(often[:-step][same]) + often[step:][same] + np.uint64(b + 2)))
+            own_band.append(np.full(len(entries[-1]), b == band))
     found = np.concatenate(entries)
-    return found, np.concatenate([rest[alone], np.full(len(found) - len(alone), len(ranked))])
+    return found, np.concatenate([rest[alone], np.full(len(found) - len(alone), len(ranked))]), np.concatenate(own_band)
 
 
 def _index(percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -265,17 +269,29 @@ def _index(percent: int) -> Callable[[pa.Table], pa.Table]:
             if (len(own) - 1) * 100 < percent * n:
                 continue
             own, once = np.unique(own[often > 0], return_index=True)
-            entries, rest = index_entries(own, often[often > 0][once], n, percent)
+            entries, rest, own_band = index_entries(own, often[often > 0][once], n, percent)
             if len(entries):
-                rows.append((key, n, n - len(own), own.view(np.int64), entries.view(np.int64), rest))
-        kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3)
-        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["set_key", "n", "unshared", "shingles", "entries", "rest"])
+                rows.append((key, n, n - len(own), own.view(np.int64), entries.view(np.int64), rest, own_band))
+        kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 3, pa.list_(pa.bool_()))
+        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["set_key", "n", "unshared", "shingles", "entries", "rest", "own_band"])
 
     return run
 
 
+def _of_keys(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sets that ``keys`` names.
+
+    Up to ``BROADCAST_KEYS`` keys are sent to the sets, so that only the sets
+    needed are moved; beyond that both sides are joined by key.
+    """
+    keys = keys.toDF("set_key").distinct()
+    return sets.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, "set_key", "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough."""
+    pairs = stored(pairs, "pairs")
+    sets = _of_keys(sets, pairs.select("a").union(pairs.select("b")))
     side = lambda name: sets.select(F.col("set_key").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"set_{name}"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
@@ -355,21 +371,24 @@ def _remaining_links(entries: DataFrame, sets: DataFrame, components: DataFrame,
     row is made for a pair that is not linked.
     """
     met = entries.groupBy("entry", F.col("component").alias("target")).agg(
-        F.first("members").alias("target_members"), F.max("rest").alias("most_rest"), F.min("n").alias("least_n")
+        F.first("members").alias("target_members"), F.max("rest").alias("most_rest"), F.min("n").alias("least_n"), F.bool_or("own_band").alias("target_band")
     )
     most = F.least("rest", "most_rest")  # shingles that the class can share with any member
     probes = (
         entries.join(met, "entry")
-        .filter(F.struct("target_members", "target") > F.struct("members", "component"))
+        .filter((F.struct("target_members", "target") > F.struct("members", "component")) & (F.col("own_band") | F.col("target_band")))
         .filter(most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)
         .select("set_key", "target", "target_members")
         .distinct()
     )
+    probes = stored(probes, "probes")
     content = sets.select("set_key", "n", "shingles")
     blocks_of = lambda members: F.ceil(F.col(members) / BLOCK_CLASSES)
-    probing = probes.join(content, "set_key").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks_of("target_members") - 1)))
+    probing = probes.join(_of_keys(content, probes.select("set_key")), "set_key").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks_of("target_members") - 1)))
     probing = stored(probing.select(F.col("target").alias("component"), "block", "set_key", "n", "shingles"), "probes")
-    targets = _placed(content, components).join(probing.select("component").distinct(), "component", "left_semi")
+    members = _placed(sets.select("set_key"), components).join(probing.select("component").distinct(), "component", "left_semi")
+    members = stored(members, "members")
+    targets = members.join(_of_keys(content, members.select("set_key")), "set_key")
     targets = targets.withColumn("block", F.pmod(F.xxhash64("set_key"), blocks_of("members")))
     return (
         targets.select("component", "block", "set_key", "n", "shingles")
@@ -398,20 +417,20 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFra
     )
     sets = stored(
         shared.groupBy("part").applyInArrow(
-            _index(percent), "set_key long, n int, unshared int, shingles array<long>, entries array<long>, rest array<long>"
+            _index(percent), "set_key long, n int, unshared int, shingles array<long>, entries array<long>, rest array<long>, own_band array<boolean>"
         ),
         "candidates",
     )
-    entries = sets.select("set_key", "n", "unshared", F.explode(F.arrays_zip("entries", "rest")).alias("e")).select(
-        "set_key", "n", "unshared", F.col("e.entries").alias("entry"), F.col("e.rest").alias("rest")
-    )
+    exploded = sets.select("set_key", "n", "unshared", F.explode(F.arrays_zip("entries", "rest", "own_band")).alias("e"))
+    entries = exploded.select("set_key", "n", "unshared", F.col("e.entries").alias("entry"), F.col("e.rest").alias("rest"), F.col("e.own_band").alias("own_band"))
     alone = entries.withColumn("component", F.col("set_key"))
     links = stored(_verified(_leader_pairs(alone, 1), sets, percent), "links")
     components = connected_components(links)
-    more = _leader_pairs(_open_entries(entries, components), LEADERS)
+    still_open = stored(_open_entries(entries, components), "open-entries")
+    more = _leader_pairs(still_open, LEADERS)
     links = links.union(stored(_verified(more, sets, percent), "links"))
     components = connected_components(links)
-    rest = _remaining_links(_open_entries(entries, components), sets, components, percent)
+    rest = _remaining_links(_open_entries(still_open.drop("component", "members"), components), sets, components, percent)
     components = connected_components(links.union(stored(rest, "links"))).withColumnRenamed("node", "set_key")
     classes = described.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
     linked = classes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
