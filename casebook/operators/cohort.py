@@ -169,6 +169,8 @@ def cohort_counts(enriched: DataFrame, requests: Sequence[CohortRequest]) -> Dat
 
     Requests are answered together, up to ``REQUESTS_PER_PASS`` per scan.
     """
+    if not requests:
+        return enriched.sparkSession.createDataFrame([], "request_index long, total long, included long, excluded long")
     parts = []
     for start in range(0, len(requests), REQUESTS_PER_PASS):
         chunk = list(requests)[start : start + REQUESTS_PER_PASS]
@@ -284,11 +286,8 @@ def charge_choices(enriched: DataFrame) -> DataFrame:
     return fixed.unionByName(numbered)
 
 
-def requests_from_table(requests: DataFrame, max_requests: int = 10_000) -> list[CohortRequest]:
-    """Read stored cohort requests (a small control table) to the Spark driver."""
-    rows = requests.limit(max_requests + 1).collect()
-    if len(rows) > max_requests:
-        raise ValueError(f"more than {max_requests} cohort requests; answer them in slices")
+def requests_from_table(requests: DataFrame) -> list[CohortRequest]:
+    """Read stored cohort requests, a table of questions that people wrote, to the Spark driver."""
     return [
         CohortRequest(
             age_lo=r["age_lo"],
@@ -300,7 +299,7 @@ def requests_from_table(requests: DataFrame, max_requests: int = 10_000) -> list
             as_of=r["as_of"],
             request_id=r["request_id"],
         )
-        for r in rows
+        for r in requests.toLocalIterator()
     ]
 
 

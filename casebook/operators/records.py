@@ -19,7 +19,7 @@ from casebook.operators.numbering import number_rows
 CONVICTION_FIELDS = ("jdc", "parish", "age", "conviction_date")
 VICTIM_FIELDS = ("jdc", "parish", "age", "victim_crime")
 
-RAW_TEXT_COLUMNS = ("jdc", "parish", "age", "charge", "conviction_date", "victim_crime")
+RAW_TEXT_COLUMNS = ("jdc", "parish", "age", "conviction_date", "victim_crime", "charge")
 
 
 def blank_strings_to_null(df: DataFrame) -> DataFrame:

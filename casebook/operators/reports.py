@@ -96,19 +96,14 @@ def top_parish_age_histogram(people: DataFrame, population: DataFrame, k: int =
 
 def time_served_histogram(people: DataFrame, as_of=None, bins: int = 30) -> DataFrame:
     """Years served for all people and those with second degree murder (overlapping)."""
-    years = people.select(
-        years_served("conviction_date", as_of).alias("years"),
-        F.col("charge_clean_full").contains(SECOND_DEGREE_MURDER).alias("_sdm"),
-    )
-    series = years.select(
-        "years",
-        F.explode(
-            F.when(F.col("_sdm"), F.array(F.lit(ALL_CHARGES), F.lit(SECOND_DEGREE_MURDER))).otherwise(
-                F.array(F.lit(ALL_CHARGES))
-            )
-        ).alias("count_type"),
-    )
-    return histogram(series, "years", groups=["count_type"], bins=bins)
+    # People are counted per number of years first.  Both series are columns of
+    # that table, so one without any people still has all its bins.
+    counts = people.groupBy(years_served("conviction_date", as_of).alias("years")).agg(
+        F.count(F.lit(1)).alias(ALL_CHARGES),
+        F.count_if(F.col("charge_clean_full").contains(SECOND_DEGREE_MURDER)).alias(SECOND_DEGREE_MURDER),
+    )
+    series = counts.unpivot("years", [ALL_CHARGES, SECOND_DEGREE_MURDER], "count_type", "people")
+    return histogram(series, "years", groups=["count_type"], bins=bins, weight="people")
 
 
 def time_served_counts(people: DataFrame, as_of=None) -> DataFrame:

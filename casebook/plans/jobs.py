@@ -19,7 +19,7 @@ from casebook.operators.records import CONVICTION_FIELDS, record_ids
 from casebook.operators.rollups import people_rollup
 from casebook.plans import app, incremental, publish
 from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise
-from casebook.session import output_dir
+from casebook.session import input_dir, output_dir
 from casebook.sources import intake
 from casebook.sources.census import parish_population_bands, population_extract
 from casebook.sources.tables import (
@@ -34,8 +34,8 @@ from casebook.sources.tables import (
 # The day "today" means in scheduled runs, fixed so reruns agree.
 AS_OF = dt.date(2025, 1, 1)
 
-# The standing cohort question of scheduled runs: people with a robbery
-# charge, every parish, the full age and years ranges.
+# A standing question for streams: people with a robbery charge, every parish,
+# the full age and years ranges.
 STANDING_CHARGES = ("Robbery (inclusive)",)
 
 TOP_PARISHES = 8
@@ -57,10 +57,20 @@ def enriched(spark: SparkSession, folder: str, as_of=AS_OF) -> DataFrame:
     return enrich.enriched_sentences(convictions(spark, folder).sentences, population(spark, folder), as_of)
 
 
-def standing_request(enriched_df: DataFrame | None = None, as_of=AS_OF) -> cohort.CohortRequest:
+def standing_request(as_of=AS_OF) -> cohort.CohortRequest:
     return cohort.CohortRequest(as_of=as_of, charges=STANDING_CHARGES)
 
 
+# Every charge and parish, from the smallest to the largest known age and years served.
+DEFAULT_REQUEST = cohort.CohortRequest(as_of=AS_OF)
+
+
+def written(df: DataFrame, job: str, folder: str) -> DataFrame:
+    """Write a job's table and return it as written."""
+    spark = df.sparkSession
+    return spark.read.parquet(publish.write_table(df, f"{input_dir(spark, job, folder)}/table"))
+
+
 # --- ETL tables -------------------------------------------------------------
 
 
@@ -83,15 +93,15 @@ def run_charge_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_charge_table(spark: SparkSession, folder: str) -> DataFrame:
-    return convictions(spark, folder).charges
+    return written(convictions(spark, folder).charges, "charge_table", folder)
 
 
 def run_sentence_table(spark: SparkSession, folder: str) -> DataFrame:
-    return convictions(spark, folder).sentences
+    return written(convictions(spark, folder).sentences, "sentence_table", folder)
 
 
 def run_people_table(spark: SparkSession, folder: str) -> DataFrame:
-    return convictions(spark, folder).people
+    return written(convictions(spark, folder).people, "people_table", folder)
 
 
 def run_victim_charge_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,27 +137,27 @@ def run_parish_name_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cohort_included(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
-    return cohort.cohort_members(e, standing_request(e), included=True)
+    return cohort.cohort_members(e, DEFAULT_REQUEST, included=True)
 
 
 def run_cohort_excluded(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
-    return cohort.cohort_members(e, standing_request(e), included=False)
+    return cohort.cohort_members(e, DEFAULT_REQUEST, included=False)
 
 
 def run_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
-    return cohort.cohort_summary(e, standing_request(e))
+    return cohort.cohort_summary(e, DEFAULT_REQUEST)
 
 
 def run_cohort_shares(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
-    return cohort.cohort_shares(e, standing_request(e))
+    return cohort.cohort_shares(e, DEFAULT_REQUEST)
 
 
 def run_cohort_by_parish(spark: SparkSession, folder: str) -> DataFrame:
     e = enriched(spark, folder)
-    return cohort.cohort_by_parish(e, standing_request(e))
+    return cohort.cohort_by_parish(e, DEFAULT_REQUEST)
 
 
 def run_cohort_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +293,9 @@ def run_intake_header_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_intake_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return intake.csv_scan(read_table(spark, folder, INTAKE_LINES))
+    lines = read_table(spark, folder, INTAKE_LINES)
+    written(intake.csv_rejects(lines), "intake_quarantine", folder)
+    return intake.csv_scan(lines)
 
 
 def run_intake_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +303,7 @@ def run_intake_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_intake_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = intake.csv_scan(read_table(spark, folder, INTAKE_LINES))
+    parsed = run_intake_csv_scan(spark, folder)
     out = output_dir(spark, "intake_conviction_etl")
     written = publish.run_etl(spark, parsed, out, layout=INTAKE)
     return spark.read.parquet(written.people)
@@ -345,7 +357,7 @@ def run_cohort_app_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_incremental_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
-    state = output_dir(spark, "incremental_conviction_etl")
+    state = input_dir(spark, "incremental_conviction_etl", folder)
     published = incremental.apply_deliveries(
         read_table(spark, folder, CONVICTION_RECORDS), state, population=population(spark, folder)
     )

@@ -361,15 +361,16 @@ FROM (SELECT s.status, s.count, 100.0 * s.count / nullif(t.inc + t.exc, 0) AS pe
             FROM scored) t,
            LATERAL (SELECT 'Included' AS status, t.inc AS count UNION ALL SELECT 'Excluded', t.exc) s)"""
 
-COHORT_INCLUDED_SQL = ENRICHED_CTE + ", " + _STANDING + " SELECT DISTINCT id FROM scored WHERE pred"
-COHORT_EXCLUDED_SQL = ENRICHED_CTE + ", " + _STANDING + " SELECT DISTINCT id FROM scored WHERE NOT pred"
-COHORT_SUMMARY_SQL = ENRICHED_CTE + ", " + _STANDING + _SUMMARY
-COHORT_SHARES_SQL = ENRICHED_CTE + ", " + _STANDING + _SHARES
+COHORT_INCLUDED_SQL = ENRICHED_CTE + ", " + _DEFAULT + " SELECT DISTINCT id FROM scored WHERE pred"
+COHORT_EXCLUDED_SQL = ENRICHED_CTE + ", " + _DEFAULT + " SELECT DISTINCT id FROM scored WHERE NOT pred"
+COHORT_SUMMARY_SQL = ENRICHED_CTE + ", " + _DEFAULT + _SUMMARY
+STANDING_COHORT_SUMMARY_SQL = ENRICHED_CTE + ", " + _STANDING + _SUMMARY
+COHORT_SHARES_SQL = ENRICHED_CTE + ", " + _DEFAULT + _SHARES
 COHORT_APP_ENTRY_SQL = ENRICHED_CTE + ", " + _DEFAULT + _SHARES
 COHORT_BY_PARISH_SQL = (
     ENRICHED_CTE
     + ", "
-    + _STANDING
+    + _DEFAULT
     + """ SELECT parish, count(DISTINCT id) AS total, count(DISTINCT id) FILTER (WHERE pred) AS included,
        count(DISTINCT id) FILTER (WHERE NOT pred) AS excluded FROM scored GROUP BY parish"""
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are tuned for; any session works without them.
@@ -10,6 +12,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 OUTPUT_DIR_CONF = "spark.casebook.output.dir"
@@ -31,15 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` names it; where that is unset, the warehouse
     folder serves.
     """
-    path = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()  # a folder of this session inside the named one
+    if not path and own:
+        path = own.rstrip("/").rpartition("/")[0]
+    return (path or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job writes its tables: ``spark.casebook.output.dir`` or the shared folder."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/casebook"
     return f"{root.rstrip('/')}/{job}"
+
+
+def input_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The job's output folder for one input folder, the same in every session."""
+    return f"{output_dir(spark, job)}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"

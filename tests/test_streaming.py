@@ -118,7 +118,7 @@ def test_incremental_resumes_and_applies_each_file_once(spark, scratch):
     assert partial == {"d0.csv", "d1.csv"}
     assert first.people.endswith("people")
     done = apply_deliveries(raw, state)
-    assert applied_files(spark, state) == {"d0.csv", "d1.csv", "d2.csv", "d0_resend.csv"}
+    assert set(applied_files(spark, state)) == {"d0.csv", "d1.csv", "d2.csv", "d0_resend.csv"}
     again = apply_deliveries(raw, state)
     got = sorted(tuple(r) for r in spark.read.parquet(again.people).collect())
     want = sorted(tuple(r) for r in normalise(raw).people.collect())
