@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,8 @@ PASSAGE_IN_BATCH = 256
 LEADERS = 8
 BLOCK_CLASSES = 1024
 BROADCAST_KEYS = 200_000  # of eight bytes
+# One hash range is counted in so many steps, which bounds a task's memory.
+COUNT_STEPS = 16
 _EVERYWHERE = 2**31 - 1
 _PACK_SHINGLES = 1 << 21
 
@@ -98,12 +101,17 @@ def _short(numbers: np.ndarray) -> bytes:
     return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
-def _long(raw: bytes) -> np.ndarray:
+def _long(raw: np.ndarray) -> np.ndarray:
     wide = np.zeros((len(raw) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    wide[:, :6] = raw.reshape(-1, 6)
     return wide.view("<u8").ravel()
 
 
+def _joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
+    """The numbers in all values of a binary column, end to end."""
+    return np.frombuffer(b"".join(x.as_buffer() for x in table.column(name)), dtype)
+
+
 # Rows that deal out the shingles of many sets: which part of the hash range
 # they belong to, each set's key, its number of shingles here, and these.
 PACKED = "part long, set_keys binary, counts binary, shingles binary, everywhere binary"
@@ -173,35 +181,35 @@ def _shared_in_part(parts: int) -> Callable[[pa.Table], pa.Table]:
     The result is dealt out anew, by set.
     """
 
-    def joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+    def counted(keys: np.ndarray, entry: np.ndarray, shingles: np.ndarray, everywhere: np.ndarray) -> tuple:
+        pair = mixed(shingles + mixed(keys.view(np.uint64))[entry])  # equal sets of other batches
+        once = np.sort(np.unique(pair, return_index=True)[1])
+        entry, shingles = entry[once], shingles[once]
+        _, at, classes = np.unique(shingles, return_inverse=True, return_counts=True)
+        classes = np.where(np.isin(shingles, everywhere), _EVERYWHERE, classes[at])
+        kept = classes > 1
+        return entry[kept], shingles[kept], classes[kept].astype(np.int32)
 
     def run(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        keys, counts = joined(table, "set_keys", np.int64), joined(table, "counts", np.int32)
+        keys, counts = _joined(table, "set_keys", np.int64), _joined(table, "counts", np.int32)
         if part >= 2 * parts:
             keys, at = np.unique(keys, return_index=True)
             entry, shingles, classes = np.arange(len(keys)), np.zeros(len(keys), np.uint64), -counts[at]
         else:
-            raw = [_long(x) for x in table.column("shingles").to_pylist()]
-            marks = [_long(x) for x in table.column("everywhere").to_pylist()]
-            shingles, everywhere = np.concatenate(raw), np.unique(np.concatenate(marks))
-            entry = np.repeat(np.arange(len(keys)), counts)
+            shingles, marks = (_long(_joined(table, name, np.uint8)) for name in ("shingles", "everywhere"))
+            entry = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
             if part >= parts:
-                home = np.repeat(np.concatenate(marks), [len(x) for x in raw])
-                classes = np.full(len(shingles), _EVERYWHERE, np.int64)
+                home = np.repeat(marks, pc.binary_length(table.column("shingles")).to_numpy() // 6)
+                classes = np.full(len(shingles), _EVERYWHERE, np.int32)
             else:
-                home = np.uint64(part)
-                pair = mixed(shingles + mixed(keys.view(np.uint64))[entry])  # equal sets of other batches
-                once = np.sort(np.unique(pair, return_index=True)[1])
-                entry, shingles = entry[once], shingles[once]
-                _, at, classes = np.unique(shingles, return_inverse=True, return_counts=True)
-                classes = np.where(np.isin(shingles, everywhere), _EVERYWHERE, classes[at])
+                home, everywhere = np.uint64(part), np.unique(marks)
+                step = (shingles % np.uint64(COUNT_STEPS)).astype(np.uint8)
+                found = [counted(keys, entry[step == k], shingles[step == k], everywhere) for k in range(COUNT_STEPS)]
+                entry, shingles, classes = (np.concatenate(x) for x in zip(*found, strict=True))
             shingles = shingles + (home << np.uint64(48))
-            kept = classes > 1
-            entry, shingles, classes = entry[kept], shingles[kept], classes[kept]
         target = (mixed(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int32)[entry]
-        order = np.argsort(target, kind="stable")
+        order = np.lexsort((entry, target))
         target, entry, shingles, classes = target[order], entry[order], shingles[order], classes[order].astype(np.int32)
         cuts = np.searchsorted(target, np.arange(parts + 1))
         rows = []
@@ -256,11 +264,10 @@ def _index(percent: int) -> Callable[[pa.Table], pa.Table]:
     """Put the sets of one part together and index those that can link."""
 
     def run(table: pa.Table) -> pa.Table:
-        raw = {name: b"".join(table.column(name).to_pylist()) for name in ("set_keys", "counts", "shingles", "classes")}
-        keys, at = np.unique(np.frombuffer(raw["set_keys"], np.int64), return_inverse=True)
-        owner = np.repeat(at, np.frombuffer(raw["counts"], np.int32))
+        keys, at = np.unique(_joined(table, "set_keys", np.int64), return_inverse=True)
+        owner = np.repeat(at.astype(np.int32), _joined(table, "counts", np.int32))
         order = np.argsort(owner, kind="stable")
-        shingles, classes = (np.frombuffer(raw[c], kind)[order] for c, kind in (("shingles", np.uint64), ("classes", np.int32)))
+        shingles, classes = (_joined(table, c, kind)[order] for c, kind in (("shingles", np.uint64), ("classes", np.int32)))
         bounds = np.searchsorted(owner[order], np.arange(len(keys) + 1))
         rows = []
         for k, key in enumerate(keys.tolist()):
