@@ -6,14 +6,12 @@ task, where an exact answer would shuffle every distinct value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.text import merge_attempt_labels, normalize_parish
-from casebook.operators.storage import materialise
 
 DECILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -36,57 +34,23 @@ def approx_distinct_labels(charges: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary with at most ``counters`` entries.
-
-    Each batch's exact counts are added to the summary; when more than
-    ``counters`` items remain, the (counters+1)-th largest count is taken off
-    every entry and non-positive ones are dropped.  An item's summary count
-    underestimates its true count in the partition by at most
-    rows / (counters + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf["item"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame(
-            {"item": summary.index.astype(object), "count": summary.values.astype("int64"), "rows": 0}
-        )
-        # one extra row carries the partition's row count
-        total = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64", "rows": "int64"})
-
-    return summarise
-
-
 def approx_top_items(
     df: DataFrame, item: str, support: float = 0.01, error: float = 0.0025
 ) -> DataFrame:
     """Items whose count may reach ``support * n``, with counts off by at most ``error * n``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1 / error)``
-    counters; only these summaries are shuffled and summed.  Every item with
-    at least ``support * n`` rows is returned and none below
-    ``(support - 2 * error) * n``.
+    Every item with at least ``support * n`` rows is returned and none below
+    ``(support - 2 * error) * n``.  One frequent-items sketch per task is all
+    that is shuffled; its error is at most 3.5 rows in as many as it tracks.
     """
-    counters = int(1 / error) + 1
+    most = math.ceil(1 / (support - 2 * error))  # no more items can have that share
+    tracked = max(most, math.ceil(3.5 / error))
     items = df.select(F.col(item).cast("string").alias("item"))
-    # at most counters + 1 rows per partition: small enough to keep cached
-    summaries = materialise(
-        items.mapInPandas(_misra_gries(counters), "item string, count long, rows long"), cut_lineage=False
-    )
-    n = summaries.select(F.sum("rows")).scalar()
-    estimate = summaries.where((F.col("rows") == 0) & (F.col("count") > 0)).groupBy("item").agg(F.sum("count").alias("count"))
-    return estimate.where(F.col("count") >= (F.lit(support - error) * n)).select(
-        F.col("item").alias(item), F.col("count").cast("long")
+    top = items.selectExpr(f"approx_top_k(item, {most}, {tracked}) AS top", "count(1) AS n")
+    return (
+        top.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(support - error) * F.col("n"))
+        .select(F.col("item").alias(item), F.col("count").cast("long"))
     )
 
 

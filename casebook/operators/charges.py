@@ -46,6 +46,12 @@ def _pieces_array(charge: Column) -> Column:
     return F.filter(F.flatten(nested), lambda x: x["text"].isNotNull())
 
 
+def names_a_charge(charge: Column | str) -> Column:
+    """Whether any piece of a charge cell is kept, so that its record makes a person."""
+    cell = F.col(charge) if isinstance(charge, str) else charge
+    return F.exists(F.split(repair_charge_cell(cell), "[,/]", -1), lambda p: clean_piece(p).isNotNull())
+
+
 def _segments_array(pieces: Column) -> Column:
     """Group kept pieces into charges, in one pass over the cell's pieces.
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.numbering import number_rows
 
 ALL = "All"
 
@@ -257,20 +258,14 @@ def filter_bounds(enriched: DataFrame) -> DataFrame:
 
 def parish_choices(enriched: DataFrame) -> DataFrame:
     """Distinct parishes in order of first appearance in ``(id, sentence_id)``."""
-    from casebook.operators.numbering import SMALL_TABLE_ROWS, number_rows
-
     # every sentence of a person has the person's parish, so a parish first
     # appears at its smallest id (a plain min keeps the aggregate hash-based)
     first = enriched.groupBy("parish").agg(F.min("id").alias("_first"))
-    return number_rows(first, ["_first"], name="position", small_rows=SMALL_TABLE_ROWS).select(
-        "parish", "position"
-    )
+    return number_rows(first, ["_first"]).select("parish", "position")
 
 
 def charge_choices(enriched: DataFrame) -> DataFrame:
     """``All``, the family choices, then every distinct label in byte order."""
-    from casebook.operators.numbering import SMALL_TABLE_ROWS, number_rows
-
     spark = enriched.sparkSession
     fixed = spark.createDataFrame(
         [(1, 0, ALL)] + [(i + 2, 1, c) for i, c in enumerate(MENU_FAMILY_CHOICES)],
@@ -278,9 +273,7 @@ def charge_choices(enriched: DataFrame) -> DataFrame:
     )
     labels = enriched.select(F.col("charge_clean_full").alias("choice")).distinct()
     offset = 1 + len(MENU_FAMILY_CHOICES)
-    numbered = number_rows(
-        labels, ["choice"], name="position", start=offset + 1, small_rows=SMALL_TABLE_ROWS
-    ).select(
+    numbered = number_rows(labels, ["choice"], start=offset + 1).select(
         "position", F.lit(2).alias("section"), "choice"
     )
     return fixed.unionByName(numbered)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from casebook.functions.bands import population_band
 from casebook.functions.text import blank_to_null, merge_attempt_labels, normalize_parish
-from casebook.operators.joins import join_dimension
 
 DAYS_PER_YEAR = 365.25
 
@@ -42,7 +41,7 @@ def population_lookup(population: DataFrame) -> DataFrame:
 
 def with_population(df: DataFrame, population: DataFrame) -> DataFrame:
     """Left join on the exact ``parish`` text, adding geoid, estimate and band."""
-    joined = join_dimension(df, population_lookup(population), "parish", "left")
+    joined = df.join(population_lookup(population), "parish", "left")
     label, order = population_band("pop_estimate")
     return joined.withColumns({"pop_estimate_cat": label, "pop_estimate_order": order})
 
@@ -91,7 +90,7 @@ def parish_name_map(raw: DataFrame, population: DataFrame, parish_col: str = "pa
         F.count(F.lit(1)).alias("records")
     )
     named = counts.withColumn("parish", normalize_parish("raw_parish"))
-    joined = join_dimension(named, population_lookup(population), "parish", "left")
+    joined = named.join(population_lookup(population), "parish", "left")
     return joined.select(
         "raw_parish",
         "parish",

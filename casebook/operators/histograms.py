@@ -56,15 +56,16 @@ def histogram(
     ``n`` bins, empty ones with count 0.  ``weight`` sums a column instead of
     counting rows.
     """
-    # The edges and the counts both read the values: storing the narrow value
-    # table once keeps the upstream plan from running for each of them.
-    extra = [weight] if weight else []
-    values = materialise(df.select(*groups, value, *extra).where(F.col(value).isNotNull()))
+    # The edges and the bins both read the distinct values with their counts:
+    # storing that small table keeps the upstream plan from running for each.
+    amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    values = materialise(
+        df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(amount.cast("long").alias("_amount"))
+    )
     edges = _edges(values, value, bins)
     width, origin, n = edges["width"], edges["origin"], edges["n"]
     b = F.greatest(F.ceil((F.col(value) - origin) / width - F.lit(EPS)) - 1, F.lit(0)).cast("int")
-    amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    counts = values.withColumn("bin", b).groupBy(*groups, "bin").agg(amount.cast("long").alias("count"))
+    counts = values.withColumn("bin", b).groupBy(*groups, "bin").agg(F.sum("_amount").alias("count"))
     # Each group's non-empty bins (at most n of them) become one map; every
     # bin of the grid then looks its count up, so empty bins need no join.
     per_group = counts.groupBy(*groups).agg(

@@ -11,15 +11,13 @@ by the data.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.operators.storage import materialise
 
-# Largest table numbered in a single task on the small-table path.
-SMALL_TABLE_ROWS = 1_000_000
-
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -35,15 +33,9 @@ def number_rows(
     start: int = 1,
     partitions: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the row's 1-based position when sorted by ``order``.
 
-    ``small_rows`` suits aggregated tables that are usually small: the rows
-    are cached and counted, and when there are at most ``small_rows`` of
-    them they are numbered by one sorted window in a single task (the count
-    bounds that task); larger tables take the range path below.
-
     ``prepare`` adds per-row columns after the range shuffle and before the
     materialisation: work placed there runs once, spread over all ranges, and
     is stored with the numbered rows (the shuffle's sampling pass does not
@@ -61,11 +53,6 @@ def number_rows(
     """
     parts = partitions or default_partitions(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if small_rows is not None and prepare is None:
-        df = materialise(df, cut_lineage=False)
-        if df.count() <= small_rows:
-            rank = F.row_number().over(Window.orderBy(*order_cols))
-            return df.withColumn(name, (rank + F.lit(start - 1)).cast("long"))
     ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
     if prepare is not None:
         ranged = prepare(ranged)
@@ -79,14 +66,11 @@ def number_rows(
     stable = materialise(
         ranged, fill=lambda rows: sizes.update(rows.groupBy("_range").count().collect())
     )
-    offsets, total = [], 0
-    for r in range(max(sizes, default=-1) + 1):
-        offsets.append(total)
-        total += sizes.get(r, 0)
-    if not offsets:
-        return stable.withColumn(name, F.lit(None).cast("long")).drop("_range", "_local")
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    return stable.withColumn(name, offset + F.col("_local") + F.lit(start)).drop("_range", "_local")
+    ranges = sorted(sizes)
+    before = accumulate((sizes[r] for r in ranges), initial=start)
+    offsets = df.sparkSession.createDataFrame(list(zip(ranges, before)), "_range int, _before long")
+    placed = stable.join(F.broadcast(offsets), "_range")
+    return placed.withColumn(name, F.col("_before") + F.col("_local")).drop("_range", "_local", "_before")
 
 
 def dense_rank_desc(
@@ -99,7 +83,5 @@ def dense_rank_desc(
     small however large the grouped table is; it is numbered with
     :func:`number_rows` and joined back on the value.
     """
-    ranks = number_rows(
-        df.select(value).distinct(), [F.col(value).desc()], name=name, small_rows=SMALL_TABLE_ROWS
-    )
+    ranks = number_rows(df.select(value).distinct(), [F.col(value).desc()], name=name)
     return df.join(ranks, value)

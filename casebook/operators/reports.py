@@ -14,8 +14,7 @@ from casebook.functions.bands import population_band
 from casebook.functions.text import merge_attempt_labels, normalize_parish, parish_title, repair_parish
 from casebook.operators.enrich import population_lookup, years_served, with_population
 from casebook.operators.histograms import histogram
-from casebook.operators.joins import fits_broadcast, join_dimension
-from casebook.operators.numbering import SMALL_TABLE_ROWS, dense_rank_desc, number_rows
+from casebook.operators.numbering import dense_rank_desc, number_rows
 from casebook.operators.storage import materialise
 
 # Families flagged per person, as (column suffix, text searched in the labels).
@@ -37,9 +36,9 @@ def charge_frequency(people: DataFrame) -> DataFrame:
         .groupBy("charge_description")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return number_rows(
-        counts, [F.col("count").desc(), F.col("charge_description")], name="position", small_rows=SMALL_TABLE_ROWS
-    ).select("charge_description", "count", "position")
+    return number_rows(counts, [F.col("count").desc(), F.col("charge_description")]).select(
+        "charge_description", "count", "position"
+    )
 
 
 def parish_counts(people: DataFrame, population: DataFrame) -> DataFrame:
@@ -62,9 +61,7 @@ def parish_counts(people: DataFrame, population: DataFrame) -> DataFrame:
         F.avg("count").alias("_mean"),
         F.collect_list(F.struct("count", "geoid", "pop_estimate", "pop_estimate_cat")).alias("_rows"),
     )
-    positions = number_rows(
-        per_name, [F.col("_mean").desc(), F.col("parish")], name="position", small_rows=SMALL_TABLE_ROWS
-    )
+    positions = number_rows(per_name, [F.col("_mean").desc(), F.col("parish")])
     return positions.select("parish", "position", F.inline("_rows")).select(
         "parish", "count", "geoid", "pop_estimate", "pop_estimate_cat", "position"
     )
@@ -80,18 +77,18 @@ def top_parish_age_histogram(people: DataFrame, population: DataFrame, k: int =
 
     Groups are the raw parish text (null is a group) ranked densely by people,
     null ages included; ties may keep more than ``k`` groups.  Kept people
-    then get the normalised parish name and null ages are dropped.
+    then get the normalised parish name and null ages are dropped.  People are
+    counted per parish and age first; everything else reads those counts.
     """
-    sizes = materialise(people.groupBy("parish").agg(F.count(F.lit(1)).alias("_n")), cut_lineage=False)
+    counts = materialise(people.groupBy("parish", "age").agg(F.count(F.lit(1)).alias("people")))
+    sizes = counts.groupBy(F.col("parish").alias("_parish")).agg(F.sum("people").alias("_n"))
     threshold = (
         sizes.select("_n").distinct().orderBy(F.col("_n").desc()).limit(k).agg(F.min("_n")).scalar()
     )
-    kept = sizes.where(F.col("_n") >= threshold).select("parish")
-    if fits_broadcast(kept):
-        kept = F.broadcast(kept)
-    top = people.join(kept, people["parish"].eqNullSafe(kept["parish"]), "left_semi")
-    named = top.select(normalize_parish("parish").alias("parish"), "age")
-    return histogram(named, "age", groups=["parish"], bins=bins)
+    kept = sizes.where(F.col("_n") >= threshold)
+    top = counts.join(kept, F.col("parish").eqNullSafe(F.col("_parish")), "left_semi")
+    named = top.select(normalize_parish("parish").alias("parish"), "age", "people")
+    return histogram(named, "age", groups=["parish"], bins=bins, weight="people")
 
 
 def time_served_histogram(people: DataFrame, as_of=None, bins: int = 30) -> DataFrame:
@@ -180,7 +177,7 @@ def time_served_by_band(people: DataFrame, population: DataFrame, as_of=None, bi
     named = people.select(
         normalize_parish("parish").alias("parish"), years_served("conviction_date", as_of).alias("years")
     )
-    banded = join_dimension(named, population_lookup(population), "parish", "left")
+    banded = named.join(population_lookup(population), "parish", "left")
     label, _ = population_band("pop_estimate")
     return histogram(banded.select(label.alias("pop_estimate_cat"), "years"), "years", groups=["pop_estimate_cat"], bins=bins)
 

@@ -28,13 +28,19 @@ class CohortApp:
         """Answer one question as included/excluded shares."""
         return cohort.cohort_shares(self.enriched, request)
 
+    def close(self) -> None:
+        """Release the cached sentence table."""
+        self.enriched.unpersist()
+
 
 def cohort_app(sentences: DataFrame, population: DataFrame, as_of=None) -> CohortApp:
     """Build enriched sentences once, then choices, bounds and the default answer."""
     enriched = enriched_sentences(sentences, population, as_of).cache()
     bounds = cohort.filter_bounds(enriched)
-    # the full default ranges admit every known value, so they stay open
-    default = cohort.CohortRequest(as_of=as_of)
+    known = bounds.first()
+    default = cohort.CohortRequest(
+        age_lo=known.age_min, age_hi=known.age_max, years_lo=known.years_min, years_hi=known.years_max, as_of=as_of
+    )
     return CohortApp(
         enriched=enriched,
         bounds=bounds,

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from casebook.operators.charges import DEFAULT_FILL_BLOCK, charge_table, with_parsed_charges
+from casebook.operators.charges import DEFAULT_FILL_BLOCK, charge_table, names_a_charge, with_parsed_charges
 from casebook.operators.records import CONVICTION_FIELDS, VICTIM_FIELDS, number_records, type_records
 from casebook.operators.rollups import people_rollup, sentence_rollup
 
@@ -56,3 +56,13 @@ def normalise(
     sentences = sentence_rollup(charges, layout.person_fields)
     people = people_rollup(sentences, layout.person_fields)
     return EtlTables(records, parsed, charges, sentences, people)
+
+
+def person_fields(raw: DataFrame, layout: Layout = CONVICTIONS) -> DataFrame:
+    """The person fields of the people table, without ids or charges.
+
+    A record makes one person when its charge cell names a charge, so this is
+    a filter over the records; reports that need no charge start here.
+    """
+    typed = type_records(raw, file_col=layout.file_col)
+    return typed.where(names_a_charge("charge")).select(*layout.person_fields)

@@ -18,7 +18,7 @@ from casebook.operators import charges as charge_ops
 from casebook.operators.records import CONVICTION_FIELDS, record_ids
 from casebook.operators.rollups import people_rollup
 from casebook.plans import app, incremental, publish
-from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise
+from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise, person_fields
 from casebook.session import input_dir, output_dir
 from casebook.sources import intake
 from casebook.sources.census import parish_population_bands, population_extract
@@ -49,6 +49,11 @@ def victims(spark: SparkSession, folder: str):
     return normalise(read_table(spark, folder, VICTIM_RECORDS), VICTIMS)
 
 
+def convicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone in the people table, with person fields only."""
+    return person_fields(read_table(spark, folder, CONVICTION_RECORDS))
+
+
 def population(spark: SparkSession, folder: str) -> DataFrame:
     return population_extract(read_table(spark, folder, CENSUS_EXTRACT))
 
@@ -186,16 +191,16 @@ def run_charge_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parish_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.parish_counts(convictions(spark, folder).people, population(spark, folder))
+    return reports.parish_counts(convicted(spark, folder), population(spark, folder))
 
 
 def run_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.age_histogram(convictions(spark, folder).people)
+    return reports.age_histogram(convicted(spark, folder))
 
 
 def run_top_parish_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_parish_age_histogram(
-        convictions(spark, folder).people, population(spark, folder), k=TOP_PARISHES
+        convicted(spark, folder), population(spark, folder), k=TOP_PARISHES
     )
 
 
@@ -208,11 +213,11 @@ def run_time_served_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_parish_size_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.parish_size_rank(convictions(spark, folder).people)
+    return reports.parish_size_rank(convicted(spark, folder))
 
 
 def run_population_band_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.population_band_counts(convictions(spark, folder).people, population(spark, folder))
+    return reports.population_band_counts(convicted(spark, folder), population(spark, folder))
 
 
 def run_charge_family_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,15 +233,15 @@ def run_sentences_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_conviction_year_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.conviction_year_counts(convictions(spark, folder).people)
+    return reports.conviction_year_counts(convicted(spark, folder))
 
 
 def run_district_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.district_counts(convictions(spark, folder).people)
+    return reports.district_counts(convicted(spark, folder))
 
 
 def run_time_served_by_band(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.time_served_by_band(convictions(spark, folder).people, population(spark, folder), as_of=AS_OF)
+    return reports.time_served_by_band(convicted(spark, folder), population(spark, folder), as_of=AS_OF)
 
 
 def run_age_by_family_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +249,7 @@ def run_age_by_family_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_victim_share_by_parish(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.victim_share_by_parish(victims(spark, folder).people)
+    return reports.victim_share_by_parish(person_fields(read_table(spark, folder, VICTIM_RECORDS), VICTIMS))
 
 
 # --- audits and approximations ------------------------------------------------
@@ -274,7 +279,7 @@ def run_uncoded_charges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_quantiles(convictions(spark, folder).people, "age")
+    return approx.approx_quantiles(convicted(spark, folder), "age")
 
 
 def run_approx_distinct_labels(spark: SparkSession, folder: str) -> DataFrame:

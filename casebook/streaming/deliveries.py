@@ -30,7 +30,6 @@ from pyspark.sql.types import StructType
 from casebook.functions.text import blank_to_null, normalize_parish
 from casebook.operators import audits, cohort
 from casebook.operators.enrich import enriched_sentences, population_lookup
-from casebook.operators.joins import join_dimension
 from casebook.plans.etl import CONVICTIONS, Layout
 from casebook.plans.publish import run_etl, write_table
 from casebook.sources import intake
@@ -145,7 +144,7 @@ def start_parish_counts(stream: DataFrame, state_dir: str, available_now: bool =
 def parish_counts_result(spark: SparkSession, state_dir: str, population: DataFrame) -> DataFrame:
     """Current parish counts with whether the population table knows the name."""
     counts = latest_updates(spark, state_dir, "parish")
-    joined = join_dimension(counts, population_lookup(population).select("parish", "geoid"), "parish", "left")
+    joined = counts.join(population_lookup(population).select("parish", "geoid"), "parish", "left")
     return joined.select("parish", "records", F.col("geoid").isNotNull().alias("matched"))
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casebook.operators.approx import approx_quantiles, approx_top_items
@@ -166,12 +167,13 @@ def test_approx_top_items_bounds(spark):
         assert abs(count - exact[item]) <= 0.0025 * n
 
 
-def test_number_rows_small_and_range_paths_agree(spark):
+def test_number_rows_equals_one_sorted_window(spark):
     rnd = random.Random(9)
     rows = [(rnd.randint(0, 30), f"k{rnd.randint(0, 99)}") for _ in range(300)]
     df = spark.createDataFrame(rows, "n long, k string").distinct()
     order = [F.col("n").desc(), F.col("k")]
-    small = {(r.n, r.k): r.pos for r in number_rows(df, order, name="pos", small_rows=10_000).collect()}
+    window = F.row_number().over(Window.orderBy(*order))
+    small = {(r.n, r.k): r.pos for r in df.withColumn("pos", window).collect()}
     ranged = {(r.n, r.k): r.pos for r in number_rows(df, order, name="pos").collect()}
     assert small == ranged
     assert sorted(small.values()) == list(range(1, len(small) + 1))

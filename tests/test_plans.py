@@ -3,6 +3,7 @@
 import pytest
 
 from casebook.plans import jobs
+from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise, person_fields
 
 
 def _plan(df) -> str:
@@ -10,6 +11,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("table", ["charges", "sentences", "people"])
+def test_etl_tables_stay_in_the_jvm_and_spread(spark, data_dir, table):
+    plan = _plan(getattr(jobs.convictions(spark, f"{data_dir}/sf0.001"), table))
+    assert "Exchange" in plan
+    assert "EvalPython" not in plan
+    assert "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize("name", ["record_ids", "charge_table", "people_table", "enriched_sentences", "cohort_summary"])
 def test_no_python_and_no_single_partition(spark, data_dir, name):
     plan = _plan(getattr(jobs, f"run_{name}")(spark, f"{data_dir}/sf0.001"))
@@ -18,8 +27,25 @@ def test_no_python_and_no_single_partition(spark, data_dir, name):
 
 
 def test_rollups_share_one_exchange(spark, data_dir):
-    people = jobs.run_people_table(spark, f"{data_dir}/sf0.001")
+    people = jobs.convictions(spark, f"{data_dir}/sf0.001").people
     people.collect()
     plan = people._jdf.queryExecution().executedPlan().toString()
     final = plan.split("+- == Initial Plan ==")[0]
     assert final.count("hashpartitioning(id") == 1
+
+
+@pytest.mark.parametrize("name", ["conviction_year_counts", "district_counts", "population_band_counts"])
+def test_person_reports_only_filter_and_count(spark, data_dir, name):
+    plan = _plan(getattr(jobs, f"run_{name}")(spark, f"{data_dir}/sf0.001"))
+    assert "rangepartitioning" not in plan
+    assert "ExistingRDD" not in plan
+    assert "hashpartitioning(id" not in plan
+
+
+@pytest.mark.parametrize("table, layout", [("conviction_records", CONVICTIONS), ("victim_records", VICTIMS)])
+def test_person_fields_are_those_of_the_people_table(spark, data_dir, table, layout):
+    raw = spark.read.parquet(f"{data_dir}/odd/{table}.parquet")
+    people = normalise(raw, layout).people.select(*layout.person_fields)
+    short = person_fields(raw, layout)
+    assert short.exceptAll(people).count() == people.exceptAll(short).count() == 0
+    assert short.count() > 0
