@@ -44,8 +44,8 @@ FREQUENT = 16
 # Shingles that one packed batch holds in more classes than this skip the
 # count, so that no part of the hash range gets all rows of a common passage.
 PASSAGE_IN_BATCH = 256
-# Leaders that a class not yet connected is compared with, and classes of a
-# component that one task holds when the last ones are verified.
+# Leaders that a class not yet connected is compared with, and classes of each
+# side that one task holds when the last ones are verified.
 LEADERS = 8
 BLOCK_CLASSES = 1024
 BROADCAST_KEYS = 200_000  # of eight bytes
@@ -348,59 +348,80 @@ def _open_entries(entries: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _block_links(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Links between the classes of one block of a component and those that probe it."""
+    """Links between one block of a home's classes and one block of those that probe it.
+
+    One link per probing class and component is enough, and none is needed
+    within a component.
+    """
 
     def run(members: pa.Table, probes: pa.Table) -> pa.Table:
         links = []
         if len(members) and len(probes):
             members = members.combine_chunks()
-            keys, n = members.column("set_key").to_numpy(), members.column("n").to_numpy()
+            keys, n, component = (members.column(c).to_numpy() for c in ("set_key", "n", "component"))
             lists = members.column("shingles").combine_chunks()
             held = lists.flatten().to_numpy()
             owner = np.repeat(np.arange(len(keys)), np.diff(lists.offsets.to_numpy()))
             order = np.argsort(held, kind="stable")
             held, owner = held[order], owner[order]
-            for key, size, shingles in zip(*(probes.column(c) for c in ("set_key", "n", "shingles")), strict=True):
+            for key, size, own_component, shingles in zip(*(probes.column(c) for c in ("set_key", "n", "component", "shingles")), strict=True):
                 own = shingles.values.to_numpy()
                 low, high = np.searchsorted(held, own), np.searchsorted(held, own, side="right")
                 at = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
                 shared = np.bincount(owner[at], minlength=len(keys))
-                links += [(key.as_py(), int(x)) for x in keys[100 * shared >= percent * (n + size.as_py() - shared)]]
+                linked = (100 * shared >= percent * (n + size.as_py() - shared)) & (component != own_component.as_py())
+                _, first = np.unique(component[linked], return_index=True)
+                links += [(key.as_py(), int(x)) for x in keys[linked][first]]
         return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in range(2)], names=["a", "b"])
 
     return run
 
 
-def _remaining_links(entries: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All links between classes of different components that share an index entry.
+def _homes(entries: DataFrame) -> DataFrame:
+    """``(set_key, component, home)``: the largest component that each class meets at any entry."""
+    largest = entries.groupBy("entry").agg(F.max(F.struct("members", "component")).alias("largest"))
+    return entries.join(largest, "entry").groupBy("set_key", "component").agg(F.max("largest")["component"].alias("home"))
+
 
-    A class probes every larger component that it meets, block by block, so no
-    row is made for a pair that is not linked.
+def _remaining_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar classes of different components that share an index entry.
+
+    Much edited copies of one text meet each other at many entries without
+    being similar.  They have one home, the largest component around, so a
+    class probes a few homes instead of every class that it meets.  Homes and
+    their probes are compared block by block, and only links make rows.
     """
-    met = entries.groupBy("entry", F.col("component").alias("target")).agg(
-        F.first("members").alias("target_members"), F.max("rest").alias("most_rest"), F.min("n").alias("least_n"), F.bool_or("own_band").alias("target_band")
+    homes = stored(_homes(entries), "homes")
+    place = F.struct("members", "component")
+    met = entries.join(homes.select("set_key", "home"), "set_key").groupBy("entry", "home").agg(
+        F.max(place).alias("largest"), F.max("rest").alias("most_rest"), F.min("n").alias("least_n"), F.bool_or("own_band").alias("home_band")
     )
-    most = F.least("rest", "most_rest")  # shingles that the class can share with any member
+    most = F.least("rest", "most_rest")  # shingles that the class can share with any other of that home
     probes = (
         entries.join(met, "entry")
-        .filter((F.struct("target_members", "target") > F.struct("members", "component")) & (F.col("own_band") | F.col("target_band")))
+        .filter((F.col("largest") > place) & (F.col("own_band") | F.col("home_band")))
         .filter(most * 100 >= (F.col("n") + F.col("least_n") - most) * percent)
-        .select("set_key", "target", "target_members")
+        .select("home", "set_key", "component")
         .distinct()
     )
     probes = stored(probes, "probes")
-    content = sets.select("set_key", "n", "shingles")
-    blocks_of = lambda members: F.ceil(F.col(members) / BLOCK_CLASSES)
-    probing = probes.join(_of_keys(content, probes.select("set_key")), "set_key").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks_of("target_members") - 1)))
-    probing = stored(probing.select(F.col("target").alias("component"), "block", "set_key", "n", "shingles"), "probes")
-    members = _placed(sets.select("set_key"), components).join(probing.select("component").distinct(), "component", "left_semi")
-    members = stored(members, "members")
-    targets = members.join(_of_keys(content, members.select("set_key")), "set_key")
-    targets = targets.withColumn("block", F.pmod(F.xxhash64("set_key"), blocks_of("members")))
+    blocks_of = lambda rows, name: rows.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias(name))
+    grid = blocks_of(homes, "rows").join(blocks_of(probes, "columns"), "home")
+
+    def dealt(classes: DataFrame, own: str, across: str) -> DataFrame:
+        """Each class in one of its own side's blocks, once for every block of the other side."""
+        placed = classes.join(grid, "home").select(
+            "home", "set_key", "component", F.pmod(F.xxhash64("set_key"), own).alias(own), F.explode(F.sequence(F.lit(1).cast("long"), across)).alias(across)
+        )
+        placed = stored(placed.withColumn(across, F.col(across) - 1), "blocks")
+        content = _of_keys(sets.select("set_key", "n", "shingles"), placed.select("set_key"))
+        columns = "home", "rows", "columns", "set_key", "component", "n", "shingles"
+        return placed.join(content, "set_key").select(*columns).toDF(*columns)  # named anew, as both sides come from the same sets
+
     return (
-        targets.select("component", "block", "set_key", "n", "shingles")
-        .groupBy("component", "block")
-        .cogroup(probing.groupBy("component", "block"))
+        dealt(homes, "rows", "columns")
+        .groupBy("home", "rows", "columns")
+        .cogroup(dealt(probes, "columns", "rows").groupBy("home", "rows", "columns"))
         .applyInArrow(_block_links(percent), "a long, b long")
     )
 
@@ -437,7 +458,8 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFra
     more = _leader_pairs(still_open, LEADERS)
     links = links.union(stored(_verified(more, sets, percent), "links"))
     components = connected_components(links)
-    rest = _remaining_links(_open_entries(still_open.drop("component", "members"), components), sets, components, percent)
+    still_open = stored(_open_entries(still_open.drop("component", "members"), components), "open-entries")
+    rest = _remaining_links(still_open, sets, percent)
     components = connected_components(links.union(stored(rest, "links"))).withColumnRenamed("node", "set_key")
     classes = described.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_doc"))
     linked = classes.join(components, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -58,6 +58,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert got == brute_components(texts)
 
 
+def test_much_edited_copies_equal_brute_force(spark, monkeypatch):
+    """Many copies of two texts around the limit of similarity, compared in small blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_CLASSES", 16)
+    pick = random.Random(8)
+    base = [[f"{name}{i}" for i in range(90)] for name in "pq"]
+    edited = [[pick.choice("xyz") + str(i) if pick.random() < rate else w for i, w in enumerate(base[i % 2])] for i, rate in enumerate([0.01, 0.01, 0.03, 0.03, 0.04, 0.05] * 40)]
+    texts = [" ".join(x) for x in edited]
+    got = sorted(tuple(r) for r in shingle_join.near_duplicates(documents(spark, texts)).collect())
+    assert got == brute_components(texts)
+    assert len({r[2] for r in got}) > 20
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
