@@ -4,7 +4,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casebook.operators.approx import approx_quantiles, approx_top_items
+from casebook.operators.approx import approx_distinct_labels, approx_quantiles, approx_top_items
 from casebook.operators.histograms import histogram
 from casebook.operators.numbering import dense_rank_desc, number_rows
 from casebook.operators.records import number_records
@@ -148,6 +148,14 @@ def test_approx_quantiles_within_rank_error(spark):
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
+def test_approx_distinct_labels_near_exact_counts(spark):
+    rows = [("Acadia", f"label {i % 800}") for i in range(2400)] + [("Caddo", "one"), ("Caddo", "one"), ("Sabine", None)]
+    df = spark.createDataFrame(rows, "parish string, charge_clean_full string")
+    got = sorted(r.labels for r in approx_distinct_labels(df).collect())
+    assert got[:2] == [1, 1] and len(got) == 3
+    assert abs(got[2] - 800) <= 0.05 * 800
+
+
 def test_approx_top_items_bounds(spark):
     rnd = random.Random(5)
     items = [f"heavy{i}" for i in range(5) for _ in range(300 - 40 * i)]
