@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from casebook.llm.tables import read
 
-CANDIDATE = r"[A-Za-z0-9+/_=.-]{16,}"
+# An equals sign parts a name from its value, but stays where it fills up the end of a key.
+CANDIDATE = r"[A-Za-z0-9+/_.-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=.-]))?"
 THRESHOLD = 0.5
 TREES, DEPTH, FOREST_SEED = 24, 6, 11
 MAX_LABELLED = 5_000  # labelled findings that the forest is trained on
@@ -40,17 +41,26 @@ FEATURES = ("length", "changes", "digits", "capitals", "hexadecimal", "covered",
 def candidates(documents: DataFrame) -> DataFrame:
     """``(doc_id, line, word, finding, before, after)`` for every candidate of ``documents(doc_id, text)``.
 
-    ``line`` and ``word`` count from 0; ``before`` holds the two words before
-    the finding and what stands before it in its own word.
+    ``line`` and ``word`` count from 0; a word between blanks can hold many
+    findings.  ``before`` holds what stands between the finding and the last
+    run of key characters in its word, and that run; for the first one, the two
+    words before and the start of its own.  ``after`` is the next word, for the
+    last finding of a word.
     """
     lines = documents.filter(F.col("text").rlike("[0-9]")).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
     lines = lines.filter(F.col("content").rlike("[0-9]") & F.col("content").rlike(CANDIDATE))
     words = lines.withColumn("words", F.split("content", r"\s+")).select("doc_id", "line", "words", F.posexplode("words").alias("word", "own"))
+    words = words.filter(F.col("own").rlike("[0-9]") & F.col("own").rlike(CANDIDATE))
     at = lambda k: F.coalesce(F.get("words", F.col("word") + k), F.lit(""))
-    found = words.withColumn("finding", F.regexp_extract("own", CANDIDATE, 0)).filter((F.col("finding") != "") & F.col("finding").rlike("[0-9]"))
-    return found.select(
-        "doc_id", "line", "word", "finding", F.concat_ws(" ", at(-2), at(-1), F.regexp_extract("own", "^(.*?)" + CANDIDATE, 1)).alias("before"), at(1).alias("after")
+    runs = F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))
+    parts = F.arrays_zip(
+        runs.alias("finding"),
+        F.split("own", CANDIDATE, -1).alias("gap"),
+        F.concat(F.array(F.concat_ws(" ", at(-2), at(-1), F.lit(""))), runs).alias("previous"),
+        F.concat(F.array_repeat(F.lit(""), F.size(runs) - 1), F.array(at(1))).alias("after"),
     )
+    found = words.select("doc_id", "line", "word", F.inline(parts).alias("finding", "gap", "previous", "after")).filter(F.col("finding").rlike("[0-9]"))
+    return found.select("doc_id", "line", "word", "finding", F.concat("previous", "gap").alias("before"), "after")
 
 
 def with_features(findings: DataFrame) -> DataFrame:

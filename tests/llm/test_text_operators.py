@@ -177,3 +177,20 @@ def test_secrets_by_their_surroundings(spark):
     texts = [f'token = "{key}"', f"see commit {digest} now", None, "", "no candidates here"]
     got = secret_scan.scan(documents(spark, texts), model).orderBy("doc_id").collect()
     assert [(r.doc_id, r.finding, r.is_secret) for r in got] == [(0, key, True), (1, digest, False)]
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # The keys are made up for this test.
+    first, second = "wJ4lrXUtnF7MDzK7bPxRfi", "x8Kd0pQ2vN5mT9sL3cY6=="
+    texts = [
+        f'aws_secret_access_key="{first}"',
+        f'{{"client_secret_value":"{second}","other_secret_value":"{first}","n":1}}',
+        f"https://some.example.org/a/long/path?token={first}&next=1",
+        f"SERVICE_TOKEN={first} {first},{second},short1",
+    ]
+    got = secret_scan.candidates(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.word, r.finding) for r in got) == sorted(
+        [(0, 0, first), (1, 0, second), (1, 0, first), (2, 0, first), (3, 0, first), (3, 1, first), (3, 1, second)]
+    )
+    before = {(r.doc_id, r.word, r.finding): r.before for r in got}
+    assert before[0, 0, first].endswith('aws_secret_access_key="') and before[1, 0, first] == 'other_secret_value":"'
