@@ -1,10 +1,11 @@
 """Near-duplicate lines by a segment-partition edit join.
 
-Two lines within ``max_edits`` edits of each other agree in at least one of
-``max_edits + 1`` segments.  Every distinct line puts its segments into an index
-by line length, and probes the index of its own and the slightly shorter
-lengths with the substrings at which such a segment can stand.  Pairs that meet
-are verified with a banded, bit-parallel edit distance.
+The longer two lines are, the more edits may lie between them.  Lines are put
+into classes by length, and a class with ``edits`` allowed edits cuts the start
+of its lines into ``edits + 1`` segments, of which two similar lines share at
+least one.  Every distinct line puts its segments into an index, and probes it
+with the substrings at which such a segment of a line no longer than itself can
+stand.  Pairs that meet are verified with a banded, bit-parallel edit distance.
 
 Exact repeats are first reduced to one row per distinct line, and only hashes
 travel until a pair has been found.
@@ -17,38 +18,60 @@ from pyspark.sql import functions as F
 
 from casebook.llm.tables import read, stored
 
-MAX_EDITS = 1
+MAX_EDITS = 5  # between lines of 100 characters and more
+CHARS_PER_EDIT = 20
 MIN_CHARS = 20  # shorter lines are headings and list items; they may repeat
 # An edit changes the counts of at most two of these kinds of characters by one.
 KINDS = ("aeou", "nrs", "thdl", " .,")
+COUNT_BITS = 12  # of each count; larger counts are taken as the largest that fits
 BROADCAST_ROWS = 200_000  # candidates of 24 bytes each that may be sent to every task
 
 
-def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a line's segment; the last ones take the odd characters."""
-    short = F.floor(length / parts).cast("int")
-    longer = (length % parts).cast("int")  # so many segments, at the end, are one longer
-    start = short * number + F.greatest(F.lit(0), longer - (parts - number)) + 1
-    return start, short + (longer >= parts - number).cast("int")
-
-
-def _keys(line: Column, max_edits: int) -> tuple[Column, Column]:
-    """Hashes of the line's own segments, and of the substrings that may match a shorter line's."""
-    parts, size = max_edits + 1, F.length(line)
-    own, probes = [], []
-    for shorter in range(max_edits + 1):
-        length = size - shorter
-        for number in range(parts):
-            start, width = segment(length, number, parts)
-            # Edits before the segment can move it by so much, those after it by the rest.
-            low = max(-number, shorter - (max_edits - number))
-            high = min(number, shorter + (max_edits - number))
-            for shift in range(low, high + 1):
-                key = F.xxhash64(length, F.lit(number), F.substring(line, start + shift, width))
-                probes.append(key)
-                if not shorter and not shift:
-                    own.append(key)
-    return F.array(*own), F.array(*probes)
+def allowed_edits(length: Column, max_edits: int) -> Column:
+    """Edits that may lie between two lines of which the shorter one has this length."""
+    return F.least(F.lit(max_edits), F.greatest(F.lit(1), F.floor(length / CHARS_PER_EDIT).cast("int")))
+
+
+def _classes(length: Column, max_edits: int, longer: bool) -> Column:
+    """The line's classes as ``(least, edits, width)``: shortest length, allowed edits, size of a segment.
+
+    With ``longer``, also those of shorter lines that so many edits can lead to.
+    """
+    starts = [2, 5, 10, *(CHARS_PER_EDIT * k for k in range(1, max_edits + 1))]
+    while starts[-1] < 1 << 16:
+        starts.append(2 * starts[-1])
+    found = []
+    for least, end in zip(starts, [*starts[1:], 1 << 31], strict=True):
+        edits = min(max_edits, max(1, least // CHARS_PER_EDIT))
+        kind = F.struct(F.lit(least).alias("least"), F.lit(edits).alias("edits"), F.lit(least // (edits + 1)).alias("width"))
+        found.append(F.when((length >= least) & (length < end + edits * longer), kind))
+    return F.array_compact(F.array(*found))
+
+
+def _keys(max_edits: int, shifted: bool) -> Column:
+    """Hashes of the line's segments in class ``kind``, or of the substrings that may match a shorter line's.
+
+    Some segment is whole and has exactly as many edits before it as segments,
+    which can move it by so much.  What edits are left lie behind it, and make
+    up for a move to the front, as the line is not the shorter one.
+    """
+    keys = []
+    for number in range(max_edits + 1):
+        for shift in range(-number, number + 1) if shifted else (0,):
+            text = F.substring("line", F.col("kind.width") * number + 1 + shift, F.col("kind.width"))
+            keys.append(F.when(F.col("kind.edits") >= number + max(0, -shift), F.xxhash64("kind.least", F.lit(number), text)))
+    return F.array_compact(F.array(*keys))
+
+
+def _packed_counts(line: Column) -> Column:
+    """The line's length and its characters of each kind, in one number."""
+    counts = [F.length(line), *(F.length(line) - F.length(F.translate(line, kind, "")) for kind in KINDS)]
+    packed = (F.shiftleft(F.least(c, F.lit((1 << COUNT_BITS) - 1)).cast("long"), COUNT_BITS * k) for k, c in enumerate(counts))
+    return sum(packed, F.lit(0).cast("long"))
+
+
+def _count(packed: str, k: int) -> Column:
+    return F.shiftright(packed, COUNT_BITS * k).bitwiseAND(F.lit((1 << COUNT_BITS) - 1)).cast("int")
 
 
 def edit_distance(a: Column, b: Column, limit: int) -> Column:
@@ -112,43 +135,44 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return lines.filter(F.length("line") >= min_chars).withColumns({"hash": F.xxhash64("line"), "place": place.cast("decimal(38,0)")})
 
 
-def similar_lines(lines: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """``(hash)`` of each distinct line that has an earlier one within ``max_edits`` edits."""
-    counts = [f"kind{k}" for k in range(len(KINDS))]
-    index = distinct.select("hash", "place", *counts, F.explode("own").alias("key"))
-    probes = distinct.select(
-        F.col("hash").alias("other"), F.col("place").alias("other_place"), *(F.col(c).alias(f"other_{c}") for c in counts), F.explode("probes").alias("key")
-    )
-    differing = sum((F.abs(F.col(c) - F.col(f"other_{c}")) for c in counts), F.lit(0))
-    pairs = index.join(probes, "key").filter((F.col("hash") != F.col("other")) & (differing <= 2 * max_edits)).select(
-        F.when(F.col("place") < F.col("other_place"), F.struct("hash", "other")).otherwise(F.struct(F.col("other").alias("hash"), F.col("hash").alias("other"))).alias("p")
-    )
-    pairs = stored(pairs.select("p.hash", "p.other").distinct(), "line-pairs")
+def similar_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
+    """``(hash)`` of each line of ``distinct(hash, line, place)`` that is similar to an earlier one."""
+    counted = distinct.withColumn("counts", _packed_counts(F.col("line")))
+    of_class = lambda longer: counted.select("hash", "line", "counts", F.explode(_classes(F.length("line"), max_edits, longer)).alias("kind"))
+    index = of_class(False).select("hash", "counts", F.explode(_keys(max_edits, False)).alias("key"))
+    probes = of_class(True).select(F.col("hash").alias("other"), F.col("counts").alias("other_counts"), F.explode(_keys(max_edits, True)).alias("key"))
+    length, other_length = _count("counts", 0), _count("other_counts", 0)
+    differing = sum((F.abs(_count("counts", k + 1) - _count("other_counts", k + 1)) for k in range(len(KINDS))), F.lit(0))
+    edits = allowed_edits(length, max_edits)
+    meet = (F.col("hash") != F.col("other")) & (other_length >= length) & (other_length - length <= edits) & (differing <= 2 * edits)
+    pairs = index.join(probes, "key").filter(meet).select(F.least("hash", "other").alias("hash"), F.greatest("hash", "other").alias("other"))
+    pairs = stored(pairs.distinct(), "line-pairs")
     wanted = pairs.select("hash").union(pairs.select("other")).distinct()
     if pairs.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    texts = stored(lines.join(wanted, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line")), "lines")
-    both = pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line")), "other")
-    near = both.filter(edit_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits)
-    return near.select(F.col("other").alias("hash")).distinct()
+    texts = stored(distinct.join(wanted, "hash", "left_semi").select("hash", "line", "place"), "lines")
+    others = texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
+    both = pairs.join(texts, "hash").join(others, "other")
+    shorter = F.least(F.length("line"), F.length("other_line"))
+    near = both.filter(edit_distance(F.col("line"), F.col("other_line"), max_edits) <= allowed_edits(shorter, max_edits))
+    return near.select(F.when(F.col("place") < F.col("other_place"), F.col("other")).otherwise(F.col("hash")).alias("hash")).distinct()
 
 
 def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``documents`` without lines that an earlier line already says, and ``n_removed``.
 
     Lines are ordered by ``doc_id`` and position.  A line goes if it repeats an
-    earlier one exactly or is within ``max_edits`` edits of the first occurrence
-    of an earlier line; the first of its kind always stays.  Lines of fewer
+    earlier one exactly or is similar to the first occurrence of an earlier
+    line; the first of its kind always stays.  Similar lines are within one edit
+    for every ``CHARS_PER_EDIT`` characters of the shorter one, at least one and
+    at most ``max_edits``; a single character has no similar ones.  Lines of fewer
     than ``min_chars`` characters stay.  All columns are kept, and only ``text``
     changes.  Null texts stay null, and rows without a ``doc_id`` stay as they
     are; rows that repeat a ``doc_id`` and its text stay alike.
     """
     lines = _lines(documents.select("doc_id", "text"), min_chars)
-    own, probes = _keys(F.col("line"), max_edits)
-    counts = {f"kind{k}": F.length("line") - F.length(F.translate("line", kind, "")) for k, kind in enumerate(KINDS)}
-    keyed = lines.withColumns(counts).select("hash", "place", *counts, own.alias("own"), probes.alias("probes"))
-    distinct = stored(keyed.groupBy("hash", *counts, "own", "probes").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
-    near = similar_lines(lines, distinct, max_edits).withColumn("near", F.lit(True))
+    distinct = stored(lines.groupBy("hash", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
+    near = similar_lines(distinct, max_edits).withColumn("near", F.lit(True))
     kept = distinct.join(near, "hash", "left").filter("n > 1 or near").select("hash", F.when(F.isnull("near"), F.col("place")).alias("kept"))
     removed = (
         lines.select("hash", "place", "doc_id", "position")

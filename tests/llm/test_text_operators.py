@@ -78,7 +78,7 @@ def test_edit_distance_equals_levenshtein(spark):
     pick = random.Random(2)
     word = lambda: "".join(pick.choice("abé") for _ in range(pick.randint(0, 9)))
     pairs = spark.createDataFrame([(word(), word()) for _ in range(500)], "a string, b string")
-    for limit in (1, 2):
+    for limit in (1, 2, 5):
         own = line_dedup.edit_distance(F.col("a"), F.col("b"), limit)
         assert pairs.filter(own != F.least(F.levenshtein("a", "b"), F.lit(limit + 1))).count() == 0
 
@@ -90,6 +90,28 @@ def test_first_of_similar_lines_stays(spark):
     assert got == {0: texts[0], 1: "only here, and long enough", 2: "short", 3: None, 4: "", 5: texts[5]}
 
 
+def test_longer_lines_may_differ_by_more(spark):
+    """Lines with up to seven edits, of lengths around the borders of the classes, against a brute force."""
+    pick = random.Random(3)
+    letters = "abcdefgh é"
+    lines = []
+    for size in (20, 21, 39, 41, 60, 62, 79, 81, 99, 101, 104, 150, 199, 202, 402) * 4:
+        lines.append("".join(pick.choice(letters) for _ in range(size)))
+        for edits in range(1, 8):
+            line = list(lines[-1 if pick.random() < 0.3 else -edits])
+            for _ in range(edits):
+                at = pick.randrange(len(line))
+                line[at : at + pick.choice((0, 1, 1))] = pick.choice(("", "x", "y"))
+            lines.append("".join(line))
+    numbered = spark.createDataFrame(list(enumerate(lines)), "i int, line string").filter("length(line) >= 20")
+    earlier = numbered.select(F.col("i").alias("j"), F.col("line").alias("first"))
+    limit = F.expr("least(5, greatest(1, least(length(line), length(first)) div 20))")
+    repeated = numbered.join(earlier, F.col("j") < F.col("i")).filter(F.levenshtein("line", "first") <= limit)
+    got = line_dedup.dedupe_lines(documents(spark, lines)).filter("n_removed = 1")
+    want = {r.i for r in repeated.select("i").distinct().collect()}
+    assert {r.doc_id for r in got.collect()} == want and len(want) > 100
+
+
 def test_benchmark_overlap(spark):
     item = " ".join(f"t{i}" for i in range(20))
     benchmark = spark.createDataFrame([(7, item), (8, "two words"), (9, None), (10, item)], "item_id long, text string")
