@@ -27,9 +27,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that repeat an id and its text, one stays.  Rows without an id can't
+    be named as the first of a group, so all of them stay.
+    """
+    named = docs.filter("doc_id is not null")
+    first = near_duplicates(named).filter("doc_id = component_id").select("doc_id")
+    kept = named.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casebook.llm import chat_windows, language_id, line_dedup, phrase_index, piece_tokens, quality_votes, secret_scan, shingle_join, top_scores, url_filter
 
 TEXT = "doc_id long, text string, component_id long, spans string"
@@ -138,6 +139,13 @@ def test_pieces_equal_the_model_and_decode_losslessly(spark):
     assert encoded.select("tokens").collect() != other.select("tokens").collect()
 
 
+def test_near_duplicate_stage_keeps_rows_without_id_and_one_of_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, "no id here"), (None, text), (1, text), (1, text), (2, text), (3, "something else"), (3, "something else")]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(0, "no id here"), (0, text), (1, text), (3, "something else")])
+
+
 def test_top_scores_with_ties_and_unusable_vectors(spark):
     pick = random.Random(4)
     rows = [(i, [pick.choice([-0.5, 0.25, 1.0]) for _ in range(6)]) for i in range(90)]
