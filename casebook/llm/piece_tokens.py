@@ -1,15 +1,15 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
 A BPE model merges neighbouring pieces, best piece first.  With dropout every
-candidate merge is first put to a keyed hash of the seed, the document's
-variant, the word and the place in it, and is skipped for good where the hash
-falls below the rate.  So a seed always gives the same cut, another seed or
-variant gives another one, and all of them decode to the same text.
+candidate merge is first put to a keyed hash of the seed, the document's id,
+the word's position in the text and the place in the word, and is skipped for
+good where the hash falls below the rate.  So a seed always gives the same cut,
+every occurrence of a word has its own, and all of them decode to the same text.
 
 No piece has a blank after another character and none holds a line break, so
-words are cut independently.  A task works on blocks of text, encodes every
-distinct word of a block once, and runs the merge agendas of all words side by
-side in arrays.
+words are cut independently.  A task works on blocks of text and runs the merge
+agendas of many words side by side in arrays.  Without dropout, it encodes every
+distinct word of a block once.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from casebook.llm.words import BYTE_VALUES, blocks, mixed, utf8, word_hashes
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 1
-VARIANTS = 4
-ENCODED_BYTES = 1 << 22  # text whose distinct words are encoded together
+ENCODED_BYTES = 1 << 22  # text that is cut into words together
+ENCODED_WORDS = 1 << 16  # words whose agendas run side by side
 _BLANK = "▁"  # how pieces write a blank
 _NEVER = np.iinfo(np.int64).max
 _NO_SYMBOL = np.iinfo(np.int32).min
@@ -217,8 +217,11 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def encode_texts(pieces: Pieces, texts: pa.Array, variant: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts, end to end, and where each text's begin."""
+def encode_texts(pieces: Pieces, texts: pa.Array, text_keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts, end to end, and where each text's begin.
+
+    ``text_keys`` and a word's position in its text vary the merges it skips.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     lead = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ")  # the model puts a blank before a text
     data, offsets = utf8(pc.binary_join_element_wise(lead.cast(pa.large_string()), texts, pa.scalar("", pa.large_string())))
@@ -231,23 +234,33 @@ def encode_texts(pieces: Pieces, texts: pa.Array, variant: np.ndarray, dropout:
     starts = np.flatnonzero(starts)
     ends = np.append(starts[1:], len(data))
     first = np.searchsorted(starts, offsets)
-    keys = word_hashes(data, starts, ends, BYTE_VALUES) + np.repeat(variant, np.diff(first))
-    keys, sample, number = np.unique(keys, return_index=True, return_inverse=True)
-    letters = data[_ranges(starts[sample], ends[sample])]
-    sizes = np.add.reduceat((letters & 0xC0) != 0x80, np.cumsum(ends[sample] - starts[sample]) - (ends[sample] - starts[sample]))
-    chars = np.frombuffer(letters.tobytes().decode().encode("utf-32-le"), np.uint32)
-    ids, bounds = pieces.encode_words(chars, np.concatenate([[0], np.cumsum(sizes)]), keys, dropout)
+    if dropout:
+        words = np.diff(first)
+        keys = mixed(np.repeat(text_keys, words) + (np.arange(len(starts)) - np.repeat(first[:-1], words)).astype(np.uint64))
+        sample = number = np.arange(len(starts))
+    else:
+        keys, sample, number = np.unique(word_hashes(data, starts, ends, BYTE_VALUES), return_index=True, return_inverse=True)
+    found = []
+    for at in range(0, len(sample), ENCODED_WORDS):
+        some = sample[at : at + ENCODED_WORDS]
+        letters = data[_ranges(starts[some], ends[some])]
+        lengths = ends[some] - starts[some]
+        sizes = np.add.reduceat((letters & 0xC0) != 0x80, np.cumsum(lengths) - lengths)
+        chars = np.frombuffer(letters.tobytes().decode().encode("utf-32-le"), np.uint32)
+        found.append(pieces.encode_words(chars, np.concatenate([[0], np.cumsum(sizes)]), keys[at : at + ENCODED_WORDS], dropout))
+    ids = np.concatenate([own for own, _ in found])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(own) for _, own in found]))])
     counts = np.diff(bounds)[number]
     return ids[_ranges(bounds[number], bounds[number + 1])], np.concatenate([[0], np.cumsum(counts)])[first]
 
 
-def _encode(model: bytes, seed: int, variants: int, dropout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(model: bytes, dropout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
         for block in blocks(batches, limit=ENCODED_BYTES):
             texts = block.column("text")
-            variant = block.column("variant").to_numpy().astype(np.uint64) + np.uint64(seed * variants)
-            ids, bounds = encode_texts(pieces, texts, mixed(variant), dropout)
+            keys = mixed(block.column("key").to_numpy().view(np.uint64))
+            ids, bounds = encode_texts(pieces, texts, keys, dropout)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(np.diff(bounds)), pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(ids, pa.int32()))],
                 ["doc_id", "n_tokens", "tokens"],
@@ -266,17 +279,14 @@ def _decode(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def encode(documents: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT, variants: int = VARIANTS) -> DataFrame:
+def encode(documents: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT) -> DataFrame:
     """``(doc_id, n_tokens, tokens)`` for every row of ``documents(doc_id, text)``.
 
-    Documents are dealt to ``variants`` groups by a hash of their id, and each
-    group cuts words its own way.  ``dropout=0`` gives the model's own
+    Every occurrence of a word is cut its own way.  ``dropout=0`` gives the model's own
     segmentation.  Null and empty texts have no tokens.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("long").alias("variant")
-    )
-    return texts.mapInArrow(_encode(model, seed, variants, dropout), "doc_id long, n_tokens long, tokens array<int>")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("key"))
+    return texts.mapInArrow(_encode(model, dropout), "doc_id long, n_tokens long, tokens array<int>")
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -139,6 +139,14 @@ def test_pieces_equal_the_model_and_decode_losslessly(spark):
     assert encoded.select("tokens").collect() != other.select("tokens").collect()
 
 
+def test_every_occurrence_of_a_word_is_cut_its_own_way(spark):
+    model = piece_tokens.read_model()
+    encoded = piece_tokens.encode(documents(spark, ["information\n" * 400] * 2), model).orderBy("doc_id").collect()
+    line_break = piece_tokens.encode(documents(spark, ["\n"]), model, dropout=0).first().tokens[-1]
+    cuts = [" ".join(map(str, r.tokens)).split(f" {line_break}") for r in encoded]
+    assert len(set(cuts[0])) > 4 and cuts[0] != cuts[1]
+
+
 def test_near_duplicate_stage_keeps_rows_without_id_and_one_of_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, "no id here"), (None, text), (1, text), (1, text), (2, text), (3, "something else"), (3, "something else")]
