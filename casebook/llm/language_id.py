@@ -122,14 +122,24 @@ def _has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.nd
     return known
 
 
+def _languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of every text."""
+    data, offsets = utf8(texts)
+    known = _has_letter(texts, data, offsets)
+    if not model.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    bits = model.bits(data, offsets)
+    best = bits.argmin(axis=1)
+    score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+    names = np.array([*model.languages, UNDETERMINED], object)[np.where(known, best, len(model.languages))]
+    return names, np.where(known, score, 0.0)
+
+
 def _keep(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            texts = block.column("text")
-            known = _has_letter(texts, *utf8(texts))
-            if not model.languages:
-                known[:] = False
-            yield block.filter(pa.array(known))
+            names, _ = _languages(model, block.column("text"))
+            yield block.filter(pa.array(names != UNDETERMINED, pa.bool_()))
 
     return run
 
@@ -137,19 +147,8 @@ def _keep(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def _predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            texts = block.column("text")
-            data, offsets = utf8(texts)
-            known = _has_letter(texts, data, offsets)
-            if model.languages:
-                bits = model.bits(data, offsets)
-                best = bits.argmin(axis=1)
-                score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-                names = np.array([*model.languages, UNDETERMINED], object)[np.where(known, best, len(model.languages))]
-            else:
-                names, score = [UNDETERMINED] * len(block), np.zeros(len(block))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"]
-            )
+            names, score = _languages(model, block.column("text"))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return run
 

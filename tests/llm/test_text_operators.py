@@ -201,6 +201,16 @@ def test_held_out_languages(spark, folder):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
 
 
+def test_rows_are_kept_by_their_identified_language(spark):
+    """A model that knows a text's language as undetermined decides what stays."""
+    texts = ["the one", "le deux", "12", None, ""]
+    model = language_id.train(spark.createDataFrame([("the one and the other", "en"), ("le un et le deux", language_id.UNDETERMINED)], "text string, lang string"))
+    frame = documents(spark, texts)
+    identified = language_id.identify(frame, model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
+    kept = [r.doc_id for r in language_id.keep_identified(frame, model).collect()]
+    assert kept == [r.doc_id for r in identified.collect()] == [0]
+
+
 def test_held_out_quality(spark, folder):
     found = quality_votes.document_quality(spark, folder).filter("held_out")
     known = found.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").filter("quality is not null")
