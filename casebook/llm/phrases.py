@@ -43,8 +43,35 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(LOWER[data[at]]))
 
 
+def _started(lang: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of one-word phrases."""
+    return mixed(word + lang * _STEP)
+
+
+def _extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word."""
+    return mixed(phrase * _STEP + word)
+
+
+def _with_hashes(counts: DataFrame, words: int) -> DataFrame:
+    """The hashes that tasks compute for the phrases of ``counts``, all of so many words."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, places = utf8(batch.column("lang"))
+            data, offsets = utf8(batch.column("phrase"))
+            starts, ends, _ = word_spans(data, offsets, SEPARATORS)
+            word = word_hashes(data, starts, ends).reshape(-1, words)
+            phrase = _started(word_hashes(names, places[:-1], places[1:]), word[:, 0])
+            for k in range(1, words):
+                phrase = _extended(phrase, word[:, k])
+            yield pa.record_batch([pa.array(phrase.view(np.int64))], names=["hash"])
+
+    return counts.select("lang", "phrase").mapInArrow(hashed, "hash long")
+
+
 def phrase_counts(documents: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
-    """``lang, phrase, hash, n`` of the phrases of so many words that may be frequent, by block of text.
+    """``lang, phrase, n`` of the phrases of so many words that may be frequent, by block of text.
 
     ``known`` is the bitmap of frequent phrases that are one word shorter.
     """
@@ -60,22 +87,22 @@ def phrase_counts(documents: DataFrame, words: int, known: np.ndarray | None) ->
             lang = np.repeat(of_text, np.diff(first))
             piece = np.cumsum(BREAKS[data])[starts] + np.repeat(np.arange(len(block)), np.diff(first))
             word = word_hashes(data, starts, ends)
-            phrase = mixed(word + word_hashes(names, places[:-1], places[1:])[lang] * _STEP)
+            phrase = _started(word_hashes(names, places[:-1], places[1:])[lang], word)
             n = len(starts)
             for length in range(2, words + 1):
                 n = max(n - 1, 0)
                 if length == words:
                     frequent = may_hold(shared.value, phrase)
                     whole = frequent[:n] & frequent[1:] & (piece[:n] == piece[words - 1 :])
-                phrase = mixed(phrase[:n] * _STEP + word[length - 1 :])
+                phrase = _extended(phrase[:n], word[length - 1 :])
             at = np.flatnonzero(whole) if words > 1 and n else np.arange(n)
-            found, place, counts = np.unique(phrase[at], return_index=True, return_counts=True)
+            _, place, counts = np.unique(phrase[at], return_index=True, return_counts=True)
             place = at[place]
             text = _slices(data, starts[place], ends[place + words - 1])
             text = pc.replace_substring_regex(text, "[ \t]+", " ") if words > 1 else text
-            yield pa.record_batch([langs.dictionary.take(pa.array(lang[place])), text, pa.array(found.view(np.int64)), pa.array(counts)], names=["lang", "phrase", "hash", "n"])
+            yield pa.record_batch([langs.dictionary.take(pa.array(lang[place])), text, pa.array(counts)], names=["lang", "phrase", "n"])
 
-    return documents.mapInArrow(counted, "lang string, phrase string, hash long, n long")
+    return documents.mapInArrow(counted, "lang string, phrase string, n long")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
@@ -83,14 +110,14 @@ def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> tu
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     sizes, found, known = None, [], None
     for words in range(1, max_words + 1):
-        counts = phrase_counts(texts, words, known).groupBy("lang", "hash", "phrase").agg(F.sum("n").alias("a"))
+        counts = phrase_counts(texts, words, known).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
         if words == 1:
             # all words of a language, the rare ones too, are added up on the way
             counts = stored(counts, "word-counts")
             sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
         level = stored(counts.filter(F.col("a") >= min_count).withColumn("words", F.lit(words)), "phrase-counts")
         found.append(level.select("lang", "phrase", "words", "a"))
-        known = bitmap_of(level, "hash")
+        known = bitmap_of(_with_hashes(level, words), "hash")
         if not known.any():
             break
     every = found[0]
