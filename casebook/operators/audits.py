@@ -87,3 +87,30 @@ def uncoded_charges(codes: DataFrame) -> DataFrame:
         .groupBy("charge")
         .agg(F.count(F.lit(1)).alias("charges"), F.count_distinct("id").alias("people"))
     )
+
+
+def statute_code_map(codes: DataFrame) -> DataFrame:
+    """Every spelling of a statute code with its standard form, its charges, and how many share the form.
+
+    The standard form is ``RS``, a space and the section in upper case, without
+    white space and without colons and full stops at its ends; null if nothing
+    is left.  Spellings without a standard form count as one group.
+    """
+    counts = codes.where(F.col("state_crime_id").isNotNull()).groupBy("state_crime_id").agg(F.count(F.lit(1)).alias("charges"))
+    section = F.regexp_replace(F.regexp_replace("state_crime_id", "^RS", ""), r"(?U)\s", "")
+    section = F.upper(F.regexp_replace(section, r"^[:.]+|[:.]+\z", ""))
+    named = counts.withColumn("standard_code", F.concat(F.lit("RS "), F.nullif(section, F.lit(""))))
+    groups = named.groupBy(F.col("standard_code").alias("_standard")).agg(F.count(F.lit(1)).alias("spellings"))
+    joined = named.join(groups, F.col("standard_code").eqNullSafe(F.col("_standard")))
+    return joined.select("state_crime_id", "standard_code", "charges", "spellings")
+
+
+def statute_label_variants(charges_with_own_label: DataFrame) -> DataFrame:
+    """Per statute code, every own label: its charges, its people, and the charges that were given it."""
+    own = F.col("charge_clean").isNotNull()
+    counts = charges_with_own_label.groupBy("state_crime_id", F.col("charge_clean_full").alias("label")).agg(
+        F.count_if(own).alias("charges"),
+        F.count_distinct(F.when(own, F.col("id"))).alias("people"),
+        F.count_if(~own).alias("filled"),
+    )
+    return counts.where("charges > 0")

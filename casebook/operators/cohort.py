@@ -311,3 +311,33 @@ def cohort_batch(enriched: DataFrame, requests: Sequence[CohortRequest]) -> Data
         "excluded",
         _pct(F.col("excluded"), F.col("total")).alias("excluded_pct"),
     )
+
+
+def request_members(enriched: DataFrame, requests: DataFrame) -> DataFrame:
+    """``request_id, id``: the people inside each stored request of ``requests``.
+
+    Requests stay data: each is a row for every parish and charge it names (or
+    the row ``All``), and a sentence meets those that name its parish and its
+    label, or a family that the label belongs to.  Age and years served, on the
+    request's own day, then decide.  One plan serves any number of requests.
+    """
+
+    def named(choices: str) -> Column:
+        return F.explode(F.when(F.array_contains(choices, ALL), F.array(F.lit(ALL))).otherwise(F.array_distinct(choices)))
+
+    ranges = ["request_id", "as_of", "age_lo", "age_hi", "years_lo", "years_hi"]
+    wanted = requests.select(*ranges, "charge_select", named("parish_select").alias("_parish"))
+    wanted = wanted.select(*ranges, "_parish", named("charge_select").alias("_charge"))
+    label = F.col("charge_clean_full")
+    families = [F.when(label.contains(word), F.lit(choice)) for choice, word in CHARGE_FAMILIES]
+    facts = enriched.select("id", "age", "conviction_date", "parish", "charge_clean_full").distinct()
+    keyed = facts.select("id", "age", "conviction_date", F.explode(F.array("parish", F.lit(ALL))).alias("_parish"), label)
+    keyed = keyed.select("id", "age", "conviction_date", "_parish", F.explode(F.array(F.lit(ALL), label, *families)).alias("_charge"))
+
+    def within(value: Column, lo: str, hi: str) -> Column:
+        return value.isNotNull() & F.coalesce(value >= F.col(lo), F.lit(True)) & F.coalesce(value <= F.col(hi), F.lit(True))
+
+    years = F.bround(F.datediff("as_of", "conviction_date") / F.lit(365.25)).cast("long")
+    met = keyed.join(wanted, ["_parish", "_charge"])
+    met = met.where(within(F.col("age"), "age_lo", "age_hi") & within(years, "years_lo", "years_hi"))
+    return met.select("request_id", "id").distinct()

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.operators import approx, audits, cohort, enrich, reports
+from casebook.operators import approx, associations, audits, cohort, deliveries, enrich, parishes, reports
 from casebook.operators import charges as charge_ops
 from casebook.operators.records import CONVICTION_FIELDS, record_ids
 from casebook.operators.rollups import people_rollup
@@ -21,7 +21,7 @@ from casebook.plans import app, incremental, publish
 from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise, person_fields
 from casebook.session import input_dir, output_dir
 from casebook.sources import intake
-from casebook.sources.census import parish_population_bands, population_extract
+from casebook.sources.census import parish_population_bands, population_extract, yearly_population
 from casebook.sources.tables import (
     CENSUS_EXTRACT,
     COHORT_REQUESTS,
@@ -171,6 +171,10 @@ def run_cohort_batch(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.cohort_batch(e, requests)
 
 
+def run_cohort_request_members(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort.request_members(enriched(spark, folder), read_table(spark, folder, COHORT_REQUESTS))
+
+
 def run_filter_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.filter_bounds(enriched(spark, folder))
 
@@ -252,6 +256,20 @@ def run_victim_share_by_parish(spark: SparkSession, folder: str) -> DataFrame:
     return reports.victim_share_by_parish(person_fields(read_table(spark, folder, VICTIM_RECORDS), VICTIMS))
 
 
+def run_charge_associations(spark: SparkSession, folder: str) -> DataFrame:
+    return associations.charge_associations(convictions(spark, folder).charges)
+
+
+def run_parish_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return parishes.parish_profiles(convicted(spark, folder), convictions(spark, folder).charges, as_of=AS_OF)
+
+
+def run_parish_conviction_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return parishes.parish_conviction_rates(
+        convicted(spark, folder), yearly_population(read_table(spark, folder, CENSUS_EXTRACT))
+    )
+
+
 # --- audits and approximations ------------------------------------------------
 
 
@@ -273,6 +291,32 @@ def run_statute_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return audits.statute_catalog(convictions(spark, folder).charges)
 
 
+def run_statute_code_map(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.statute_code_map(
+        charge_ops.explode_parsed_charges(convictions(spark, folder).parsed, CONVICTION_FIELDS)
+    )
+
+
+def run_statute_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = convictions(spark, folder).parsed
+    return audits.statute_label_variants(charge_ops.charge_table(parsed, CONVICTION_FIELDS, keep_own_label=True))
+
+
+def run_parish_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return parishes.parish_spelling_suggestions(
+        read_table(spark, folder, CONVICTION_RECORDS), population(spark, folder)
+    )
+
+
+def run_deliveries_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    current = deliveries.deliveries_in_force(read_table(spark, folder, CONVICTION_RECORDS))
+    return written(current, "deliveries_in_force", folder)
+
+
+def run_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_lag(read_table(spark, folder, CONVICTION_RECORDS))
+
+
 def run_uncoded_charges(spark: SparkSession, folder: str) -> DataFrame:
     parsed = charge_ops.explode_parsed_charges(convictions(spark, folder).parsed, CONVICTION_FIELDS)
     return audits.uncoded_charges(parsed)

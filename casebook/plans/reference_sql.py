@@ -566,7 +566,114 @@ FROM named n LEFT JOIN population p ON p.parish = n.parish GROUP BY n.parish"""
 )
 
 # Jobs and the reference statement stating their result.
+CHARGE_ASSOCIATIONS_SQL = (
+    CONVICTION_TABLES_CTE
+    + """,
+labelled AS (SELECT DISTINCT id, charge_clean_full AS label FROM charges WHERE charge_clean_full <> 'NA'),
+sizes AS (SELECT label, count(*) AS people FROM labelled GROUP BY label),
+pairs AS (SELECT a.label AS label_a, b.label AS label_b, count(*) AS people
+          FROM labelled a JOIN labelled b ON a.id = b.id AND a.label < b.label GROUP BY ALL)
+SELECT label_a, label_b, p.people, a.people AS people_a, b.people AS people_b,
+       CAST(p.people AS DOUBLE) * (SELECT count(DISTINCT id) FROM charges) / (CAST(a.people AS DOUBLE) * b.people) AS lift
+FROM pairs p JOIN sizes a ON a.label = label_a JOIN sizes b ON b.label = label_b"""
+)
+
+PARISH_PROFILES_SQL = (
+    CONVICTION_TABLES_CTE
+    + f""",
+named AS (SELECT {_parish('parish')} AS parish, age,
+                 round_even(CAST({AS_OF} - conviction_date AS DOUBLE) / 365.25, 0) AS years FROM people),
+labelled AS (SELECT DISTINCT id, {_parish('parish')} AS parish, charge_clean_full AS label
+           FROM charges WHERE charge_clean_full <> 'NA'),
+ranked AS (SELECT parish, label, count(*) AS n,
+                  row_number() OVER (PARTITION BY parish ORDER BY count(*) DESC, label) AS place
+           FROM labelled GROUP BY parish, label)
+SELECT n.parish, count(*) AS people, median(age) AS median_age, median(years) AS median_years,
+       any_value(r.label) AS top_charge, any_value(r.n) AS top_charge_people
+FROM named n LEFT JOIN ranked r ON r.parish = n.parish AND r.place = 1 GROUP BY n.parish"""
+)
+
+PARISH_CONVICTION_RATES_SQL = (
+    CONVICTION_TABLES_CTE
+    + f""",
+counts AS (SELECT {_parish('parish')} AS parish, year(conviction_date) AS year, count(*) AS people FROM people GROUP BY ALL),
+areas AS (SELECT GEOID AS geoid, year, split_part(NAME, ', ', 1) AS parish, estimate FROM census_extract
+          WHERE variable = 'B01003_001' AND survey = 'acs5' AND state_code = 'LA' AND geography = 'county')
+SELECT geoid, a.year, a.parish, coalesce(c.people, 0) AS people, estimate AS population,
+       100000.0 * coalesce(c.people, 0) / nullif(estimate, 0) AS rate
+FROM areas a LEFT JOIN counts c ON c.parish = a.parish AND c.year = a.year"""
+)
+
+def _one_byte(x: str) -> str:
+    """Lower case with a digit or sign for each accented letter, as DuckDB compares bytes."""
+    return f"translate(lower({x}), 'àâçèéêëîïôûü', '0123456789$%')"
+
+
+PARISH_SPELLING_SUGGESTIONS_SQL = (
+    "WITH names AS ("
+    + PARISH_NAME_MAP_SQL
+    + f"""),
+official AS (SELECT split_part(NAME, ', ', 1) AS name FROM census_extract
+             WHERE variable = 'B01003_001' AND survey = 'acs5' AND state_code = 'LA' AND geography = 'county' AND year = 2023),
+compared AS (SELECT raw_parish, records, name,
+                    levenshtein({_one_byte(_trim('raw_parish'))}, {_one_byte("regexp_replace(name, ' Parish$', '')")}) AS distance
+             FROM names LEFT JOIN official ON true WHERE NOT matched AND raw_parish IS NOT NULL)
+SELECT raw_parish, records, name AS suggestion, distance FROM compared
+QUALIFY row_number() OVER (PARTITION BY raw_parish ORDER BY distance, name) = 1"""
+)
+
+STATUTE_CODE_MAP_SQL = (
+    CONVICTION_TABLES_CTE
+    + f""",
+counts AS (SELECT state_crime_id, count(*) AS charges,
+                  nullif(upper(regexp_replace(regexp_replace(state_crime_id[3:], '{_WS}', '', 'g'), '^[:.]+|[:.]+$', '', 'g')), '') AS section
+           FROM charges WHERE state_crime_id IS NOT NULL GROUP BY state_crime_id)
+SELECT state_crime_id, 'RS ' || section AS standard_code, charges, count(*) OVER (PARTITION BY section) AS spellings
+FROM counts"""
+)
+
+STATUTE_LABEL_VARIANTS_SQL = (
+    CONVICTION_TABLES_CTE
+    + """,
+own AS (SELECT state_crime_id, charge_clean AS label, count(*) AS charges, count(DISTINCT id) AS people
+        FROM codes WHERE charge_clean IS NOT NULL GROUP BY ALL),
+given AS (SELECT state_crime_id, charge_clean_full AS label, count(*) AS n FROM charges WHERE charge_clean IS NULL GROUP BY ALL)
+SELECT o.*, coalesce(f.n, 0) AS filled
+FROM own o LEFT JOIN given f ON f.state_crime_id IS NOT DISTINCT FROM o.state_crime_id AND f.label = o.label"""
+)
+
+DELIVERIES_IN_FORCE_SQL = """
+WITH versions AS (SELECT source_file, max(delivered_at) AS delivered_at, replace(source_file, '_resend', '') AS file
+                  FROM conviction_records GROUP BY source_file),
+latest AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY file ORDER BY delivered_at DESC, source_file DESC) = 1)
+SELECT DISTINCT file, line_no, l.source_file, l.delivered_at, jdc, parish, age, charge, conviction_date
+FROM conviction_records r JOIN latest l ON l.source_file = r.source_file"""
+
+DELIVERY_LAG_SQL = f"""
+WITH dated AS (SELECT source_file, delivered_at, {_CONVICTION_DATE.split(",\n")[-1]} FROM conviction_records),
+files AS (SELECT source_file, max(delivered_at) AS delivered_at, max(conviction_date) AS newest_conviction,
+                 CASE WHEN contains(source_file, '_resend')
+                      THEN regexp_replace(source_file, '^(.*)_resend(.*)$', '\\1\\2', 's') END AS resend_of
+          FROM dated GROUP BY source_file)
+SELECT f.source_file, f.delivered_at, f.newest_conviction,
+       date_diff('day', f.newest_conviction, CAST(f.delivered_at AS DATE)) AS lag_days, f.resend_of,
+       date_diff('day', CAST(o.delivered_at AS DATE), CAST(f.delivered_at AS DATE)) AS resend_delay_days
+FROM files f LEFT JOIN files o ON o.source_file = f.resend_of"""
+
+COHORT_REQUEST_MEMBERS_SQL = (
+    COHORT_BATCH_SQL[: COHORT_BATCH_SQL.index(",\ntotals AS")] + " SELECT DISTINCT request_id, id FROM scored WHERE pred"
+)
+
 REFERENCE_SQL = {
+    "charge_associations": CHARGE_ASSOCIATIONS_SQL,
+    "cohort_request_members": COHORT_REQUEST_MEMBERS_SQL,
+    "deliveries_in_force": DELIVERIES_IN_FORCE_SQL,
+    "delivery_lag": DELIVERY_LAG_SQL,
+    "parish_conviction_rates": PARISH_CONVICTION_RATES_SQL,
+    "parish_profiles": PARISH_PROFILES_SQL,
+    "parish_spelling_suggestions": PARISH_SPELLING_SUGGESTIONS_SQL,
+    "statute_code_map": STATUTE_CODE_MAP_SQL,
+    "statute_label_variants": STATUTE_LABEL_VARIANTS_SQL,
     "record_ids": RECORD_IDS_SQL,
     "charge_pieces": CHARGE_PIECES_SQL,
     "charge_segments": CHARGE_SEGMENTS_SQL,

@@ -20,22 +20,20 @@ def clean_census_names(census: DataFrame) -> DataFrame:
     return census.toDF(*[c.lower() for c in census.columns])
 
 
-def population_extract(
+def yearly_population(
     census: DataFrame,
     variable: str = TOTAL_POPULATION,
-    year: int = 2023,
     survey: str = "acs5",
     state: str = "LA",
     geography: str = "county",
 ) -> DataFrame:
-    """``geoid, parish, estimate`` for the chosen variable, year, survey and state.
+    """``geoid, parish, estimate, year`` for the chosen variable, survey and state, in every year.
 
     ``name`` is split at ``", "``: the part before it is the parish; a name with
     more than two parts is an error.
     """
     df = clean_census_names(census).where(
         (F.col("variable") == variable)
-        & (F.col("year") == year)
         & (F.col("survey") == survey)
         & (F.col("state_code") == state)
         & (F.col("geography") == geography)
@@ -45,10 +43,23 @@ def population_extract(
         F.size(parts) > 2, F.raise_error(F.concat(F.lit("unexpected area name: "), F.col("name")))
     ).otherwise(F.get(parts, 0))
     return df.select(
-        F.col("geoid"), parish.cast("string").alias("parish"), F.col("estimate").cast("long")
+        F.col("geoid"), parish.cast("string").alias("parish"), F.col("estimate").cast("long"), "year"
     )
 
 
+def population_extract(
+    census: DataFrame,
+    variable: str = TOTAL_POPULATION,
+    year: int = 2023,
+    survey: str = "acs5",
+    state: str = "LA",
+    geography: str = "county",
+) -> DataFrame:
+    """``geoid, parish, estimate`` for the chosen variable, year, survey and state."""
+    of_year = clean_census_names(census).where(F.col("year") == year)
+    return yearly_population(of_year, variable, survey, state, geography).drop("year")
+
+
 def parish_population_bands(population: DataFrame) -> DataFrame:
     """Population rows with their size band label and order."""
     label, order = population_band("estimate")
