@@ -14,7 +14,7 @@ shortest phrase are not indexed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -195,18 +195,19 @@ def _search(phrases: Phrases, last: bool) -> Callable[[Iterator[pa.RecordBatch]]
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id"),
+                    block.column("carried"),
                     pa.nulls(n, pa.string()) if last else block.column("text"),
                     pa.array(np.diff(first)),
                     lists(owner, spans, n),
                     pa.array([a + b for a, b in zip(block.column("items").to_pylist(), lists(pairs[:, 0], names, n).to_pylist(), strict=True)], pa.list_(pa.string())),
                 ],
-                ["doc_id", "text", "n_words", "spans", "items"],
+                ["doc_id", "carried", "text", "n_words", "spans", "items"],
             )
 
     return run
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """What each document shares with the benchmark.
 
     Takes ``documents(doc_id, text)`` and ``benchmark(item_id, text)``; other
@@ -221,6 +222,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     result = documents.select(
         F.col("doc_id").cast("long"),
+        (F.struct(*carry) if carry else F.lit(False)).alias("carried"),
         F.col("text").cast("string"),
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
@@ -234,7 +236,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
         result = result.mapInArrow(_search(phrases, k == passes - 1), result.schema)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (
-        result.drop("text")
+        result.drop("text", *([] if carry else ["carried"]))
         .withColumn("n_hit", n_hit)
         .withColumn("items", F.array_sort(F.array_distinct(F.filter("items", lambda x: x.isNotNull()))))
         .withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))

@@ -39,9 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
-    contaminated = benchmark_overlap(docs, read(spark, sf_dir, "benchmark")).filter("contaminated").select("doc_id")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    """Drop rows whose text is made up of benchmark passages by a twentieth or more, with or without an id."""
+    found = benchmark_overlap(docs, read(spark, sf_dir, "benchmark"), carry=docs.columns)
+    return found.filter("not contaminated").select("carried.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
