@@ -124,3 +124,15 @@ def test_incremental_resumes_and_applies_each_file_once(spark, scratch):
     want = sorted(tuple(r) for r in normalise(raw).people.collect())
     assert got == want
     assert done.people == again.people
+
+
+def test_incremental_forgets_files_that_are_gone(spark, scratch):
+    raw = _records(spark)
+    state = f"{scratch}/gone"
+    apply_deliveries(raw, state, max_files=2)
+    left = raw.where("source_file != 'd0.csv'")
+    for _ in range(2):
+        done = apply_deliveries(left, state)
+        want = normalise(left).people
+        assert sorted(map(str, spark.read.parquet(done.people).collect())) == sorted(map(str, want.select(*spark.read.parquet(done.people).columns).collect()))
+        assert "d0.csv" not in applied_files(spark, state)
