@@ -1,6 +1,6 @@
-"""Bitmaps of hashes that every task may hold, as their size is fixed.
+"""Bitmaps of numbers that every task may hold, as their size is fixed.
 
-A bitmap tells which hashes are surely not in a table.  The more rows the table
+A bitmap tells which numbers are surely not in a table.  The more rows the table
 has, the more others it lets through; it never loses one.
 """
 
@@ -13,15 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.words import mixed
+
 BITS = 1 << 26
 
 
-def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = mixed(numbers)
     return hashes % np.uint64(BITS), (hashes >> np.uint64(32)) % np.uint64(BITS)
 
 
 def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
-    """The bitmap of a column of 64-bit hashes, eight bits to a byte."""
+    """The bitmap of a column of 64-bit numbers, eight bits to a byte."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,7 +37,7 @@ def bitmap_of(df: DataFrame, column: str) -> np.ndarray:
     return found.view(np.uint8)
 
 
-def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which of the hashes may be in the bitmap's table."""
-    first, second = (bitmap[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1 for p in _places(hashes))
+def may_hold(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which of the unsigned numbers may be in the bitmap's table."""
+    first, second = (bitmap[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8) & 1 for p in _places(numbers))
     return (first & second).astype(bool)

@@ -1,161 +1,242 @@
 """Near-duplicate lines by a segment-partition edit join.
 
 The longer two lines are, the more edits may lie between them.  Lines are put
-into classes by length, and a class with ``edits`` allowed edits cuts the start
-of its lines into ``edits + 1`` segments, of which two similar lines share at
-least one.  Every distinct line puts its segments into an index, and probes it
-with the substrings at which such a segment of a line no longer than itself can
-stand.  Pairs that meet are verified with a banded, bit-parallel edit distance.
-
-Exact repeats are first reduced to one row per distinct line, and only hashes
-travel until a pair has been found.
+into classes by length.  With ``edits`` allowed, the lines of a class have
+``edits + 1`` segments, the first half counted from their start and the others
+from their end; so many edits leave one of them whole, moved by no more than its
+own number.  Every line puts its segments into an index and probes the index
+with the substrings that may match one of a line no longer than itself.  Pairs
+that meet are verified with a banded, bit-parallel edit distance.
+
+Only numbers travel until a pair has been found: a key for each segment and a
+label for each line, which holds part of its hash and, modulo small powers of
+two, its length and how many characters of some kinds it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.llm.bitmaps import bitmap_of, may_hold
 from casebook.llm.tables import read, stored
+from casebook.llm.words import BYTE_VALUES, blocks, mixed, powers, utf8
 
 MAX_EDITS = 5  # between lines of 100 characters and more
 CHARS_PER_EDIT = 20
 MIN_CHARS = 20  # shorter lines are headings and list items; they may repeat
 # An edit changes the counts of at most two of these kinds of characters by one.
 KINDS = ("aeou", "nrs", "thdl", " .,")
-COUNT_BITS = 12  # of each count; larger counts are taken as the largest that fits
-BROADCAST_ROWS = 200_000  # candidates of 24 bytes each that may be sent to every task
-
-
-def allowed_edits(length: Column, max_edits: int) -> Column:
-    """Edits that may lie between two lines of which the shorter one has this length."""
-    return F.least(F.lit(max_edits), F.greatest(F.lit(1), F.floor(length / CHARS_PER_EDIT).cast("int")))
-
-
-def _classes(length: Column, max_edits: int, longer: bool) -> Column:
-    """The line's classes as ``(least, edits, width)``: shortest length, allowed edits, size of a segment.
-
-    With ``longer``, also those of shorter lines that so many edits can lead to.
-    """
+COUNT_BITS = 5
+LENGTH_BITS = 6
+LABEL_BITS = len(KINDS) * COUNT_BITS + LENGTH_BITS  # the rest of a label is hash
+CELLS = 1 << 21  # characters that are compared at once
+_OTHER_VALUES = np.roll(BYTE_VALUES, 57) ^ np.uint64(0x5A5A5A5A5A5A5A5A)
+
+
+class Lines:
+    """The lines of at least ``min_chars`` characters in a block of texts, as arrays."""
+
+    def __init__(self, texts: pa.Array, min_chars: int) -> None:
+        self.data, offsets = utf8(texts)
+        self.up, self.down = powers(len(self.data) + 1)
+        self.sums = self._sums(BYTE_VALUES)
+        breaks = np.flatnonzero(self.data == 10)
+        starts = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
+        ends = np.sort(np.concatenate([breaks, offsets[1:]]), kind="stable")
+        first = np.flatnonzero((self.data & 0xC0) != 0x80)
+        self.char_at = np.append(first, len(self.data))
+        self.char = np.searchsorted(first, starts)
+        self.length = np.searchsorted(first, ends) - self.char
+        number = np.arange(len(offsets) - 1)
+        many = 1 + np.searchsorted(breaks, offsets[1:]) - np.searchsorted(breaks, offsets[:-1])
+        self.text = np.repeat(number, many)
+        self.position = np.arange(len(self.text)) - np.repeat(np.cumsum(many) - many, many)
+        kept = np.flatnonzero(self.length >= min_chars)
+        self.start, self.end = starts[kept], ends[kept]
+        self.char, self.length, self.text, self.position = (x[kept] for x in (self.char, self.length, self.text, self.position))
+        self.hash = self._hashes(self.sums, self.start, self.end)
+        label = self.length & ((1 << LENGTH_BITS) - 1)
+        for k, kind in enumerate(KINDS):
+            counts = np.append(0, np.cumsum(np.isin(self.data, np.frombuffer(kind.encode(), np.uint8))))
+            label |= ((counts[self.end] - counts[self.start]) & ((1 << COUNT_BITS) - 1)) << (LENGTH_BITS + COUNT_BITS * k)
+        self.label = (self.hash >> np.uint64(LABEL_BITS) << np.uint64(LABEL_BITS)).view(np.int64) | label
+
+    def _sums(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[self.data] * self.up[:-1], dtype=np.uint64)])
+
+    def _hashes(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((sums[end] - sums[start]) * self.down[start])
+
+    def other_hash(self) -> np.ndarray:
+        return self._hashes(self._sums(_OTHER_VALUES), self.start, self.end)
+
+    def keys(self, lines: np.ndarray, at: np.ndarray, width: int, salt: int) -> np.ndarray:
+        """Hashes of the ``width`` characters from ``at`` on in each of the lines."""
+        char = self.char[lines] + at
+        hashed = self._hashes(self.sums, self.char_at[char], self.char_at[char + width])
+        return mixed(hashed + np.uint64(salt)).view(np.int64)
+
+
+def length_classes(max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """``(least, end, edits)``: lengths of a class, and the edits that its lines may be apart."""
     starts = [2, 5, 10, *(CHARS_PER_EDIT * k for k in range(1, max_edits + 1))]
-    while starts[-1] < 1 << 16:
+    while starts[-1] < 1 << 30:
         starts.append(2 * starts[-1])
-    found = []
     for least, end in zip(starts, [*starts[1:], 1 << 31], strict=True):
-        edits = min(max_edits, max(1, least // CHARS_PER_EDIT))
-        kind = F.struct(F.lit(least).alias("least"), F.lit(edits).alias("edits"), F.lit(least // (edits + 1)).alias("width"))
-        found.append(F.when((length >= least) & (length < end + edits * longer), kind))
-    return F.array_compact(F.array(*found))
-
-
-def _keys(max_edits: int, shifted: bool) -> Column:
-    """Hashes of the line's segments in class ``kind``, or of the substrings that may match a shorter line's.
-
-    Some segment is whole and has exactly as many edits before it as segments,
-    which can move it by so much.  What edits are left lie behind it, and make
-    up for a move to the front, as the line is not the shorter one.
-    """
-    keys = []
-    for number in range(max_edits + 1):
-        for shift in range(-number, number + 1) if shifted else (0,):
-            text = F.substring("line", F.col("kind.width") * number + 1 + shift, F.col("kind.width"))
-            keys.append(F.when(F.col("kind.edits") >= number + max(0, -shift), F.xxhash64("kind.least", F.lit(number), text)))
-    return F.array_compact(F.array(*keys))
-
-
-def _packed_counts(line: Column) -> Column:
-    """The line's length and its characters of each kind, in one number."""
-    counts = [F.length(line), *(F.length(line) - F.length(F.translate(line, kind, "")) for kind in KINDS)]
-    packed = (F.shiftleft(F.least(c, F.lit((1 << COUNT_BITS) - 1)).cast("long"), COUNT_BITS * k) for k, c in enumerate(counts))
-    return sum(packed, F.lit(0).cast("long"))
-
-
-def _count(packed: str, k: int) -> Column:
-    return F.shiftright(packed, COUNT_BITS * k).bitwiseAND(F.lit((1 << COUNT_BITS) - 1)).cast("int")
-
-
-def edit_distance(a: Column, b: Column, limit: int) -> Column:
-    """Edit distance of two texts, or ``limit + 1`` if it is larger.
+        yield least, end, min(max_edits, max(1, least // CHARS_PER_EDIT))
+
+
+def segment_keys(lines: Lines, max_edits: int, probes: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and labels of the lines' segments, or of what may match a segment of a line no longer."""
+    _, different = np.unique(lines.hash, return_index=True)
+    length = lines.length[different]
+    keys, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for least, end, edits in length_classes(max_edits):
+        of = different[(length >= least) & (length < end + edits * probes)]
+        width, ahead = least // (edits + 1), edits // 2 + 1
+        for segment in range(edits + 1) if len(of) else ():
+            number = segment if segment < ahead else segment - ahead
+            begin = width * number if segment < ahead else lines.length[of] - width * (number + 1)
+            for shift in range(-number, number + 1) if probes else (0,):
+                at = np.broadcast_to(begin + shift, len(of))
+                fits = (at >= 0) & (at + width <= lines.length[of])
+                keys.append(lines.keys(of[fits], at[fits], width, least * 64 + segment))
+                labels.append(lines.label[of[fits]])
+    return np.concatenate(keys), np.concatenate(labels)
+
+
+def edit_distances(a: list[str], b: list[str], limit: int) -> np.ndarray:
+    """The edit distance of each pair of texts, or ``limit + 1`` if it is larger.
 
     Follows only the diagonals that ``limit`` edits can reach, as bits of one
-    number: ``up`` and ``down`` say where the distance rises or falls along the
-    band, and a character of ``b`` updates all of them at once.
+    number for each pair: ``up`` and ``down`` say where the distance rises or
+    falls along the band, and a character of ``b`` updates all of them at once.
     """
+    n, m = (np.array([len(t) for t in texts], np.int64) for texts in (a, b))
+    result = np.full(len(a), limit + 1, np.int64)
+    order = np.flatnonzero(np.abs(n - m) <= limit)
+    order = order[np.argsort(m[order], kind="stable")]
+    while len(order):
+        longest = m[order[: max(1, CELLS // (int(m[order[0]]) + 1))]].max()
+        size = max(1, CELLS // (int(longest) + 1))
+        result[order[:size]] = _banded([a[i] for i in order[:size]], [b[i] for i in order[:size]], n[order[:size]], m[order[:size]], limit)
+        order = order[size:]
+    return np.minimum(result, limit + 1)
+
+
+def _banded(a: list[str], b: list[str], n: np.ndarray, m: np.ndarray, limit: int) -> np.ndarray:
+    columns = int(m.max())
+
+    def by_place(texts: list[str], before: int, places: int, empty: int) -> np.ndarray:
+        found = np.full((places, len(texts)), empty, np.int64)
+        for k, text in enumerate(texts):
+            found[before : before + len(text), k] = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        return found
+
+    first = by_place(a, limit, columns + 3 * limit + 1, -1)
+    second = by_place(b, 0, columns, -2)
     width = 2 * limit + 1
     full, top = (1 << width) - 1, 1 << (width - 1)
-    chars = F.struct(F.filter(F.split(a, ""), lambda c: c != "").alias("a"), F.filter(F.split(b, ""), lambda c: c != "").alias("b"))
-
-    def within(pair: Column) -> Column:
-        first, second = pair["a"], pair["b"]
-        n = F.size(first)
-
-        def step(s: Column, i: Column) -> Column:
-            char = F.get(second, i)
-            same = F.lit(0).cast("long")
-            for bit in range(width):
-                at = i + (limit - (width - 1 - bit))
-                same = same.bitwiseOR(F.when((at >= 0) & (at < n) & (F.get(first, F.greatest(at, F.lit(0))) == char), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-            return F.transform(F.array(F.struct(s.alias("s"), same.alias("same"))), lambda x: advance(x["s"], x["same"], i))[0]
-
-        def advance(s: Column, same: Column, i: Column) -> Column:
-            up, down = s["up"], s["down"]
-            zero = ((same.bitwiseAND(up) + up).bitwiseXOR(up)).bitwiseOR(same).bitwiseOR(down).bitwiseAND(F.lit(full))
-            return F.transform(F.array(F.struct(zero.alias("z"))), lambda x: moved(s, x["z"], i))[0]
-
-        def moved(s: Column, zero: Column, i: Column) -> Column:
-            up, down, mark = s["up"], s["down"], s["mark"]
-            across = down.bitwiseOR(F.bitwise_not(zero.bitwiseOR(up))).bitwiseAND(F.lit(full))
-            back = zero.bitwiseAND(up)
-            half = F.shiftright(zero, 1)
-            has = lambda bits, mask: (bits.bitwiseAND(mask) != 0).cast("int")
-            diagonal = i < n - limit
-            return F.struct(
-                back.bitwiseOR(F.bitwise_not(half.bitwiseOR(across))).bitwiseAND(F.lit(full)).alias("up"),
-                half.bitwiseAND(across).alias("down"),
-                F.when(diagonal, s["distance"] + 1 - has(zero, F.lit(top))).otherwise(s["distance"] + has(across, mark) - has(back, mark)).alias("distance"),
-                F.when(diagonal, mark).otherwise(F.shiftright(mark, 1)).alias("mark"),
-            )
-
-        start = F.struct(
-            F.lit(full ^ ((1 << limit) - 1)).cast("long").alias("up"), F.lit(0).cast("long").alias("down"), F.lit(limit).alias("distance"), F.lit(top >> 1).cast("long").alias("mark")
-        )
-        steps = F.when(F.size(second) > 0, F.sequence(F.lit(0), F.size(second) - 1)).otherwise(F.array().cast("array<int>"))
-        distance = F.aggregate(steps, start, step, lambda s: s["distance"])
-        far = F.abs(n - F.size(second)) > limit
-        tiny = F.least(n, F.size(second)) <= limit
-        return F.when(far, limit + 1).when(tiny, F.levenshtein(F.array_join(first, ""), F.array_join(second, ""))).otherwise(distance)
-
-    return F.least(F.transform(F.array(chars), within)[0], F.lit(limit + 1))
-
-
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Every long line with its hash and its place: ``doc_id`` and position in one number."""
-    lines = documents.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
-    place = F.col("doc_id").cast("decimal(38,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("position")
-    return lines.filter(F.length("line") >= min_chars).withColumns({"hash": F.xxhash64("line"), "place": place.cast("decimal(38,0)")})
-
-
-def similar_lines(distinct: DataFrame, max_edits: int) -> DataFrame:
-    """``(hash)`` of each line of ``distinct(hash, line, place)`` that is similar to an earlier one."""
-    counted = distinct.withColumn("counts", _packed_counts(F.col("line")))
-    of_class = lambda longer: counted.select("hash", "line", "counts", F.explode(_classes(F.length("line"), max_edits, longer)).alias("kind"))
-    index = of_class(False).select("hash", "counts", F.explode(_keys(max_edits, False)).alias("key"))
-    probes = of_class(True).select(F.col("hash").alias("other"), F.col("counts").alias("other_counts"), F.explode(_keys(max_edits, True)).alias("key"))
-    length, other_length = _count("counts", 0), _count("other_counts", 0)
-    differing = sum((F.abs(_count("counts", k + 1) - _count("other_counts", k + 1)) for k in range(len(KINDS))), F.lit(0))
-    edits = allowed_edits(length, max_edits)
-    meet = (F.col("hash") != F.col("other")) & (other_length >= length) & (other_length - length <= edits) & (differing <= 2 * edits)
-    pairs = index.join(probes, "key").filter(meet).select(F.least("hash", "other").alias("hash"), F.greatest("hash", "other").alias("other"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select("hash").union(pairs.select("other")).distinct()
-    if pairs.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = stored(distinct.join(wanted, "hash", "left_semi").select("hash", "line", "place"), "lines")
-    others = texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line"), F.col("place").alias("other_place"))
-    both = pairs.join(texts, "hash").join(others, "other")
-    shorter = F.least(F.length("line"), F.length("other_line"))
-    near = both.filter(edit_distance(F.col("line"), F.col("other_line"), max_edits) <= allowed_edits(shorter, max_edits))
-    return near.select(F.when(F.col("place") < F.col("other_place"), F.col("other")).otherwise(F.col("hash")).alias("hash")).distinct()
+    bits = (1 << np.arange(width))[:, None]
+    # above the first row, the distance rises with every place
+    up, down = np.full(len(a), full ^ ((1 << limit) - 1)), np.zeros(len(a), np.int64)
+    distance, mark = np.full(len(a), limit), np.full(len(a), top >> 1)
+    for i in range(columns):
+        same = ((first[i : i + width] == second[i]) * bits).sum(axis=0)
+        zero = (((same & up) + up) ^ up | same | down) & full
+        across = (down | ~(zero | up)) & full
+        back = zero & up
+        half = zero >> 1
+        up, down = (back | ~(half | across)) & full, half & across
+        diagonal = i < n - limit
+        moved = np.where(diagonal, 1 - ((zero & top) != 0), ((across & mark) != 0).astype(np.int64) - ((back & mark) != 0))
+        distance += moved * (i < m)
+        mark = np.where(diagonal, mark, mark >> 1)
+    tiny = np.flatnonzero(np.minimum(n, m) <= limit)
+    for k in tiny:
+        distance[k] = _plain_distance(a[k], b[k])
+    return distance
+
+
+def _plain_distance(a: str, b: str) -> int:
+    """Edit distance of two texts of which one has only a few characters."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def _scan(documents: DataFrame, schema: str, columns: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """Rows that ``columns(block)`` makes from each block of ``documents(doc_id, text)``."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.record_batch([x if isinstance(x, pa.Array) else pa.array(x) for x in columns(block)], names=names)
+
+    return documents.mapInArrow(rows, schema)
+
+
+def _circular(a: Column, b: Column, bits: int, shift: int) -> Column:
+    """The least difference that two counts can have, of which only the low bits are known."""
+    size = 1 << bits
+    low = lambda c: F.shiftright(c, shift).bitwiseAND(F.lit(size - 1))
+    apart = F.abs(low(a) - low(b))
+    return F.least(apart, F.lit(size) - apart)
+
+
+def _candidates(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``label, other``: different labels of which lines share a segment and could be similar."""
+
+    def side(probes: bool, name: str) -> DataFrame:
+        found = _scan(documents, f"key long, {name} long", lambda block: segment_keys(Lines(block.column("text"), min_chars), max_edits, probes))
+        return found.repartition("key").dropDuplicates()
+
+    a, b = F.col("label"), F.col("other")
+    counts = sum((_circular(a, b, COUNT_BITS, LENGTH_BITS + COUNT_BITS * k) for k in range(len(KINDS))), F.lit(0))
+    alike = (a != b) & (_circular(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
+    pairs = side(False, "label").join(side(True, "other"), "key").filter(alike)
+    return pairs.select(F.least(a, b).alias("label"), F.greatest(a, b).alias("other")).distinct()
+
+
+def similar_lines(documents: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``a, b`` (hashes) of each line in ``first(a, b, label, place)`` that is similar to an earlier one."""
+    twice = first.groupBy("label").agg(F.count("*").alias("n")).filter("n > 1")
+    pairs = stored(_candidates(documents, max_edits, min_chars).union(twice.select("label", F.col("label").alias("other"))), "line-pairs")
+    labels = pairs.select("label").union(pairs.select("other")).distinct()
+    known = documents.sparkSession.sparkContext.broadcast(bitmap_of(labels, "label"))
+
+    def texts(block: pa.RecordBatch) -> list:
+        lines = Lines(block.column("text"), min_chars)
+        _, different = np.unique(lines.hash, return_index=True)
+        different = different[may_hold(known.value, lines.label[different].view(np.uint64))]
+        raw = [lines.data[s:e].tobytes() for s, e in zip(lines.start[different], lines.end[different], strict=True)]
+        return [lines.hash[different].view(np.int64), lines.other_hash()[different].view(np.int64), pa.array(raw, pa.binary()).cast(pa.string())]
+
+    found = _scan(documents, "a long, b long, line string", texts).dropDuplicates(["a", "b"]).join(first, ["a", "b"])
+    found = stored(found.select("a", "b", "label", "place", "line"), "lines")
+    others = found.select(*(F.col(c).alias(f"other_{c}") for c in ("a", "b", "place", "line")), F.col("label").alias("other"))
+    both = pairs.join(found, "label").join(others, "other").filter("a != other_a or b != other_b")
+    later = F.col("place") > F.col("other_place")
+    both = both.select(*(F.when(later, F.col(c)).otherwise(F.col(f"other_{c}")).alias(c) for c in ("a", "b")), "line", "other_line")
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, other = batch.column("line").to_pylist(), batch.column("other_line").to_pylist()
+            shorter = np.array([min(len(x), len(y)) for x, y in zip(lines, other, strict=True)], np.int64)
+            allowed = np.minimum(max_edits, np.maximum(1, shorter // CHARS_PER_EDIT))
+            near = pa.array(edit_distances(lines, other, max_edits) <= allowed)
+            yield pa.record_batch([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])
+
+    return both.repartition("a", "b").mapInArrow(verified, "a long, b long").distinct()
 
 
 def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -167,25 +248,46 @@ def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     for every ``CHARS_PER_EDIT`` characters of the shorter one, at least one and
     at most ``max_edits``; a single character has no similar ones.  Lines of fewer
     than ``min_chars`` characters stay.  All columns are kept, and only ``text``
-    changes.  Null texts stay null, and rows without a ``doc_id`` stay as they
-    are; rows that repeat a ``doc_id`` and its text stay alike.
+    changes; a column ``n_removed`` is replaced.  Null texts stay null, and rows
+    without a ``doc_id`` stay as they are; rows that repeat a ``doc_id`` and its
+    text stay alike.  Equal lines are told by 128-bit hashes.
     """
-    lines = _lines(documents.select("doc_id", "text"), min_chars)
-    distinct = stored(lines.groupBy("hash", "line").agg(F.min("place").alias("place"), F.count("*").alias("n")), "distinct-lines")
-    near = similar_lines(distinct, max_edits).withColumn("near", F.lit(True))
-    kept = distinct.join(near, "hash", "left").filter("n > 1 or near").select("hash", F.when(F.isnull("near"), F.col("place")).alias("kept"))
-    removed = (
-        lines.select("hash", "place", "doc_id", "position")
-        .join(kept, "hash")
-        .filter("kept is null or kept != place")
-        .groupBy(F.col("doc_id").alias("removed_of"))
-        .agg(F.collect_set("position").alias("removed"))
-    )
-    joined = documents.join(removed, documents["doc_id"] == removed["removed_of"], "left")
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(F.col("removed"), i)), "\n")
-    return joined.withColumns(
-        {"text": F.when(F.isnull("removed"), F.col("text")).otherwise(rest), "n_removed": F.coalesce(F.size("removed"), F.lit(0))}
-    ).drop("removed", "removed_of")
+    texts = documents.filter("doc_id is not null").select("doc_id", "text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def lines_of(block: pa.RecordBatch) -> list:
+        lines = Lines(block.column("text"), min_chars)
+        hashes = (lines.hash.view(np.int64), lines.other_hash().view(np.int64))
+        return [block.column("doc_id").take(pa.array(lines.text)), lines.position, *hashes, lines.label]
+
+    lines = stored(_scan(texts, f"doc_id {kind}, position long, a long, b long, label long", lines_of), "line-places")
+    place = F.struct("doc_id", "position")
+    first = stored(lines.groupBy("a", "b", "label").agg(F.min(place).alias("place"), F.count("*").alias("n")), "different-lines")
+    near = similar_lines(texts, first.drop("n"), max_edits, min_chars).withColumn("near", F.lit(True))
+    going = first.join(near, ["a", "b"], "left").filter("n > 1 or near")
+    going = going.select("a", "b", F.when(F.isnull("near"), F.col("place")).alias("kept"))
+    removed = lines.join(going, ["a", "b"]).filter(F.isnull("kept") | (F.col("kept") != place))
+    removed = stored(removed.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("position").alias("_gone")), "removed-lines")
+
+    # only documents that may lose a line travel to meet their removed lines
+    bitmap = documents.sparkSession.sparkContext.broadcast(bitmap_of(removed.select(F.xxhash64("_of").alias("hash")), "hash"))
+
+    @F.pandas_udf("boolean")
+    def touched(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(bitmap.value, hashes.to_numpy().view(np.uint64)))
+
+    rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("doc_id").alias("_hash"))
+    loses = F.col("_row.doc_id").isNotNull() & touched("_hash")
+    split = F.split("_row.text", "\n", -1)
+    rest = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("_gone", i.cast("long"))), "\n")
+    names = [c for c in documents.columns if c != "n_removed"]
+
+    def result(found: DataFrame, text: Column, n: Column) -> DataFrame:
+        return found.select(*((text if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in names), n.cast("int").alias("n_removed"))
+
+    joined = rows.filter(loses).join(removed, F.col("_row.doc_id") == F.col("_of"), "left")
+    cut = result(joined, F.when(F.isnull("_gone"), F.col("_row.text")).otherwise(rest), F.coalesce(F.size("_gone"), F.lit(0)))
+    return cut.unionByName(result(rows.filter(~loses), F.col("_row.text"), F.lit(0)))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

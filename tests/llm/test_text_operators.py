@@ -77,11 +77,25 @@ def test_near_duplicates_of_nothing(spark):
 
 def test_edit_distance_equals_levenshtein(spark):
     pick = random.Random(2)
-    word = lambda: "".join(pick.choice("abé") for _ in range(pick.randint(0, 9)))
-    pairs = spark.createDataFrame([(word(), word()) for _ in range(500)], "a string, b string")
+    word = lambda n: "".join(pick.choice("abé") for _ in range(pick.randint(0, n)))
+    pairs = [(word(9), word(9)) for _ in range(400)] + [(w := word(60), w[:20] + word(3) + w[pick.randint(20, 24) :]) for _ in range(200)]
+    df = spark.createDataFrame(pairs, "a string, b string")
     for limit in (1, 2, 5):
-        own = line_dedup.edit_distance(F.col("a"), F.col("b"), limit)
-        assert pairs.filter(own != F.least(F.levenshtein("a", "b"), F.lit(limit + 1))).count() == 0
+        want = [r[0] for r in df.select(F.least(F.levenshtein("a", "b"), F.lit(limit + 1))).collect()]
+        assert line_dedup.edit_distances([a for a, _ in pairs], [b for _, b in pairs], limit).tolist() == want
+
+
+def test_lines_with_a_common_beginning(spark):
+    """Different lines that all begin alike stay; columns may have any name."""
+    pick = random.Random(6)
+    start = "all of these lines begin with the same forty letters "
+    texts = [start + "".join(pick.choice("abcdefgh ") for _ in range(60)) for _ in range(1500)] + [start + "x" * 60, start + "x" * 58]
+    names = {"source": "removed", "n_chars": "n_removed", "lang": "_gone"}
+    docs = documents(spark, texts).withColumnsRenamed(names)
+    got = line_dedup.dedupe_lines(docs)
+    assert [r.doc_id for r in got.filter("n_removed = 1").collect()] == [1501]
+    assert set(got.columns) == set(docs.columns) | {"n_removed"} and got.count() == 1502
+    assert line_dedup.dedupe_lines(docs.limit(0)).count() == 0
 
 
 def test_first_of_similar_lines_stays(spark):
