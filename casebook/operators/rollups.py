@@ -47,3 +47,15 @@ def people_rollup(sentences: DataFrame, person_fields: Sequence[str]) -> DataFra
         *[F.any_value(c).alias(c) for c in person_fields],
         *[_joined(c, " / ", order) for c in TEXT_COLUMNS],
     ).select("id", *person_fields, *TEXT_COLUMNS)
+
+
+def people_with_words(charges: DataFrame, person_fields: Sequence[str], words: Sequence[str]) -> DataFrame:
+    """People whose ``charge_clean_full`` holds only those of ``words`` that their labels contain.
+
+    Enough for reports that look for these words, and much smaller than the
+    joined texts of :func:`people_rollup`: one flag a word travels per person.
+    """
+    found = [F.bool_or(F.col("charge_clean_full").contains(word)).alias(f"_has{i}") for i, word in enumerate(words)]
+    people = charges.groupBy("id").agg(*[F.any_value(c).alias(c) for c in person_fields], *found)
+    named = [F.when(F.col(f"_has{i}"), F.lit(word)) for i, word in enumerate(words)]
+    return people.select("id", *person_fields, F.concat_ws(" / ", *named).alias("charge_clean_full"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casebook.operators import approx, associations, audits, cohort, deliveries, enrich, parishes, reports
 from casebook.operators import charges as charge_ops
 from casebook.operators.records import CONVICTION_FIELDS, record_ids
-from casebook.operators.rollups import people_rollup
+from casebook.operators.rollups import people_rollup, people_with_words
 from casebook.plans import app, incremental, publish
 from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise, person_fields
 from casebook.session import input_dir, output_dir
@@ -54,6 +54,12 @@ def convicted(spark: SparkSession, folder: str) -> DataFrame:
     return person_fields(read_table(spark, folder, CONVICTION_RECORDS))
 
 
+def people_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """People with the charge families that their labels name, for reports that ask for no more."""
+    words = [word for _, word in reports.FAMILY_FLAGS]
+    return people_with_words(convictions(spark, folder).charges, CONVICTION_FIELDS, words)
+
+
 def population(spark: SparkSession, folder: str) -> DataFrame:
     return population_extract(read_table(spark, folder, CENSUS_EXTRACT))
 
@@ -209,11 +215,11 @@ def run_top_parish_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_time_served_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.time_served_histogram(convictions(spark, folder).people, as_of=AS_OF)
+    return reports.time_served_histogram(people_by_family(spark, folder), as_of=AS_OF)
 
 
 def run_time_served_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.time_served_counts(convictions(spark, folder).people, as_of=AS_OF)
+    return reports.time_served_counts(people_by_family(spark, folder), as_of=AS_OF)
 
 
 def run_parish_size_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,11 +231,11 @@ def run_population_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_charge_family_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.charge_family_flags(convictions(spark, folder).people)
+    return reports.charge_family_flags(people_by_family(spark, folder))
 
 
 def run_charge_family_by_parish(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.charge_family_by_parish(convictions(spark, folder).people)
+    return reports.charge_family_by_parish(people_by_family(spark, folder))
 
 
 def run_sentences_per_person(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +255,7 @@ def run_time_served_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_age_by_family_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.age_by_family_histogram(convictions(spark, folder).people)
+    return reports.age_by_family_histogram(people_by_family(spark, folder))
 
 
 def run_victim_share_by_parish(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,9 +348,9 @@ def run_intake_header_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_intake_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    lines = read_table(spark, folder, INTAKE_LINES)
-    written(intake.csv_rejects(lines), "intake_quarantine", folder)
-    return intake.csv_scan(lines)
+    parsed = written(intake.parsed_lines(read_table(spark, folder, INTAKE_LINES)), "intake_lines", folder)
+    written(intake.quarantine(parsed), "intake_quarantine", folder)
+    return intake.records(parsed)
 
 
 def run_intake_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,8 +184,10 @@ def start_intake_scan(stream: DataFrame, state_dir: str, available_now: bool = T
         ready = lines.join(known, "file_name", "left_semi")
         waiting = lines.join(known, "file_name", "left_anti")
         both = ready.unionByName(headers)
-        intake.csv_scan(both).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/parsed", batch_id))
-        intake.csv_rejects(both).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/rejects", batch_id))
+        parsed = intake.parsed_lines(both).persist()
+        intake.records(parsed).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/parsed", batch_id))
+        intake.quarantine(parsed).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/rejects", batch_id))
+        parsed.unpersist()
         waiting.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/waiting", batch_id))
         lines.unpersist()
 
@@ -204,4 +206,8 @@ def intake_scan_result(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def intake_rejects_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/rejects").drop("batch")
+    """Broken lines so far, and those still waiting for the header of their file."""
+    broken = spark.read.parquet(f"{state_dir}/rejects").drop("batch")
+    waiting = spark.read.parquet(f"{state_dir}/waiting")
+    latest = waiting.where(F.col("batch") == waiting.agg(F.max("batch")).scalar()).drop("batch")
+    return broken.unionByName(intake.csv_rejects(latest))

@@ -90,6 +90,7 @@ def test_streaming_intake_holds_lines_until_header(spark, scratch):
         ("a.csv", 3, "1,Y,41 years"),
         ("b.csv", 1, "Parish,JDC,Charge,Age,ConvictionDate"),
         ("b.csv", 2, "Z,2,RS 3:3,50 years,2/2/2002"),
+        ("c.csv", 2, "a line whose header never comes"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     _land(
@@ -106,7 +107,8 @@ def test_streaming_intake_holds_lines_until_header(spark, scratch):
     got = sorted(tuple(r) for r in deliveries.intake_scan_result(spark, f"{scratch}/state").collect())
     assert got == sorted(tuple(r) for r in intake.csv_scan(df).collect())
     rejects = deliveries.intake_rejects_result(spark, f"{scratch}/state").collect()
-    assert [(r.file_name, r.line_no) for r in rejects] == [("a.csv", 3)]
+    assert sorted(tuple(r) for r in rejects) == sorted(tuple(r) for r in intake.csv_rejects(df).collect())
+    assert {(r.file_name, r.line_no) for r in rejects} == {("a.csv", 3), ("c.csv", 2)}
 
 
 def test_incremental_resumes_and_applies_each_file_once(spark, scratch):
