@@ -1,16 +1,18 @@
 """Phrases whose words stand together more often than chance.
 
-Phrases are counted one length after the other.  A phrase can only be frequent
-if its beginning and its end, one word shorter, are; tasks test both against a
-bitmap of fixed size and pass on what may be frequent, added up per block of
-text.  The exact counts then lie in two sorted streams, one ordered by how a
-phrase begins and one by how it ends.  Both are merged in lockstep with the
-stream of all counts, which gives each phrase the counts of its parts and tells
-each part whether a longer phrase covers it.
+Numbers that stand for the phrases are counted first, one length after the other.
+A phrase can only be frequent if its beginning and its end, one word shorter,
+are; tasks test both against a bitmap of fixed size.  One more scan counts the
+phrases themselves, but only those whose numbers are frequent, so rare phrases
+never travel as text.  The exact counts then lie in two sorted streams, one
+ordered by how a phrase begins and one by how it ends.  Both are merged in
+lockstep with the stream of all counts, which gives each phrase the counts of
+its parts and tells each part whether a longer phrase covers it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,77 +55,92 @@ def _extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(phrase * _STEP + word)
 
 
-def _with_hashes(counts: DataFrame, words: int) -> DataFrame:
-    """The hashes that tasks compute for the phrases of ``counts``, all of so many words."""
+class _Phrases:
+    """The words of a block of texts, and the phrases that they form."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, places = utf8(batch.column("lang"))
-            data, offsets = utf8(batch.column("phrase"))
-            starts, ends, _ = word_spans(data, offsets, SEPARATORS)
-            word = word_hashes(data, starts, ends).reshape(-1, words)
-            phrase = _started(word_hashes(names, places[:-1], places[1:]), word[:, 0])
-            for k in range(1, words):
-                phrase = _extended(phrase, word[:, k])
-            yield pa.record_batch([pa.array(phrase.view(np.int64))], names=["hash"])
+    def __init__(self, block: pa.RecordBatch):
+        self.data, offsets = utf8(block.column("text"))
+        self.starts, self.ends, first = word_spans(self.data, offsets, SEPARATORS)
+        langs = block.column("lang").dictionary_encode()
+        self.langs = langs.dictionary
+        names, places = utf8(self.langs)
+        self.lang = np.repeat(langs.indices.to_numpy(zero_copy_only=False), np.diff(first))
+        self.piece = np.cumsum(BREAKS[self.data])[self.starts] + np.repeat(np.arange(len(block)), np.diff(first))
+        self.word = word_hashes(self.data, self.starts, self.ends)
+        self.single = _started(word_hashes(names, places[:-1], places[1:])[self.lang], self.word)
 
-    return counts.select("lang", "phrase").mapInArrow(hashed, "hash long")
+    def hashes(self) -> Iterator[np.ndarray]:
+        """The hash of the phrase that starts at each word, for one word, two and so on."""
+        phrase = self.single
+        for length in itertools.count(1):
+            yield phrase
+            phrase = _extended(phrase[: max(len(self.word) - length, 0)], self.word[length:])
 
+    def whole(self, words: int) -> np.ndarray:
+        """Which phrases of so many words lie within one piece of text."""
+        n = max(len(self.word) - words + 1, 0)
+        return self.piece[:n] == self.piece[words - 1 :]
 
-def phrase_counts(documents: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
-    """``lang, phrase, n`` of the phrases of so many words that may be frequent, by block of text.
+    def texts(self, at: np.ndarray, words: int) -> pa.Array:
+        """The phrases that start at the given words, with single blanks."""
+        return pc.replace_substring_regex(_slices(self.data, self.starts[at], self.ends[at + words - 1]), "[ \t]+", " ")
+
+
+def hash_counts(texts: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
+    """``hash, n`` of the phrases of so many words that may be frequent.
 
     ``known`` is the bitmap of frequent phrases that are one word shorter.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(known)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            phrases = _Phrases(block)
+            *_, shorter, found = itertools.islice(itertools.chain([None], phrases.hashes()), words + 1)
+            if words > 1:
+                frequent = may_hold(shared.value, shorter)
+                found = found[frequent[: len(found)] & frequent[1:] & phrases.whole(words)]
+            hashes, counts = np.unique(found, return_counts=True)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    return texts.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def phrase_counts(texts: DataFrame, known: list[np.ndarray]) -> DataFrame:
+    """``lang, phrase, words, a`` of the phrases in the bitmaps, one bitmap for each length.
+
+    The row of no words holds the number of all words of a language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(lang: np.ndarray, phrase: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
+            columns = [phrases.langs.take(pa.array(lang)), phrase, pa.array(np.full(len(lang), words, np.int32)), pa.array(counts)]
+            return pa.record_batch(columns, names=["lang", "phrase", "words", "n"])
+
         for block in blocks(batches):
-            data, offsets = utf8(block.column("text"))
-            starts, ends, first = word_spans(data, offsets, SEPARATORS)
-            langs = block.column("lang").dictionary_encode()
-            of_text = langs.indices.to_numpy(zero_copy_only=False)
-            names, places = utf8(langs.dictionary)
-            lang = np.repeat(of_text, np.diff(first))
-            piece = np.cumsum(BREAKS[data])[starts] + np.repeat(np.arange(len(block)), np.diff(first))
-            word = word_hashes(data, starts, ends)
-            phrase = _started(word_hashes(names, places[:-1], places[1:])[lang], word)
-            n = len(starts)
-            for length in range(2, words + 1):
-                n = max(n - 1, 0)
-                if length == words:
-                    frequent = may_hold(shared.value, phrase)
-                    whole = frequent[:n] & frequent[1:] & (piece[:n] == piece[words - 1 :])
-                phrase = _extended(phrase[:n], word[length - 1 :])
-            at = np.flatnonzero(whole) if words > 1 and n else np.arange(n)
-            _, place, counts = np.unique(phrase[at], return_index=True, return_counts=True)
-            place = at[place]
-            text = _slices(data, starts[place], ends[place + words - 1])
-            text = pc.replace_substring_regex(text, "[ \t]+", " ") if words > 1 else text
-            yield pa.record_batch([langs.dictionary.take(pa.array(lang[place])), text, pa.array(counts)], names=["lang", "phrase", "n"])
-
-    return documents.mapInArrow(counted, "lang string, phrase string, n long")
+            phrases = _Phrases(block)
+            lang, counts = np.unique(phrases.lang, return_counts=True)
+            yield rows(lang, pa.array([""] * len(lang), pa.string()), 0, counts)
+            for words, (bitmap, hashes) in enumerate(zip(shared.value, phrases.hashes()), 1):
+                at = np.flatnonzero(phrases.whole(words) & may_hold(bitmap, hashes))
+                _, place, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+                yield rows(phrases.lang[at[place]], phrases.texts(at[place], words), words, counts)
+
+    return texts.mapInArrow(counted, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, words, a`` of all phrases that occur ``min_count`` times, and ``lang, n``: all words."""
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    sizes, found, known = None, [], None
+    known: list[np.ndarray] = []
     for words in range(1, max_words + 1):
-        counts = phrase_counts(texts, words, known).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-        if words == 1:
-            # all words of a language, the rare ones too, are added up on the way
-            counts = stored(counts, "word-counts")
-            sizes = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-        level = stored(counts.filter(F.col("a") >= min_count).withColumn("words", F.lit(words)), "phrase-counts")
-        found.append(level.select("lang", "phrase", "words", "a"))
-        known = bitmap_of(_with_hashes(level, words), "hash")
-        if not known.any():
+        counts = hash_counts(texts, words, known[-1] if known else None)
+        known.append(bitmap_of(counts.filter(F.col("n") >= min_count), "hash"))
+        if not known[-1].any():
             break
-    every = found[0]
-    for level in found[1:]:
-        every = every.unionByName(level)
-    return every, sizes
+    counts = stored(phrase_counts(texts, known).filter((F.col("a") >= min_count) | (F.col("words") == 0)), "phrase-counts")
+    return counts.filter("words > 0"), counts.filter("words = 0").select("lang", F.col("a").alias("n"))
 
 
 def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP) -> DataFrame:
