@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.text import MISSING_TEXT, normalize_parish, trim_unicode
+from casebook.functions.text import MISSING_TEXT, merge_attempt_labels, normalize_parish, trim_unicode
 from casebook.operators.enrich import parish_name_map, years_served
 
 
@@ -73,3 +73,25 @@ def parish_spelling_suggestions(raw: DataFrame, population: DataFrame) -> DataFr
     )
     best = spelling.select("raw_parish", "records", nearest.alias("_best"))
     return best.select("raw_parish", "records", F.col("_best.name").alias("suggestion"), F.col("_best.distance").alias("distance"))
+
+
+def time_served_gaps(people: DataFrame, as_of=None) -> DataFrame:
+    """Per normalised parish: mean years served, and what its people's charges would lead to expect.
+
+    The expected years of a person are the mean years of everyone with the same
+    combination of labels, in any parish.  People without a conviction date are
+    left out.  People are added up per parish and combination first, so a common
+    combination has no more rows than there are parishes.
+    """
+    served = people.select(
+        normalize_parish("parish").alias("parish"),
+        merge_attempt_labels("charge_clean_full").alias("_charge"),
+        years_served("conviction_date", as_of).alias("_years"),
+    ).where("_years is not null")
+    counts = served.groupBy("parish", "_charge").agg(F.count(F.lit(1)).alias("people"), F.sum("_years").alias("_years"))
+    everywhere = Window.partitionBy("_charge")
+    average = F.sum("_years").over(everywhere) / F.sum("people").over(everywhere)
+    sums = counts.withColumn("_expected", F.col("people") * average).groupBy("parish")
+    sums = sums.agg(*[F.sum(c).alias(c) for c in ("people", "_years", "_expected")])
+    means = sums.select("parish", "people", (F.col("_years") / F.col("people")).alias("mean_years"), (F.col("_expected") / F.col("people")).alias("expected_years"))
+    return means.withColumn("ratio", F.try_divide("mean_years", "expected_years"))

@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.operators import approx, associations, audits, cohort, deliveries, enrich, parishes, reports
+from casebook.operators import approx, associations, audits, cohort, deliveries, enrich, parishes, release, reports
 from casebook.operators import charges as charge_ops
-from casebook.operators.records import CONVICTION_FIELDS, record_ids
+from casebook.operators import victims as victim_ops
+from casebook.operators.records import CONVICTION_FIELDS, record_ids, type_records
 from casebook.operators.rollups import people_rollup, people_with_words
 from casebook.plans import app, incremental, publish
 from casebook.plans.etl import CONVICTIONS, INTAKE, VICTIMS, normalise, person_fields
@@ -54,10 +55,13 @@ def convicted(spark: SparkSession, folder: str) -> DataFrame:
     return person_fields(read_table(spark, folder, CONVICTION_RECORDS))
 
 
-def people_by_family(spark: SparkSession, folder: str) -> DataFrame:
+def with_families(charges: DataFrame) -> DataFrame:
     """People with the charge families that their labels name, for reports that ask for no more."""
-    words = [word for _, word in reports.FAMILY_FLAGS]
-    return people_with_words(convictions(spark, folder).charges, CONVICTION_FIELDS, words)
+    return people_with_words(charges, CONVICTION_FIELDS, [word for _, word in reports.FAMILY_FLAGS])
+
+
+def people_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    return with_families(convictions(spark, folder).charges)
 
 
 def population(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,6 +280,22 @@ def run_parish_conviction_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_time_served_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return parishes.time_served_gaps(convictions(spark, folder).people, as_of=AS_OF)
+
+
+def run_people_with_victim_flag(spark: SparkSession, folder: str) -> DataFrame:
+    tables = convictions(spark, folder)
+    older = type_records(read_table(spark, folder, VICTIM_RECORDS))
+    return victim_ops.with_victim_flag(tables.people, tables.records, older)
+
+
+def run_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    current = deliveries.deliveries_in_force(read_table(spark, folder, CONVICTION_RECORDS))
+    people = with_families(normalise(current).charges)
+    return written(release.public_release(people, population(spark, folder)), "public_release", folder)
+
+
 # --- audits and approximations ------------------------------------------------
 
 
@@ -375,6 +395,17 @@ def run_conviction_etl(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(written.people)
 
 
+def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the published tables from records and CSV lines together; returns what became of every line."""
+    parsed = written(intake.parsed_lines(read_table(spark, folder, INTAKE_LINES)), "refresh_lines", folder)
+    written(intake.quarantine(parsed), "refresh_quarantine", folder)
+    delivered = deliveries.both_feeds(read_table(spark, folder, CONVICTION_RECORDS), parsed)
+    accepted = written(deliveries.accepted_rows(delivered), "refresh_records", folder)
+    out = input_dir(spark, "full_refresh", folder)
+    publish.run_etl(spark, accepted.where("in_force"), out, population=population(spark, folder))
+    return deliveries.account_of_lines(delivered, accepted)
+
+
 def run_sentencing_report(spark: SparkSession, folder: str) -> DataFrame:
     out = output_dir(spark, "sentencing_report")
     pop = population(spark, folder)
