@@ -21,14 +21,12 @@ from casebook.llm.tables import read
 from casebook.llm.words import blocks, utf8
 
 UNDETERMINED = "und"
-# Byte values that get contexts of their own; the rarer ones share one.
-MAX_SYMBOLS = 120
 FOLD = np.arange(256, dtype=np.int32)
 FOLD[65:91] += 32  # A-Z as a-z
 
 
-def _with_contexts(symbols: np.ndarray, offsets: np.ndarray, base: int) -> np.ndarray:
-    """Each byte and the two before it as one number; a text starts after two zeros."""
+def _with_contexts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte and the two before it as a three-byte number; a text starts after two zeros."""
     before = np.zeros_like(symbols)
     before[1:] = symbols[:-1]
     earlier = np.zeros_like(symbols)
@@ -37,7 +35,7 @@ def _with_contexts(symbols: np.ndarray, offsets: np.ndarray, base: int) -> np.nd
     before[first] = earlier[first] = 0
     second = offsets[:-1][np.diff(offsets) > 1] + 1
     earlier[second] = 0
-    return (earlier * base + before) * base + symbols
+    return (earlier << 16) | (before << 8) | symbols
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +44,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         langs = block.column("lang").dictionary_encode()
         data, offsets = utf8(block.column("text"))
-        grams = _with_contexts(FOLD[data], offsets, 256)
+        grams = _with_contexts(FOLD[data], offsets)
         of = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
         for k, lang in enumerate(langs.dictionary.to_pylist()):
             seen, n = np.unique(grams[of == k], return_counts=True)
@@ -59,45 +57,41 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each symbol after each pair of symbols, from the counts of triples."""
-    size = len(counts)
-    estimate = np.full(size, 1 / size)
-    for n in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total, distinct = n.sum(axis=-1, keepdims=True), (n > 0).sum(axis=-1, keepdims=True)
-        seen = np.maximum(total + distinct, 1)
-        escape = np.where(total > 0, distinct / seen, 1)
-        estimate = np.where(n > 0, n / seen, escape * estimate)
-    return -np.log2(estimate).astype(np.float32)
+def _refined(shorter: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Probabilities of the bytes (columns) after each context (row), from those after its shorter context."""
+    total, distinct = n.sum(axis=-1, keepdims=True), (n > 0).sum(axis=-1, keepdims=True)
+    seen = np.maximum(total + distinct, 1)
+    return np.where(n > 0, n / seen, np.where(total > 0, distinct / seen, 1) * shorter)
 
 
 class Model:
-    """Languages, the symbol of every byte value, and each language's table of code lengths."""
-
-    def __init__(self, counts: list[tuple[str, int, int]]) -> None:
-        self.languages = sorted({lang for lang, _, _ in counts})
-        gram = np.array([g for _, g, _ in counts], np.int64)
-        n = np.array([n for _, _, n in counts], np.float64)
-        frequency = np.bincount(gram & 255, n, 256) if len(n) else np.zeros(256)
-        own = [b for b in np.argsort(-frequency, kind="stable")[:MAX_SYMBOLS] if frequency[b] > 0 and b]
-        self.symbol = np.full(256, len(own) + 1, np.int32)
-        self.symbol[own] = np.arange(1, len(own) + 1)
-        self.symbol[0] = 0
-        self.symbol = self.symbol[FOLD]
-        self.size = len(own) + 2
+    """Each language's code lengths: a row for every context, a column for every byte.
+
+    The first 256 rows are contexts of one byte.  Contexts of two bytes have a row
+    if any language has seen them; the others use that of their last byte.
+    """
+
+    def __init__(self, lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> None:
+        self.languages = sorted(set(lang.tolist()))
+        pairs = np.unique(gram >> 8)
+        self.row = np.tile(np.arange(256), 256)
+        self.row[pairs] = 256 + np.arange(len(pairs))
         self.tables = []
-        for lang in self.languages:
-            mine = np.array([x == lang for x, _, _ in counts])
-            a, b, c = (self.symbol[(gram[mine] >> shift) & 255] for shift in (16, 8, 0))
-            table = np.bincount((a * self.size + b) * self.size + c, n[mine], self.size**3)
-            self.tables.append(code_lengths(table.reshape((self.size,) * 3)).ravel())
+        for name in self.languages:
+            mine, many = gram[lang == name], n[lang == name]
+            longer = np.bincount((self.row[mine >> 8] - 256) * 256 + (mine & 255), many, len(pairs) * 256).reshape(-1, 256)
+            single = np.bincount(mine & 0xFFFF, many, 1 << 16).reshape(256, 256)
+            after_one = _refined(_refined(np.full(256, 1 / 256), single.sum(axis=0)), single)
+            after_two = _refined(after_one[pairs & 255], longer)
+            self.tables.append(-np.log2(np.concatenate([after_one, after_two])).astype(np.float32).ravel())
 
     def bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Code length of every text (row) under every language (column)."""
         result = np.zeros((len(offsets) - 1, len(self.languages)))
         filled = np.flatnonzero(np.diff(offsets) > 0)
         if len(filled):
-            index = _with_contexts(self.symbol[data], offsets, self.size)
+            grams = _with_contexts(FOLD[data], offsets)
+            index = (self.row[grams >> 8] << 8) | (grams & 255)
             for k, table in enumerate(self.tables):
                 result[filled, k] = np.add.reduceat(table[index], offsets[filled], dtype=np.float64)
         return result
@@ -107,10 +101,11 @@ def train(texts: DataFrame) -> Model:
     """Count over all rows of ``texts(text, lang)``.
 
     The driver receives one row per language and distinct three-byte sequence,
-    at most 2^24 per language however large the input is.
+    at most 2^24 per language however large the input is, as arrays.
     """
     counts = texts.filter("lang is not null and text is not null").mapInArrow(_count, "lang string, gram int, n long")
-    return Model([tuple(r) for r in counts.groupBy("lang", "gram").agg(F.sum("n")).collect()])
+    found = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    return Model(*(found.column(c).to_numpy() for c in ("lang", "gram", "n")))
 
 
 def _has_letter(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
