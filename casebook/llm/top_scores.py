@@ -13,7 +13,8 @@ list of its own per query.
    ranked per query.
 
 Queries and vectors meet in blocks: every vector block is sent to every query
-block, and a task holds one of each.
+block, and a task holds one of each.  Query blocks are copied for each of a few
+parts of the vectors, so that a single one still keeps many tasks busy.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ SCALE = 64
 QUERY_EVERY = 20
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 4096
+PARTS = 16
 _EXACT = 2.0**53  # whole numbers up to here are exact as doubles
 
 
@@ -119,23 +121,27 @@ def top_scores(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFr
     Components are scaled by 64 and rounded down, scores are exact whole
     numbers.  A query never finds its own id.  Vectors that are null, empty or
     hold a null or a non-finite component take no part; vectors of different
-    lengths never meet.  Fewer than ``top`` candidates are all returned.
+    lengths never meet.  Fewer than ``top`` candidates are all returned.  An id
+    that repeats among the queries is asked once, with the smallest of its
+    vectors; repeated vectors are candidates of their own.
     Scores beyond a long's range count as its end.
     """
     shaped = lambda df: df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).filter(
         "vec_id is not null and vector is not null and forall(vector, x -> x is not null)"
     )
-    queries = shaped(queries)
+    queries = shaped(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     n_blocks = 1 + queries.count() // QUERY_BLOCK
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("query_block")
     blocks = stored(shaped(vectors).mapInArrow(_pack, "length int, ids binary, vectors binary"), "vectors")
-    spread = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    part = F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int")
+    spread = blocks.withColumns({"part": part, "query_block": F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))})
 
     def meet(known: DataFrame, resolve: bool) -> DataFrame:
         packed = known.select("vec_id", "vector", "cutoff", query_block).groupBy("query_block").applyInArrow(
             _pack_queries, "query_block int, length int, query_ids binary, queries binary, cutoffs binary"
         )
-        return spread.join(packed, ["query_block", "length"]).mapInArrow(_score(top, resolve), "query_id long, vec_id long, score long")
+        packed = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        return spread.join(packed, ["query_block", "part", "length"]).mapInArrow(_score(top, resolve), "query_id long, vec_id long, score long")
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = lambda df: df.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top)
