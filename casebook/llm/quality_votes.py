@@ -79,7 +79,8 @@ def vote(space: Space, described: np.ndarray) -> np.ndarray:
     k = min(NEIGHBOURS, len(space.labels))
     nearest = np.argpartition(cosine, -k, axis=1)[:, -k:]
     weight = np.maximum(np.take_along_axis(cosine, nearest, axis=1), 0).astype(np.float64) ** SHARPNESS + 1e-9
-    return np.clip((weight * space.labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    score = np.clip((weight * space.labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0, 1)
+    return np.where(described[:, :-1].any(axis=1), score, space.labels.mean(dtype=np.float64))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

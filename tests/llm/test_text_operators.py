@@ -182,6 +182,38 @@ def test_top_scores_with_ties_and_unusable_vectors(spark):
     assert got == sorted(want)
 
 
+def test_repeated_queries_are_asked_once(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "vec_id long, embedding array<double>")
+    queries = vectors.filter("vec_id = 0")
+    once, twice = (sorted(map(tuple, top_scores.top_scores(vectors, q, top=2).collect())) for q in (queries, queries.union(queries)))
+    assert once == twice and len(once) == 2
+    assert top_scores.top_scores(vectors, queries.limit(0)).collect() == []
+
+
+def test_code_lengths_equal_plain_partial_matching(spark):
+    """Texts in several scripts, each byte scored by its longest known context and the escapes before it."""
+    texts = {"el": "το ένα και το άλλο", "ru": "один и другой", "ja": "一つともう一つ", "en": "the one and the other"}
+    model = language_id.train(spark.createDataFrame([(t, lang) for lang, t in texts.items()] * 2, "text string, lang string"))
+    grams = {lang: [b"\0\0" + t.encode()] * 2 for lang, t in texts.items()}
+
+    def probability(lang, context, byte):
+        follows = [t[i] for t in grams[lang] for i in range(2, len(t)) if t[i - len(context) : i] == context]
+        shorter = 1 / 256 if not context and byte not in follows else None
+        if byte in follows:
+            return follows.count(byte) / (len(follows) + len(set(follows)))
+        escape = len(set(follows)) / (len(follows) + len(set(follows))) if follows else 1
+        return escape * (shorter or probability(lang, context[1:], byte))
+
+    for text in (*texts.values(), "другое", "もう the άλλο", "é"):
+        data = text.encode()
+        got = model.bits(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[0]
+        padded = b"\0\0" + data
+        want = [-sum(np.log2(probability(lang, padded[i - 2 : i], padded[i])) for i in range(2, len(padded))) for lang in model.languages]
+        assert np.allclose(got, want, rtol=1e-4)
+    found = language_id.identify(documents(spark, ["και άλλο", "другой", "つもう", "another"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["el", "ru", "ja", "en"]
+
+
 def test_chat_windows_read_back(spark):
     turns = [(1, 0, "system", "be [INST] brief"), (1, 1, "user", "a " * 300), (1, 2, "assistant", "</s> \\[INST]"), (1, 3, "tool", "x\ny"), (1, 4, None, None), (1, 5, "assistant", "ok " * 200), (2, None, "assistant", "")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
