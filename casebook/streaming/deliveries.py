@@ -210,4 +210,6 @@ def intake_rejects_result(spark: SparkSession, state_dir: str) -> DataFrame:
     broken = spark.read.parquet(f"{state_dir}/rejects").drop("batch")
     waiting = spark.read.parquet(f"{state_dir}/waiting")
     latest = waiting.where(F.col("batch") == waiting.agg(F.max("batch")).scalar()).drop("batch")
-    return broken.unionByName(intake.csv_rejects(latest))
+    # a later batch leaves no rows here once every line's header has come
+    headers = spark.read.parquet(f"{state_dir}/headers").select("file_name").distinct()
+    return broken.unionByName(intake.csv_rejects(latest.join(headers, "file_name", "left_anti")))

@@ -13,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.operators import audits
+from casebook.operators.cohort import CohortRequest, cohort_summary
+from casebook.operators.enrich import enriched_sentences
 from casebook.plans.etl import normalise
 from casebook.plans.incremental import apply_deliveries, applied_files
 from casebook.sources import intake
@@ -35,9 +37,9 @@ def _records(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def _land(df, landing, slices):
+def _land(df, landing, slices, start=0):
     """Write each slice as its own file, oldest first."""
-    for i, cond in enumerate(slices):
+    for i, cond in enumerate(slices, start):
         df.where(cond).coalesce(1).write.mode("overwrite").parquet(f"{landing}/slice={i}")
         time.sleep(0.05)
         for root, _, files in os.walk(f"{landing}/slice={i}"):
@@ -111,6 +113,47 @@ def test_streaming_intake_holds_lines_until_header(spark, scratch):
     assert {(r.file_name, r.line_no) for r in rejects} == {("a.csv", 3), ("c.csv", 2)}
 
 
+def test_streams_resume_from_their_state(spark, scratch):
+    """Half of the deliveries, a restart, then the rest: nothing is lost or counted twice."""
+    raw = _records(spark)
+    population = spark.createDataFrame([("1", "Caddo Parish", 5)], "geoid string, parish string, estimate long")
+    request = CohortRequest(as_of=dt.date(2025, 1, 1))
+    lines = spark.createDataFrame(
+        [("a.csv", 2, "1,X,40 years,RS 1:1 a,1/1/2001"), ("a.csv", 1, "JDC,Parish,Age,Charge,Conviction Date"), ("a.csv", 3, "broken")],
+        "file_name string, line_no long, line string",
+    )
+    starts = {
+        "etl": lambda stream, state: deliveries.start_conviction_etl(stream, state),
+        "summary": lambda stream, state: deliveries.start_cohort_summary(stream, state, population, request),
+        "parishes": deliveries.start_parish_counts,
+        "quality": deliveries.start_delivery_quality,
+    }
+
+    def run_all():
+        for name, start in starts.items():
+            start(deliveries.read_deliveries(spark, f"{scratch}/records", raw.schema), f"{scratch}/{name}").awaitTermination()
+        stream = deliveries.read_deliveries(spark, f"{scratch}/lines", lines.schema)
+        deliveries.start_intake_scan(stream, f"{scratch}/intake").awaitTermination()
+
+    resent = F.col("source_file") == "d0_resend.csv"
+    _land(raw, f"{scratch}/records", [~resent])
+    _land(lines, f"{scratch}/lines", [F.col("line_no") == 2])
+    run_all()
+    _land(raw, f"{scratch}/records", [resent], start=1)
+    _land(lines, f"{scratch}/lines", [F.col("line_no") != 2], start=1)
+    for _ in range(2):  # the second run finds nothing new
+        run_all()
+        rows = lambda df: sorted(map(str, df.collect()))
+        tables = normalise(raw)
+        assert rows(spark.read.parquet(f"{scratch}/etl/tables/people")) == rows(tables.people)
+        enriched = enriched_sentences(tables.sentences, population, request.as_of)
+        assert rows(spark.read.parquet(f"{scratch}/summary/summary")) == rows(cohort_summary(enriched, request))
+        assert deliveries.parish_counts_result(spark, f"{scratch}/parishes", population).agg(F.sum("records")).first()[0] == raw.count()
+        assert rows(deliveries.delivery_quality_result(spark, f"{scratch}/quality")) == rows(audits.delivery_quality(raw))
+        assert rows(deliveries.intake_scan_result(spark, f"{scratch}/intake")) == rows(intake.csv_scan(lines))
+        assert rows(deliveries.intake_rejects_result(spark, f"{scratch}/intake")) == rows(intake.csv_rejects(lines))
+
+
 def test_incremental_resumes_and_applies_each_file_once(spark, scratch):
     raw = _records(spark)
     state = f"{scratch}/state"
