@@ -11,10 +11,15 @@ that meet are verified with a banded, bit-parallel edit distance.
 Only numbers travel until a pair has been found: a key for each segment and a
 label for each line, which holds part of its hash and, modulo small powers of
 two, its length and how many characters of some kinds it has.
+
+Near copies of one line all share segments.  Where very many lines meet, each is
+compared with the earliest of them first.  That settles most copies, and only
+lines that are still open meet all the others.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +40,8 @@ KINDS = ("aeou", "nrs", "thdl", " .,")
 COUNT_BITS = 5
 LENGTH_BITS = 6
 LABEL_BITS = len(KINDS) * COUNT_BITS + LENGTH_BITS  # the rest of a label is hash
+FEATURES = (1 << LABEL_BITS) - 1
+CROWD = 512  # entries of one key from which on its lines meet the earliest of them first
 CELLS = 1 << 21  # characters that are compared at once
 _OTHER_VALUES = np.roll(BYTE_VALUES, 57) ^ np.uint64(0x5A5A5A5A5A5A5A5A)
 
@@ -92,25 +99,89 @@ def length_classes(max_edits: int) -> Iterator[tuple[int, int, int]]:
         yield least, end, min(max_edits, max(1, least // CHARS_PER_EDIT))
 
 
-def segment_keys(lines: Lines, max_edits: int, probes: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and labels of the lines' segments, or of what may match a segment of a line no longer."""
+def segment_keys(lines: Lines, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and labels of the lines' segments and of what may match a segment of a line no longer.
+
+    The keys of segments are even; the same key plus one stands for what may match.
+    """
     _, different = np.unique(lines.hash, return_index=True)
     length = lines.length[different]
     keys, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for least, end, edits in length_classes(max_edits):
-        of = different[(length >= least) & (length < end + edits * probes)]
+        of = different[(length >= least) & (length < end + edits)]
         width, ahead = least // (edits + 1), edits // 2 + 1
         for segment in range(edits + 1) if len(of) else ():
             number = segment if segment < ahead else segment - ahead
             begin = width * number if segment < ahead else lines.length[of] - width * (number + 1)
-            for shift in range(-number, number + 1) if probes else (0,):
+            for shift in range(-number, number + 1):
                 at = np.broadcast_to(begin + shift, len(of))
                 fits = (at >= 0) & (at + width <= lines.length[of])
-                keys.append(lines.keys(of[fits], at[fits], width, least * 64 + segment))
+                found = lines.keys(of[fits], at[fits], width, least * 64 + segment) | 1
+                keys.append(found)
                 labels.append(lines.label[of[fits]])
+                if shift == 0:
+                    own = lines.length[of[fits]] < end
+                    keys.append(found[own] - 1)
+                    labels.append(lines.label[of[fits][own]])
     return np.concatenate(keys), np.concatenate(labels)
 
 
+def _apart(a: np.ndarray, b: np.ndarray, bits: int, shift: int) -> np.ndarray:
+    """The least difference that two counts can have, of which only the low bits are known."""
+    apart = np.abs((a >> shift & (1 << bits) - 1) - (b >> shift & (1 << bits) - 1))
+    return np.minimum(apart, (1 << bits) - apart)
+
+
+def could_be_similar(a: np.ndarray, b: np.ndarray, max_edits: int) -> np.ndarray:
+    """Which pairs of different labels may belong to lines within ``max_edits``."""
+    counts = sum(_apart(a, b, COUNT_BITS, LENGTH_BITS + COUNT_BITS * k) for k in range(len(KINDS)))
+    return (a != b) & (_apart(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
+
+
+def meetings(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+    """``key, label, other`` from entries ``key, label`` in their order.
+
+    Pairs of labels that meet and may be similar have no key.  A key with over
+    ``CROWD`` entries makes no pairs; its entries are handed on with no other.
+    """
+    keys = labels = np.zeros(0, np.int64)
+    crowded = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            keys, labels = (np.append(x, batch.column(i).to_numpy()) for i, x in enumerate((keys, labels)))
+        if not len(keys):
+            continue
+        fresh = np.append(True, (keys[1:] != keys[:-1]) | (labels[1:] != labels[:-1]))
+        keys, labels = keys[fresh], labels[fresh]
+        group = keys >> 1
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        crowd = (sizes > CROWD) | (group[starts] == crowded if crowded is not None else False)
+        waits = batch is not None and not crowd[-1]  # the next batch may go on with the last key
+        done = starts[-1] if waits else len(keys)
+        crowded = group[-1] if crowd[-1] else None
+        of = np.repeat(np.arange(len(starts)), sizes)
+        many = np.flatnonzero(crowd[of])
+        segments = np.flatnonzero(~crowd[of] & (keys & 1 == 0) & (np.arange(len(keys)) < done))
+        probes = np.bincount(of, weights=keys & 1, minlength=len(starts)).astype(np.int64)
+        first = (starts + sizes - probes)[of[segments]]
+        times = probes[of[segments]]
+        one = np.repeat(segments, times)
+        two = np.repeat(first - np.cumsum(times) + times, times) + np.arange(len(one))
+        a, b = labels[one], labels[two]
+        alike = could_be_similar(a, b, max_edits)
+        a, b = np.minimum(a[alike], b[alike]), np.maximum(a[alike], b[alike])
+        yield pa.record_batch(
+            [
+                pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(keys[many])]),
+                pa.array(np.append(a, labels[many])),
+                pa.concat_arrays([pa.array(b), pa.nulls(len(many), pa.int64())]),
+            ],
+            names=["key", "label", "other"],
+        )
+        keys, labels = keys[done:], labels[done:]
+
+
 def edit_distances(a: list[str], b: list[str], limit: int) -> np.ndarray:
     """The edit distance of each pair of texts, or ``limit + 1`` if it is larger.
 
@@ -186,31 +257,57 @@ def _scan(documents: DataFrame, schema: str, columns: Callable[[pa.RecordBatch],
 
 
 def _circular(a: Column, b: Column, bits: int, shift: int) -> Column:
-    """The least difference that two counts can have, of which only the low bits are known."""
     size = 1 << bits
     low = lambda c: F.shiftright(c, shift).bitwiseAND(F.lit(size - 1))
     apart = F.abs(low(a) - low(b))
     return F.least(apart, F.lit(size) - apart)
 
 
-def _candidates(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``label, other``: different labels of which lines share a segment and could be similar."""
+def _alike(a: Column, b: Column, max_edits: int) -> Column:
+    """``could_be_similar`` for columns."""
+    counts = sum((_circular(a, b, COUNT_BITS, LENGTH_BITS + COUNT_BITS * k) for k in range(len(KINDS))), F.lit(0))
+    return (a != b) & (_circular(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
 
-    def side(probes: bool, name: str) -> DataFrame:
-        found = _scan(documents, f"key long, {name} long", lambda block: segment_keys(Lines(block.column("text"), min_chars), max_edits, probes))
-        return found.repartition("key").dropDuplicates()
 
-    a, b = F.col("label"), F.col("other")
-    counts = sum((_circular(a, b, COUNT_BITS, LENGTH_BITS + COUNT_BITS * k) for k in range(len(KINDS))), F.lit(0))
-    alike = (a != b) & (_circular(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
-    pairs = side(False, "label").join(side(True, "other"), "key").filter(alike)
-    return pairs.select(F.least(a, b).alias("label"), F.greatest(a, b).alias("other")).distinct()
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("label", "other").alias("label"), F.greatest("label", "other").alias("other")).distinct()
 
 
 def similar_lines(documents: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``a, b`` (hashes) of each line in ``first(a, b, label, place)`` that is similar to an earlier one."""
+    entries = _scan(documents, "key long, label long", lambda block: segment_keys(Lines(block.column("text"), min_chars), max_edits))
+    entries = entries.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "label")
+    met = stored(entries.mapInArrow(lambda batches: meetings(batches, max_edits), "key long, label long, other long"), "line-meetings")
     twice = first.groupBy("label").agg(F.count("*").alias("n")).filter("n > 1")
-    pairs = stored(_candidates(documents, max_edits, min_chars).union(twice.select("label", F.col("label").alias("other"))), "line-pairs")
+    pairs = _ordered(met.filter("key is null")).union(twice.select("label", F.col("label").alias("other")))
+
+    crowd = met.filter("key is not null").select(F.shiftright("key", 1).alias("group"), (F.col("key") % 2 != 0).alias("probe"), "label")
+    if crowd.isEmpty():
+        return _verified(documents, first, pairs, max_edits, min_chars)
+    crowd = stored(crowd.join(first, "label"), "line-crowds")
+    kind = F.col("label").bitwiseAND(F.lit(FEATURES)).alias("kind")
+    for by in ([F.col("group")], [F.col("group"), kind]):
+        earliest = crowd.groupBy(*by).agg(F.min_by("label", "place").alias("other"))
+        names = [c for c in earliest.columns if c != "other"]
+        stars = crowd.select("group", "label", kind).join(earliest, names)
+        pairs = pairs.union(stars.filter(_alike(F.col("label"), F.col("other"), max_edits)).select("label", "other"))
+    near = stored(_verified(documents, first, _ordered(pairs), max_edits, min_chars), "settled-lines")
+
+    crowd = crowd.join(near.withColumn("near", F.lit(True)), ["a", "b"], "left").select("group", "probe", "label", "place", F.isnull("near").alias("open"))
+    probes = crowd.filter("probe").select("group", *(F.col(c).alias(f"other_{c}") for c in ("place", "open")), F.col("label").alias("other"))
+    later_is_open = F.when(F.col("place") > F.col("other_place"), F.col("open")).otherwise(F.col("other_open"))
+    # apart, so that the open lines are chosen before they meet the others
+    segments = crowd.filter("not probe")
+    rest = segments.filter("open").join(probes, "group").union(segments.filter("not open").join(probes.filter("other_open"), "group"))
+    rest = stored(_ordered(rest.filter(later_is_open & _alike(F.col("label"), F.col("other"), max_edits))), "open-line-pairs")
+    if rest.isEmpty():
+        return near
+    return near.union(_verified(documents, first, rest, max_edits, min_chars)).distinct()
+
+
+def _verified(documents: DataFrame, first: DataFrame, pairs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``a, b`` of the later line of each of ``pairs(label, other)`` that are similar."""
+    pairs = stored(pairs, "line-pairs")
     labels = pairs.select("label").union(pairs.select("other")).distinct()
     known = documents.sparkSession.sparkContext.broadcast(bitmap_of(labels, "label"))
 

@@ -98,6 +98,22 @@ def test_lines_with_a_common_beginning(spark):
     assert line_dedup.dedupe_lines(docs.limit(0)).count() == 0
 
 
+def test_many_near_copies_of_one_line(spark):
+    """Copies with up to six edits, of which some are only similar to each other, against a brute force."""
+    pick = random.Random(8)
+    line = "".join(pick.choice("abcdefgh ") for _ in range(130))
+    lines = []
+    for _ in range(700):
+        copy = list(line)
+        for _ in range(pick.randrange(7)):
+            copy[pick.randrange(len(copy))] = pick.choice("stuvwxyz")
+        lines.append("".join(copy))
+    apart = lambda x, y: sum(a != b for a, b in zip(x, y, strict=True))
+    want = {i for i, x in enumerate(lines) if any(apart(x, y) <= 5 for y in lines[:i])}
+    got = line_dedup.dedupe_lines(documents(spark, lines)).filter("n_removed = 1")
+    assert {r.doc_id for r in got.collect()} == want and len(want) < 700
+
+
 def test_first_of_similar_lines_stays(spark):
     line = "the quick brown fox jumps over it"
     texts = [f"{line}\nshort\nshort", f"{line}!\nonly here, and long enough", f"short\n{line}", None, "", f"{line[:-3]}\n{line.upper()}"]
