@@ -41,7 +41,10 @@ COUNT_BITS = 5
 LENGTH_BITS = 6
 LABEL_BITS = len(KINDS) * COUNT_BITS + LENGTH_BITS  # the rest of a label is hash
 FEATURES = (1 << LABEL_BITS) - 1
-CROWD = 512  # entries of one key from which on its lines meet the earliest of them first
+CROWD = 64  # entries of one key from which on its lines meet the earliest of them first
+# A profile counts ASCII characters in 15 groups, as digits of base 16; differences up to 7 can be read back.
+GROUPS = 15
+_GROUP_UNITS = np.array([1 << 4 * (c % GROUPS) if c < 128 else 0 for c in range(256)], np.uint64)
 CELLS = 1 << 21  # characters that are compared at once
 _OTHER_VALUES = np.roll(BYTE_VALUES, 57) ^ np.uint64(0x5A5A5A5A5A5A5A5A)
 
@@ -83,6 +86,10 @@ class Lines:
     def other_hash(self) -> np.ndarray:
         return self._hashes(self._sums(_OTHER_VALUES), self.start, self.end)
 
+    def profile(self) -> np.ndarray:
+        sums = np.append(np.uint64(0), np.cumsum(_GROUP_UNITS[self.data], dtype=np.uint64))
+        return ((sums[self.end] - sums[self.start]) & np.uint64((1 << 4 * GROUPS) - 1)).view(np.int64)
+
     def keys(self, lines: np.ndarray, at: np.ndarray, width: int, salt: int) -> np.ndarray:
         """Hashes of the ``width`` characters from ``at`` on in each of the lines."""
         char = self.char[lines] + at
@@ -269,12 +276,22 @@ def _alike(a: Column, b: Column, max_edits: int) -> Column:
     return (a != b) & (_circular(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
 
 
+def _profiles_alike(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether lines with these profiles may be within ``max_edits``: an edit changes two counts by one at most."""
+    if max_edits > 7:
+        return F.lit(True)
+    middle = sum(8 << 4 * k for k in range(GROUPS))
+    apart = a - b + F.lit(middle + (1 << 4 * GROUPS))
+    digits = (F.abs(F.shiftright(apart, 4 * k).bitwiseAND(F.lit(15)) - 8) for k in range(GROUPS))
+    return sum(digits, F.lit(0)) <= 2 * max_edits
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("label", "other").alias("label"), F.greatest("label", "other").alias("other")).distinct()
 
 
 def similar_lines(documents: DataFrame, first: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``a, b`` (hashes) of each line in ``first(a, b, label, place)`` that is similar to an earlier one."""
+    """``a, b`` (hashes) of each line in ``first(a, b, label, profile, place)`` that is similar to an earlier one."""
     entries = _scan(documents, "key long, label long", lambda block: segment_keys(Lines(block.column("text"), min_chars), max_edits))
     entries = entries.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "label")
     met = stored(entries.mapInArrow(lambda batches: meetings(batches, max_edits), "key long, label long, other long"), "line-meetings")
@@ -293,13 +310,14 @@ def similar_lines(documents: DataFrame, first: DataFrame, max_edits: int, min_ch
         pairs = pairs.union(stars.filter(_alike(F.col("label"), F.col("other"), max_edits)).select("label", "other"))
     near = stored(_verified(documents, first, _ordered(pairs), max_edits, min_chars), "settled-lines")
 
-    crowd = crowd.join(near.withColumn("near", F.lit(True)), ["a", "b"], "left").select("group", "probe", "label", "place", F.isnull("near").alias("open"))
-    probes = crowd.filter("probe").select("group", *(F.col(c).alias(f"other_{c}") for c in ("place", "open")), F.col("label").alias("other"))
+    crowd = crowd.join(near.withColumn("near", F.lit(True)), ["a", "b"], "left").select("group", "probe", "label", "place", "profile", F.isnull("near").alias("open"))
+    probes = crowd.filter("probe").select("group", *(F.col(c).alias(f"other_{c}") for c in ("place", "profile", "open")), F.col("label").alias("other"))
     later_is_open = F.when(F.col("place") > F.col("other_place"), F.col("open")).otherwise(F.col("other_open"))
     # apart, so that the open lines are chosen before they meet the others
     segments = crowd.filter("not probe")
     rest = segments.filter("open").join(probes, "group").union(segments.filter("not open").join(probes.filter("other_open"), "group"))
-    rest = stored(_ordered(rest.filter(later_is_open & _alike(F.col("label"), F.col("other"), max_edits))), "open-line-pairs")
+    alike = _alike(F.col("label"), F.col("other"), max_edits) & _profiles_alike(F.col("profile"), F.col("other_profile"), max_edits)
+    rest = stored(_ordered(rest.filter(later_is_open & alike)), "open-line-pairs")
     if rest.isEmpty():
         return near
     return near.union(_verified(documents, first, rest, max_edits, min_chars)).distinct()
@@ -355,11 +373,11 @@ def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
     def lines_of(block: pa.RecordBatch) -> list:
         lines = Lines(block.column("text"), min_chars)
         hashes = (lines.hash.view(np.int64), lines.other_hash().view(np.int64))
-        return [block.column("doc_id").take(pa.array(lines.text)), lines.position, *hashes, lines.label]
+        return [block.column("doc_id").take(pa.array(lines.text)), lines.position, *hashes, lines.label, lines.profile()]
 
-    lines = stored(_scan(texts, f"doc_id {kind}, position long, a long, b long, label long", lines_of), "line-places")
+    lines = stored(_scan(texts, f"doc_id {kind}, position long, a long, b long, label long, profile long", lines_of), "line-places")
     place = F.struct("doc_id", "position")
-    first = stored(lines.groupBy("a", "b", "label").agg(F.min(place).alias("place"), F.count("*").alias("n")), "different-lines")
+    first = stored(lines.groupBy("a", "b", "label", "profile").agg(F.min(place).alias("place"), F.count("*").alias("n")), "different-lines")
     near = similar_lines(texts, first.drop("n"), max_edits, min_chars).withColumn("near", F.lit(True))
     going = first.join(near, ["a", "b"], "left").filter("n > 1 or near")
     going = going.select("a", "b", F.when(F.isnull("near"), F.col("place")).alias("kept"))
