@@ -2,6 +2,7 @@
 
 import pytest
 
+from casebook.operators.charges import with_parsed_charges
 from casebook.plans import jobs
 from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise, person_fields
 
@@ -49,3 +50,9 @@ def test_person_fields_are_those_of_the_people_table(spark, data_dir, table, lay
     short = person_fields(raw, layout)
     assert short.exceptAll(people).count() == people.exceptAll(short).count() == 0
     assert short.count() > 0
+
+
+def test_charge_labels_are_cut_out_once_per_charge(spark, data_dir):
+    parsed = jobs.convictions(spark, f"{data_dir}/sf0.001").records.drop("id")
+    plan = with_parsed_charges(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?sU)^(.*?)") == 1
