@@ -3,6 +3,7 @@
 import pytest
 
 from casebook.operators.charges import with_parsed_charges
+from casebook.operators.rollups import people_rollup, sentence_rollup
 from casebook.plans import jobs
 from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise, person_fields
 
@@ -56,3 +57,14 @@ def test_charge_labels_are_cut_out_once_per_charge(spark, data_dir):
     parsed = jobs.convictions(spark, f"{data_dir}/sf0.001").records.drop("id")
     plan = with_parsed_charges(parsed)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("(?sU)^(.*?)") == 1
+
+
+def test_texts_are_gathered_once_per_rollup(spark):
+    charges = spark.createDataFrame(
+        [(1, 1, 2, "b", None, "B"), (1, 1, 1, "a", "RS 1", "A"), (1, 2, 3, "c", "RS 3", "A")],
+        "id long, sentence_id long, rs_flag long, charge string, state_crime_id string, charge_clean_full string",
+    )
+    sentences = sentence_rollup(charges, ())
+    people = people_rollup(sentences, ())
+    assert people.first() == (1, "c / a; b", "RS 3 / RS 1; NA", "A / A; B")
+    assert people._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 2
