@@ -46,6 +46,15 @@ def read_deliveries(
     )
 
 
+def files_per_batch(files: int, least: int = 4, most_batches: int = 24) -> int:
+    """How many of ``files`` waiting deliveries one micro-batch takes.
+
+    A micro-batch has a fixed cost, however small its files are.  A long backlog
+    is therefore worked off in at most ``most_batches``.
+    """
+    return max(least, -(-files // most_batches))
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:012d}"
 

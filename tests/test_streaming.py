@@ -67,6 +67,11 @@ def test_streaming_etl_ends_at_batch_result(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_a_long_backlog_takes_few_batches():
+    assert deliveries.files_per_batch(24) == 4
+    assert all(-(-n // deliveries.files_per_batch(n)) <= 24 for n in (97, 158, 1500, 90_000))
+
+
 def test_streaming_quality_counts_late_rows(spark, scratch):
     raw = _records(spark)
     # d1.csv arrives in two parts, the second after other files
