@@ -127,7 +127,8 @@ def start_cohort_summary(
 
 def _update_log_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
     def handle(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/updates", batch_id))
+        # a few changed keys: one file, not one for each partition of the state
+        updates.repartition(1).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/updates", batch_id))
 
     return handle
 

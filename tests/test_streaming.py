@@ -72,6 +72,14 @@ def test_a_long_backlog_takes_few_batches():
     assert all(-(-n // deliveries.files_per_batch(n)) <= 24 for n in (97, 158, 1500, 90_000))
 
 
+def test_updates_of_a_batch_are_one_file(spark, scratch):
+    raw = _records(spark)
+    _land(raw, f"{scratch}/landing", [F.lit(True)])
+    stream = deliveries.read_deliveries(spark, f"{scratch}/landing", raw.schema, 1)
+    deliveries.start_parish_counts(stream, f"{scratch}/state").awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/state/updates").inputFiles()) == 1
+
+
 def test_streaming_quality_counts_late_rows(spark, scratch):
     raw = _records(spark)
     # d1.csv arrives in two parts, the second after other files
