@@ -14,7 +14,9 @@ Two kinds of state are used:
 * For results that depend on the whole table (record ids follow file order,
   labels are filled across people), every micro-batch is appended to a raw
   store keyed by batch id and the tables are rebuilt from it.  Writing a
-  batch's folder again on replay makes the append idempotent.
+  batch's folder again on replay makes the append idempotent.  A run that works
+  off what has landed rebuilds each time the stored rows have doubled, and at
+  its end, so its cost grows with the rows and not also with the number of batches.
 """
 
 from __future__ import annotations
@@ -82,6 +84,40 @@ def _append_raw(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/raw").drop("batch")
 
 
+def _start_rebuilding(
+    stream: DataFrame, state_dir: str, rebuild: Callable[[DataFrame], object], available_now: bool
+) -> StreamingQuery:
+    """Store every micro-batch and call ``rebuild`` with all rows received so far.
+
+    With ``available_now`` the query has ended, and ``rebuild`` has seen every
+    row, when this returns.  A run without an end rebuilds after each micro-batch.
+    ``covered`` keeps how many rows the last rebuild saw: a run stopped before
+    its last rebuild makes up for it when it is started again.
+    """
+
+    def covered(spark: SparkSession) -> int:
+        seen = _read_if_present(spark, f"{state_dir}/covered")
+        return (seen.agg(F.max("rows")).first()[0] or 0) if seen is not None else 0
+
+    def refresh(raw: DataFrame, growth: int) -> None:
+        rows = raw.count()
+        seen = covered(raw.sparkSession)
+        if not seen or rows >= growth * seen and rows != seen:
+            rebuild(raw)
+            write_table(raw.sparkSession.range(1).select(F.lit(rows).cast("long").alias("rows")), f"{state_dir}/covered")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh(_append_raw(batch, state_dir, batch_id), growth=2 if available_now else 1)
+
+    query = _start(stream, handle, state_dir, available_now=available_now)
+    if available_now:
+        query.awaitTermination()
+        raw = _read_if_present(stream.sparkSession, f"{state_dir}/raw")
+        if raw is not None:
+            refresh(raw.drop("batch"), growth=1)
+    return query
+
+
 def start_conviction_etl(
     stream: DataFrame,
     state_dir: str,
@@ -91,18 +127,17 @@ def start_conviction_etl(
 ) -> StreamingQuery:
     """Keep sentences and people tables under ``state_dir/tables`` current.
 
-    After each micro-batch the tables equal the batch ETL over every record
+    Each rebuild makes the tables equal the batch ETL over every record
     received so far, so ids that shift and labels filled from later records
-    are corrected.
+    are corrected.  With ``available_now`` this returns when all has been read.
     """
     if population is not None:
         write_table(population, f"{state_dir}/tables/population")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = _append_raw(batch, state_dir, batch_id)
+    def rebuild(raw: DataFrame) -> None:
         run_etl(raw.sparkSession, raw, f"{state_dir}/tables", layout=layout)
 
-    return _start(stream, handle, state_dir, available_now=available_now)
+    return _start_rebuilding(stream, state_dir, rebuild, available_now)
 
 
 def start_cohort_summary(

@@ -67,6 +67,25 @@ def test_streaming_etl_ends_at_batch_result(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_tables_are_rebuilt_when_rows_double_and_at_the_end(spark, scratch, monkeypatch):
+    raw = _records(spark)
+    lines = [r.line_no for r in raw.select("line_no").distinct().orderBy("line_no").collect()]
+    _land(raw, f"{scratch}/landing", [F.col("line_no") == n for n in lines[:7]])
+    seen = []
+    monkeypatch.setattr(deliveries, "run_etl", lambda spark, rows, *_, **__: seen.append(rows.count()))
+
+    def run():
+        stream = deliveries.read_deliveries(spark, f"{scratch}/landing", raw.schema, 1)
+        deliveries.start_conviction_etl(stream, f"{scratch}/state").awaitTermination()
+
+    run()
+    stored = raw.where(F.col("line_no").isin(lines[:7])).count()
+    assert seen[-1] == stored and len(seen) <= 4
+    assert all(later >= 2 * earlier for earlier, later in zip(seen, seen[1:-1]))
+    run()
+    assert seen[-1] == stored and len(seen) <= 4  # nothing new
+
+
 def test_a_long_backlog_takes_few_batches():
     assert deliveries.files_per_batch(24) == 4
     assert all(-(-n // deliveries.files_per_batch(n)) <= 24 for n in (97, 158, 1500, 90_000))
