@@ -147,17 +147,19 @@ def start_cohort_summary(
     request: cohort.CohortRequest,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Answer one standing cohort question over everything received so far."""
+    """Answer one standing cohort question over everything received so far.
+
+    With ``available_now`` this returns when all has been read and answered.
+    """
     pop_path = write_table(population, f"{state_dir}/population")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = _append_raw(batch, state_dir, batch_id)
+    def rebuild(raw: DataFrame) -> None:
         spark = raw.sparkSession
         written = run_etl(spark, raw, f"{state_dir}/tables")
         enriched = enriched_sentences(spark.read.parquet(written.sentences), spark.read.parquet(pop_path), request.as_of)
         write_table(cohort.cohort_summary(enriched, request), f"{state_dir}/summary")
 
-    return _start(stream, handle, state_dir, available_now=available_now)
+    return _start_rebuilding(stream, state_dir, rebuild, available_now)
 
 
 def _update_log_handler(state_dir: str) -> Callable[[DataFrame, int], None]:
