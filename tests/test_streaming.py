@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from casebook.operators import audits
 from casebook.operators.cohort import CohortRequest, cohort_summary
 from casebook.operators.enrich import enriched_sentences
+from casebook.plans import incremental
 from casebook.plans.etl import normalise
 from casebook.plans.incremental import apply_deliveries, applied_files
 from casebook.sources import intake
@@ -213,3 +214,37 @@ def test_incremental_forgets_files_that_are_gone(spark, scratch):
         want = normalise(left).people
         assert sorted(map(str, spark.read.parquet(done.people).collect())) == sorted(map(str, want.select(*spark.read.parquet(done.people).columns).collect()))
         assert "d0.csv" not in applied_files(spark, state)
+
+
+def test_incremental_tables_are_right_after_each_file_and_settled_parts_stay(spark, scratch, monkeypatch):
+    """b.csv comes last but sorts in the middle: later ids move, and open charges find nearer labels in it."""
+    at = lambda day: dt.datetime(2020, 1, day)
+    made_up = [  # invented records
+        ("a.csv", 1, at(1), "1", "Caddo", "30 years", "RS 14:30 Murder / RS 14:62", "1/2/2010"),
+        ("a.csv", 2, at(1), "1", "Caddo", "31 years", "RS 14:64 Robbery", "1/2/2011"),
+        ("a.csv", 3, at(1), "1", "Caddo", "31 years", "", "1/2/2011"),
+        ("c.csv", 1, at(2), "2", "Winn", "40 years", "RS 14:62 Late Burglary", "1/2/2012"),
+        ("d.csv", 1, at(3), "2", "Winn", "41 years", "RS 14:62, RS 14:30", "1/2/2013"),
+        ("b.csv", 1, at(4), "3", "Acadia", "50 years", "RS 14:62 Near Burglary", "1/2/2014"),
+        ("b.csv", 2, at(4), "3", "Acadia", "51 years", "RS 14:99", "1/2/2015"),
+    ]
+    raw = spark.createDataFrame(made_up, SCHEMA)
+    tables = f"{scratch}/steps/tables/parts/file=*/table="
+    rows = lambda df, cols: sorted(map(str, df.select(*cols).collect()))
+    applied, files_of_tables, log = [], [], incremental._log
+
+    def check(spark_, state_dir, name, content):
+        applied.append(name)
+        full = normalise(raw.where(F.col("source_file").isin(applied)))
+        for table, want in (("sentences", full.sentences), ("people", full.people)):
+            got = spark.read.parquet(tables + table)
+            assert set(got.columns) == set(want.columns)
+            assert rows(got, want.columns) == rows(want, want.columns)
+        files_of_tables.append({f for f in spark.read.parquet(tables + "people").inputFiles() if "file=open" not in f})
+        log(spark_, state_dir, name, content)
+
+    monkeypatch.setattr(incremental, "_log", check)
+    apply_deliveries(raw, f"{scratch}/steps")
+    assert applied == ["a.csv", "c.csv", "d.csv", "b.csv"]
+    for before, after in zip(files_of_tables, files_of_tables[1:3]):
+        assert before and before <= after
