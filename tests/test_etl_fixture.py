@@ -4,6 +4,7 @@ import pytest
 
 from casebook.operators import cohort
 from casebook.operators.enrich import enriched_sentences
+from casebook.plans import etl
 from casebook.plans.etl import normalise
 from tests.fixture_records import CHARGES, PEOPLE, population, raw_records
 
@@ -130,3 +131,12 @@ def test_batch_equals_single_requests(spark, tables):
             one.excluded_pct,
         )
     assert batch[200].included == 0
+
+
+def test_fields_are_typed_once_after_the_range_shuffle(spark, monkeypatch):
+    """The shuffle's sampling pass reads its input a first time, so that must be plain columns."""
+    shuffled, number = [], etl.number_records
+    monkeypatch.setattr(etl, "number_records", lambda rows, **how: shuffled.append(dict(rows.dtypes)) or number(rows, **how))
+    people = normalise(raw_records(spark)).people
+    assert shuffled[0]["age"] == "string"
+    assert dict(people.dtypes)["age"] == "double"
