@@ -2,9 +2,10 @@
 
 Numbers that stand for the phrases are counted first, one length after the other.
 A phrase can only be frequent if its beginning and its end, one word shorter,
-are; tasks test both against a bitmap of fixed size.  One more scan counts the
-phrases themselves, but only those whose numbers are frequent, so rare phrases
-never travel as text.  The exact counts then lie in two sorted streams, one
+are; tasks test both against a bitmap of fixed size.  Each number also remembers
+one group of documents that its phrase occurs in.  One more scan reads the texts
+of the frequent phrases there and nowhere else, so a phrase travels as text about
+once, however often it occurs.  The counts then lie in two sorted streams, one
 ordered by how a phrase begins and one by how it ends.  Both are merged in
 lockstep with the stream of all counts, which gives each phrase the counts of
 its parts and tells each part whether a longer phrase covers it.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ BREAKS = np.isin(_CODES, [ord(c) for c in ".,;:!?"]) | ((_CODES >= 10) & (_CODES
 SEPARATORS = BREAKS | (_CODES == 32) | (_CODES == 9)
 LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+GROUPS = 1 << 12  # of documents, by what they say
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -55,6 +58,11 @@ def _extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(phrase * _STEP + word)
 
 
+def _at_home(phrase: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Numbers for phrases in groups of documents."""
+    return mixed(phrase + (group.astype(np.uint64) + np.uint64(1)) * _STEP)
+
+
 class _Phrases:
     """The words of a block of texts, and the phrases that they form."""
 
@@ -67,6 +75,8 @@ class _Phrases:
         self.lang = np.repeat(langs.indices.to_numpy(zero_copy_only=False), np.diff(first))
         self.piece = np.cumsum(BREAKS[self.data])[self.starts] + np.repeat(np.arange(len(block)), np.diff(first))
         self.word = word_hashes(self.data, self.starts, self.ends)
+        sums = np.append(np.uint64(0), np.cumsum(self.word, dtype=np.uint64))[first]
+        self.group = np.repeat((mixed(sums[1:] - sums[:-1]) % np.uint64(GROUPS)).astype(np.int16), np.diff(first))
         self.single = _started(word_hashes(names, places[:-1], places[1:])[self.lang], self.word)
 
     def hashes(self) -> Iterator[np.ndarray]:
@@ -87,9 +97,10 @@ class _Phrases:
 
 
 def hash_counts(texts: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
-    """``hash, n`` of the phrases of so many words that may be frequent.
+    """``hash, a, home`` of the phrases of so many words that may be frequent.
 
-    ``known`` is the bitmap of frequent phrases that are one word shorter.
+    ``home`` is a group of documents in which the phrase occurs.  ``known`` is the
+    bitmap of frequent phrases that are one word shorter.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
@@ -97,50 +108,69 @@ def hash_counts(texts: DataFrame, words: int, known: np.ndarray | None) -> DataF
         for block in blocks(batches):
             phrases = _Phrases(block)
             *_, shorter, found = itertools.islice(itertools.chain([None], phrases.hashes()), words + 1)
+            group = phrases.group[: len(found)]
             if words > 1:
                 frequent = may_hold(shared.value, shorter)
-                found = found[frequent[: len(found)] & frequent[1:] & phrases.whole(words)]
-            hashes, counts = np.unique(found, return_counts=True)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+                kept = frequent[: len(found)] & frequent[1:] & phrases.whole(words)
+                found, group = found[kept], group[kept]
+            hashes, place, counts = np.unique(found, return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(group[place])], names=["hash", "n", "home"])
+
+    return texts.mapInArrow(counted, "hash long, n long, home short").groupBy("hash").agg(F.sum("n").alias("a"), F.min("home").alias("home"))
+
 
-    return texts.mapInArrow(counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def home_bitmap(counts: DataFrame) -> np.ndarray:
+    """The bitmap that tells where to read the text of each phrase in ``counts(hash, home)``."""
 
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrase, home = (batch.column(c).to_numpy() for c in ("hash", "home"))
+            yield pa.record_batch([pa.array(_at_home(phrase.view(np.uint64), home).view(np.int64))], names=["number"])
 
-def phrase_counts(texts: DataFrame, known: list[np.ndarray]) -> DataFrame:
-    """``lang, phrase, words, a`` of the phrases in the bitmaps, one bitmap for each length.
+    return bitmap_of(counts.select("hash", "home").mapInArrow(numbers, "number long"), "number")
 
-    The row of no words holds the number of all words of a language.
+
+def phrase_texts(texts: DataFrame, homes: list[np.ndarray]) -> DataFrame:
+    """``hash, lang, phrase, words, n`` of the phrases in the bitmaps of homes, one bitmap for each length.
+
+    A phrase may have several rows, and a few others may be among them.  Rows of
+    no words add up to the number ``n`` of all words of a language.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+    shared = texts.sparkSession.sparkContext.broadcast(homes)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(lang: np.ndarray, phrase: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
-            columns = [phrases.langs.take(pa.array(lang)), phrase, pa.array(np.full(len(lang), words, np.int32)), pa.array(counts)]
-            return pa.record_batch(columns, names=["lang", "phrase", "words", "n"])
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(hashes: np.ndarray, lang: np.ndarray, phrase: pa.Array, words: int, counts: np.ndarray) -> pa.RecordBatch:
+            columns = [pa.array(hashes.view(np.int64)), phrases.langs.take(pa.array(lang)), phrase, pa.array(np.full(len(lang), words, np.int32)), pa.array(counts)]
+            return pa.record_batch(columns, names=["hash", "lang", "phrase", "words", "n"])
 
         for block in blocks(batches):
             phrases = _Phrases(block)
             lang, counts = np.unique(phrases.lang, return_counts=True)
-            yield rows(lang, pa.array([""] * len(lang), pa.string()), 0, counts)
+            yield rows(np.zeros(len(lang), np.uint64), lang, pa.array([""] * len(lang), pa.string()), 0, counts)
             for words, (bitmap, hashes) in enumerate(zip(shared.value, phrases.hashes()), 1):
-                at = np.flatnonzero(phrases.whole(words) & may_hold(bitmap, hashes))
-                _, place, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                yield rows(phrases.lang[at[place]], phrases.texts(at[place], words), words, counts)
+                at = np.flatnonzero(phrases.whole(words) & may_hold(bitmap, _at_home(hashes, phrases.group[: len(hashes)])))
+                different, place = np.unique(hashes[at], return_index=True)
+                yield rows(different, phrases.lang[at[place]], phrases.texts(at[place], words), words, np.zeros(len(place), np.int64))
 
-    return texts.mapInArrow(counted, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a"))
+    return texts.mapInArrow(found, "hash long, lang string, phrase string, words int, n long")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int, max_words: int) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, words, a`` of all phrases that occur ``min_count`` times, and ``lang, n``: all words."""
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    known: list[np.ndarray] = []
+    counts: list[DataFrame] = []
+    homes: list[np.ndarray] = []
+    known = None
     for words in range(1, max_words + 1):
-        counts = hash_counts(texts, words, known[-1] if known else None)
-        known.append(bitmap_of(counts.filter(F.col("n") >= min_count), "hash"))
-        if not known[-1].any():
+        counts.append(stored(hash_counts(texts, words, known).filter(F.col("a") >= min_count), "frequent-hashes"))
+        known = bitmap_of(counts[-1], "hash")
+        homes.append(home_bitmap(counts[-1]))
+        if not known.any():
             break
-    counts = stored(phrase_counts(texts, known).filter((F.col("a") >= min_count) | (F.col("words") == 0)), "phrase-counts")
-    return counts.filter("words > 0"), counts.filter("words = 0").select("lang", F.col("a").alias("n"))
+    found = stored(phrase_texts(texts, homes), "phrase-texts")
+    sizes = found.filter("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    named = found.filter("words > 0").dropDuplicates(["hash"]).join(reduce(DataFrame.union, counts), "hash")
+    return stored(named.select("lang", "phrase", "words", "a"), "phrase-counts"), sizes
 
 
 def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP) -> DataFrame:

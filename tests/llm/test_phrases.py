@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from casebook.llm.phrases import mine_phrases
+from casebook.llm.phrases import hash_counts, home_bitmap, mine_phrases, phrase_texts
 
 SCHEMA = "doc_id long, lang string, text string, n long, score string"
 
@@ -54,3 +54,12 @@ def test_no_phrases(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mine_phrases(empty).collect() == []
     assert mine_phrases(spark.createDataFrame([(1, "en", "one two", 1, "")], SCHEMA)).collect() == []
+
+
+def test_a_phrase_in_many_places_is_read_as_text_about_once(spark):
+    rows = [("en", f"old oak tree number{i}") for i in range(400)]
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(40)
+    counts = hash_counts(texts, 1, None).filter("a >= 100")
+    assert [r.a for r in counts.collect()] == [400] * 3
+    found = [r.phrase for r in phrase_texts(texts, [home_bitmap(counts)]).filter("words = 1").collect()]
+    assert {"old", "oak", "tree"} <= set(found) and len(found) < 12
