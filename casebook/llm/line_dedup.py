@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.bitmaps import bitmap_of, may_hold
 from casebook.llm.tables import read, stored
-from casebook.llm.words import BYTE_VALUES, blocks, mixed, powers, utf8
+from casebook.llm.words import BYTE_VALUES, SMALL_BLOCK_BYTES, blocks, mixed, powers, utf8
 
 MAX_EDITS = 5  # between lines of 100 characters and more
 CHARS_PER_EDIT = 20
@@ -257,7 +257,7 @@ def _scan(documents: DataFrame, schema: str, columns: Callable[[pa.RecordBatch],
     names = [c.split()[0] for c in schema.split(", ")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
             yield pa.record_batch([x if isinstance(x, pa.Array) else pa.array(x) for x in columns(block)], names=names)
 
     return documents.mapInArrow(rows, schema)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm.components import connected_components
 from casebook.llm.tables import read, stored
-from casebook.llm.words import blocks, mixed, separators, utf8, word_hashes, word_spans
+from casebook.llm.words import SMALL_BLOCK_BYTES, blocks, mixed, separators, utf8, word_hashes, word_spans
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -43,7 +43,7 @@ MIN_PERCENT = 75
 FREQUENT = 16
 # Shingles that one packed batch holds in more classes than this skip the
 # count, so that no part of the hash range gets all rows of a common passage.
-PASSAGE_IN_BATCH = 256
+PASSAGE_IN_BATCH = 128
 # Leaders that a class not yet connected is compared with, and classes of each
 # side that one task holds when the last ones are verified.
 LEADERS = 8
@@ -52,7 +52,7 @@ BROADCAST_KEYS = 200_000  # of eight bytes
 # One hash range is counted in so many steps, which bounds a task's memory.
 COUNT_STEPS = 16
 _EVERYWHERE = 2**31 - 1
-_PACK_SHINGLES = 1 << 21
+_PACK_SHINGLES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
         shingles, bounds = shingle_sets(block.column("text"))
         sizes = np.diff(bounds)
         keys = pa.array(set_keys(shingles, bounds), mask=sizes == 0)
@@ -134,15 +134,18 @@ def _pack(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
         keys = np.concatenate([set_keys(s, b) for s, b in held])
         sizes = np.concatenate([np.diff(b) for _, b in held]).astype(np.int32)
         shingles = np.concatenate([s for s, _ in held])
+        held.clear()  # a batch is large, so what is no longer needed goes at once
         is_first = np.zeros(len(keys), bool)
         is_first[np.unique(keys, return_index=True)[1]] = True
-        owner = np.repeat(np.arange(len(keys)), sizes)
-        kept = is_first[owner]
-        owner, shingles = owner[kept], shingles[kept]
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+        if not is_first.all():
+            kept = is_first[owner]
+            owner, shingles = owner[kept], shingles[kept]
         spread = int(keys[0]) % parts
         rows = [(2 * parts + spread, keys[is_first].tobytes(), sizes[is_first].tobytes(), b"", b"")]
         ordered = np.sort(shingles)
         common = np.unique(ordered[PASSAGE_IN_BATCH:][ordered[PASSAGE_IN_BATCH:] == ordered[:-PASSAGE_IN_BATCH]])
+        del ordered
         part, common_part = (((x >> np.uint64(48)) % np.uint64(parts)).astype(np.int32) for x in (shingles, common))
         if len(common):
             found = np.isin(shingles, common)
@@ -161,7 +164,7 @@ def _pack(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for block in blocks(batches):
+        for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
             shingles, bounds = shingle_sets(block.column("text"))
             if len(shingles):
                 held.append((shingles, bounds))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,17 @@ def test_much_edited_copies_equal_brute_force(spark, monkeypatch):
     assert len({r[2] for r in got}) > 20
 
 
+def test_hashing_many_texts_takes_little_memory():
+    words = [f"{i:06}" for i in range(8000)]
+    texts = pa.array([" ".join(words[i:] + words[:i]) for i in range(0, 8000, 25)])
+    batches = [pa.record_batch([texts], names=["text"])]
+    tracemalloc.start()
+    assert sum(b.num_rows for b in shingle_join._pack(8)(batches)) > 8
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
