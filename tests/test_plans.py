@@ -5,7 +5,7 @@ import pytest
 from casebook.operators.charges import with_parsed_charges
 from casebook.operators.rollups import people_rollup, sentence_rollup
 from casebook.plans import jobs
-from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise, person_fields
+from casebook.plans.etl import CONVICTIONS, VICTIMS, normalise, people_of, person_fields
 
 
 def _plan(df) -> str:
@@ -68,3 +68,17 @@ def test_texts_are_gathered_once_per_rollup(spark):
     people = people_rollup(sentences, ())
     assert people.first() == (1, "c / a; b", "RS 3 / RS 1; NA", "A / A; B")
     assert people._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 2
+
+
+def test_profiles_read_charge_cells_once(spark, data_dir):
+    profiles = jobs.run_parish_profiles(spark, f"{data_dir}/sf0.001")
+    assert "[,/]" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_people_of_parsed_records_are_those_of_the_people_table(spark):
+    cells = ["RS 14:30 Murder, 14:64 Robbery", "Theft", "", None, " / ,", '""', "x"]
+    rows = [("a.csv", i, "1", "Caddo", f"{i} years", "1/2/2010", cell) for i, cell in enumerate(cells)]
+    tables = normalise(spark.createDataFrame(rows, "source_file string, line_no long, jdc string, parish string, age string, conviction_date string, charge string"))
+    got, want = (df.select("id", *CONVICTIONS.person_fields) for df in (people_of(tables.parsed), tables.people))
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert got.count() == 3
