@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm.tables import read
-from casebook.llm.words import blocks, utf8
+from casebook.llm.tables import read, text_batches
+from casebook.llm.words import SMALL_BLOCK_BYTES, blocks, utf8
 
 UNDETERMINED = "und"
 FOLD = np.arange(256, dtype=np.int32)
@@ -41,7 +41,7 @@ def _with_contexts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(lang, gram, n)``: three-byte sequences of one task, added up per language."""
     totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for block in blocks(batches):
+    for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
         langs = block.column("lang").dictionary_encode()
         data, offsets = utf8(block.column("text"))
         grams = _with_contexts(FOLD[data], offsets)
@@ -104,7 +104,8 @@ def train(texts: DataFrame) -> Model:
     at most 2^24 per language however large the input is, as arrays.
     """
     counts = texts.filter("lang is not null and text is not null").mapInArrow(_count, "lang string, gram int, n long")
-    found = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    with text_batches(texts.sparkSession):
+        found = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     return Model(*(found.column(c).to_numpy() for c in ("lang", "gram", "n")))
 
 
@@ -132,7 +133,7 @@ def _languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _keep(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
             names, _ = _languages(model, block.column("text"))
             yield block.filter(pa.array(names != UNDETERMINED, pa.bool_()))
 
@@ -141,7 +142,7 @@ def _keep(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 def _predict(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, limit=SMALL_BLOCK_BYTES):
             names, score = _languages(model, block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 

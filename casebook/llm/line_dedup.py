@@ -46,6 +46,7 @@ CROWD = 64  # entries of one key from which on its lines meet the earliest of th
 GROUPS = 15
 _GROUP_UNITS = np.array([1 << 4 * (c % GROUPS) if c < 128 else 0 for c in range(256)], np.uint64)
 CELLS = 1 << 21  # characters that are compared at once
+ENTRIES = 1 << 14  # entries of the index that are looked at together
 _OTHER_VALUES = np.roll(BYTE_VALUES, 57) ^ np.uint64(0x5A5A5A5A5A5A5A5A)
 
 
@@ -145,6 +146,18 @@ def could_be_similar(a: np.ndarray, b: np.ndarray, max_edits: int) -> np.ndarray
     return (a != b) & (_apart(a, b, LENGTH_BITS, 0) <= max_edits) & (counts <= 2 * max_edits)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``ENTRIES`` rows, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= ENTRIES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def meetings(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     """``key, label, other`` from entries ``key, label`` in their order.
 
@@ -153,7 +166,7 @@ def meetings(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.R
     """
     keys = labels = np.zeros(0, np.int64)
     crowded = None
-    for batch in itertools.chain(batches, [None]):
+    for batch in itertools.chain(_gathered(batches), [None]):
         if batch is not None:
             keys, labels = (np.append(x, batch.column(i).to_numpy()) for i, x in enumerate((keys, labels)))
         if not len(keys):
@@ -294,7 +307,7 @@ def similar_lines(documents: DataFrame, first: DataFrame, max_edits: int, min_ch
     """``a, b`` (hashes) of each line in ``first(a, b, label, profile, place)`` that is similar to an earlier one."""
     entries = _scan(documents, "key long, label long", lambda block: segment_keys(Lines(block.column("text"), min_chars), max_edits))
     entries = entries.repartition(F.shiftright("key", 1)).sortWithinPartitions("key", "label")
-    met = stored(entries.mapInArrow(lambda batches: meetings(batches, max_edits), "key long, label long, other long"), "line-meetings")
+    met = stored(entries.mapInArrow(lambda batches: meetings(batches, max_edits), "key long, label long, other long"), "line-meetings", texts=True)
     twice = first.groupBy("label").agg(F.count("*").alias("n")).filter("n > 1")
     pairs = _ordered(met.filter("key is null")).union(twice.select("label", F.col("label").alias("other")))
 
@@ -337,7 +350,7 @@ def _verified(documents: DataFrame, first: DataFrame, pairs: DataFrame, max_edit
         return [lines.hash[different].view(np.int64), lines.other_hash()[different].view(np.int64), pa.array(raw, pa.binary()).cast(pa.string())]
 
     found = _scan(documents, "a long, b long, line string", texts).dropDuplicates(["a", "b"]).join(first, ["a", "b"])
-    found = stored(found.select("a", "b", "label", "place", "line"), "lines")
+    found = stored(found.select("a", "b", "label", "place", "line"), "lines", texts=True)
     others = found.select(*(F.col(c).alias(f"other_{c}") for c in ("a", "b", "place", "line")), F.col("label").alias("other"))
     both = pairs.join(found, "label").join(others, "other").filter("a != other_a or b != other_b")
     later = F.col("place") > F.col("other_place")
@@ -375,7 +388,7 @@ def dedupe_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: in
         hashes = (lines.hash.view(np.int64), lines.other_hash().view(np.int64))
         return [block.column("doc_id").take(pa.array(lines.text)), lines.position, *hashes, lines.label, lines.profile()]
 
-    lines = stored(_scan(texts, f"doc_id {kind}, position long, a long, b long, label long, profile long", lines_of), "line-places")
+    lines = stored(_scan(texts, f"doc_id {kind}, position long, a long, b long, label long, profile long", lines_of), "line-places", texts=True)
     place = F.struct("doc_id", "position")
     first = stored(lines.groupBy("a", "b", "label", "profile").agg(F.min(place).alias("place"), F.count("*").alias("n")), "different-lines")
     near = similar_lines(texts, first.drop("n"), max_edits, min_chars).withColumn("near", F.lit(True))

@@ -32,7 +32,7 @@ from casebook.llm.words import BYTE_VALUES, blocks, mixed, utf8, word_hashes
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 1
-ENCODED_BYTES = 1 << 22  # text that is cut into words together
+ENCODED_BYTES = 1 << 20  # text that is cut into words together
 ENCODED_WORDS = 1 << 16  # words whose agendas run side by side
 _BLANK = "▁"  # how pieces write a blank
 _NEVER = np.iinfo(np.int64).max

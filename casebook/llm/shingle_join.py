@@ -43,7 +43,7 @@ MIN_PERCENT = 75
 FREQUENT = 16
 # Shingles that one packed batch holds in more classes than this skip the
 # count, so that no part of the hash range gets all rows of a common passage.
-PASSAGE_IN_BATCH = 128
+PASSAGE_IN_BATCH = 64
 # Leaders that a class not yet connected is compared with, and classes of each
 # side that one task holds when the last ones are verified.
 LEADERS = 8
@@ -52,7 +52,7 @@ BROADCAST_KEYS = 200_000  # of eight bytes
 # One hash range is counted in so many steps, which bounds a task's memory.
 COUNT_STEPS = 16
 _EVERYWHERE = 2**31 - 1
-_PACK_SHINGLES = 1 << 20
+_PACK_SHINGLES = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -441,7 +441,7 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFra
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    described = stored(texts.mapInArrow(_describe_sets, "doc_id long, n_shingles long, set_key long"), "sets")
+    described = stored(texts.mapInArrow(_describe_sets, "doc_id long, n_shingles long, set_key long"), "sets", texts=True)
     packed = texts.select("text").mapInArrow(_pack(parts), PACKED)
     shared = packed.groupBy("part").applyInArrow(
         _shared_in_part(parts), "part long, set_keys binary, counts binary, shingles binary, classes binary"
@@ -451,6 +451,7 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFra
             _index(percent), "set_key long, n int, unshared int, shingles array<long>, entries array<long>, rest array<long>, own_band array<boolean>"
         ),
         "candidates",
+        texts=True,
     )
     exploded = sets.select("set_key", "n", "unshared", F.explode(F.arrays_zip("entries", "rest", "own_band")).alias("e"))
     entries = exploded.select("set_key", "n", "unshared", F.col("e.entries").alias("entry"), F.col("e.rest").alias("rest"), F.col("e.own_band").alias("own_band"))
