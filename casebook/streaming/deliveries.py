streaming_conviction_etl: build the tables once from what has landed

Symptom: working off a backlog of deliveries rebuilt the sentences and people tables several times, each time from all stored records.
Evidence: with 710,149 records waiting, a run read 23.6 million rows and shuffled 727 MB; charge cells were parsed again in every rebuild.
Fix: with available_now, micro-batches are only stored, and the tables are built once after the last one; a run without an end still rebuilds after each micro-batch. While a backlog is read, the tables keep their previous state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2474 -> 1207 s, shuffle 7.80 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.50 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9094 -> 4838 s, shuffle 43.31 -> 23.87 GB, spill 7.96 -> 0.00 GB, read 21.45 -> 14.59 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 806 -> 774 MB; with hot keys, at 1 GB of input CPU 2129 -> 1203 s, shuffle 7.74 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -15,8 +15,9 @@ Two kinds of state are used:
   labels are filled across people), every micro-batch is appended to a raw
   store keyed by batch id and the tables are rebuilt from it.  Writing a
   batch's folder again on replay makes the append idempotent.  A run that works
-  off what has landed rebuilds each time the stored rows have doubled, and at
-  its end, so its cost grows with the rows and not also with the number of batches.
+  off what has landed builds the tables once, when all of it is stored; a run
+  without an end does so after each micro-batch.  A standing question is also
+  answered on the way, each time the stored rows have doubled.
 """
 
 from __future__ import annotations
@@ -77,20 +78,24 @@ def _start(
     return writer.start()
 
 
-def _append_raw(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """Store a micro-batch under its batch id and return every stored row."""
+def _append_raw(batch: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Store a micro-batch under its batch id."""
     batch.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/raw", batch_id))
-    spark = batch.sparkSession
-    return spark.read.parquet(f"{state_dir}/raw").drop("batch")
 
 
 def _start_rebuilding(
-    stream: DataFrame, state_dir: str, rebuild: Callable[[DataFrame], object], available_now: bool
+    stream: DataFrame,
+    state_dir: str,
+    rebuild: Callable[[DataFrame], object],
+    available_now: bool,
+    on_the_way: bool = False,
 ) -> StreamingQuery:
     """Store every micro-batch and call ``rebuild`` with all rows received so far.
 
-    With ``available_now`` the query has ended, and ``rebuild`` has seen every
-    row, when this returns.  A run without an end rebuilds after each micro-batch.
+    With ``available_now`` that is done once, after the last micro-batch: the
+    query has ended, and ``rebuild`` has seen every row, when this returns.
+    ``on_the_way`` also rebuilds each time the stored rows have doubled.  A run
+    without an end rebuilds after each micro-batch.
     ``covered`` keeps how many rows the last rebuild saw: a run stopped before
     its last rebuild makes up for it when it is started again.
     """
@@ -99,22 +104,26 @@ def _start_rebuilding(
         seen = _read_if_present(spark, f"{state_dir}/covered")
         return (seen.agg(F.max("rows")).first()[0] or 0) if seen is not None else 0
 
-    def refresh(raw: DataFrame, growth: int) -> None:
+    def refresh(spark: SparkSession, growth: int) -> None:
+        stored = _read_if_present(spark, f"{state_dir}/raw")
+        if stored is None:
+            return
+        raw = stored.drop("batch")
         rows = raw.count()
-        seen = covered(raw.sparkSession)
+        seen = covered(spark)
         if not seen or rows >= growth * seen and rows != seen:
             rebuild(raw)
-            write_table(raw.sparkSession.range(1).select(F.lit(rows).cast("long").alias("rows")), f"{state_dir}/covered")
+            write_table(spark.range(1).select(F.lit(rows).cast("long").alias("rows")), f"{state_dir}/covered")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refresh(_append_raw(batch, state_dir, batch_id), growth=2 if available_now else 1)
+        _append_raw(batch, state_dir, batch_id)
+        if on_the_way or not available_now:
+            refresh(batch.sparkSession, growth=2 if available_now else 1)
 
     query = _start(stream, handle, state_dir, available_now=available_now)
     if available_now:
         query.awaitTermination()
-        raw = _read_if_present(stream.sparkSession, f"{state_dir}/raw")
-        if raw is not None:
-            refresh(raw.drop("batch"), growth=1)
+        refresh(stream.sparkSession, growth=1)
     return query
 
 
@@ -159,7 +168,7 @@ def start_cohort_summary(
         enriched = enriched_sentences(spark.read.parquet(written.sentences), spark.read.parquet(pop_path), request.as_of)
         write_table(cohort.cohort_summary(enriched, request), f"{state_dir}/summary")
 
-    return _start_rebuilding(stream, state_dir, rebuild, available_now)
+    return _start_rebuilding(stream, state_dir, rebuild, available_now, on_the_way=True)
 
 
 def _update_log_handler(state_dir: str) -> Callable[[DataFrame, int], None]:

@@ -68,7 +68,7 @@ def test_streaming_etl_ends_at_batch_result(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_tables_are_rebuilt_when_rows_double_and_at_the_end(spark, scratch, monkeypatch):
+def test_tables_are_built_once_from_what_has_landed(spark, scratch, monkeypatch):
     raw = _records(spark)
     lines = [r.line_no for r in raw.select("line_no").distinct().orderBy("line_no").collect()]
     _land(raw, f"{scratch}/landing", [F.col("line_no") == n for n in lines[:7]])
@@ -81,10 +81,12 @@ def test_tables_are_rebuilt_when_rows_double_and_at_the_end(spark, scratch, monk
 
     run()
     stored = raw.where(F.col("line_no").isin(lines[:7])).count()
-    assert seen[-1] == stored and len(seen) <= 4
-    assert all(later >= 2 * earlier for earlier, later in zip(seen, seen[1:-1]))
+    assert seen == [stored]
     run()
-    assert seen[-1] == stored and len(seen) <= 4  # nothing new
+    assert seen == [stored]  # nothing new
+    _land(raw, f"{scratch}/landing", [F.col("line_no") == lines[7]], start=7)
+    run()
+    assert seen == [stored, raw.where(F.col("line_no").isin(lines[:8])).count()]
 
 
 def test_a_long_backlog_takes_few_batches():
