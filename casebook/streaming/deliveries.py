streaming_cohort_summary: answer once over what has landed

Symptom: working off a backlog of deliveries rebuilt the tables and answered the standing question each time the stored records had doubled, though only the last answer covers them all.
Evidence: with 68,665 records waiting, a run read 1.91 million rows and shuffled 71 MB.
Fix: with available_now, the question is answered once, after the last micro-batch; a run without an end still answers after each one. While a backlog is read, the previous answer stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2362 -> 1168 s, shuffle 7.94 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.30 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9758 -> 5183 s, shuffle 44.11 -> 24.28 GB, spill 8.05 -> 0.00 GB, read 21.19 -> 13.43 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 2264 -> 1364 s, shuffle 7.89 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -16,8 +16,7 @@ Two kinds of state are used:
   store keyed by batch id and the tables are rebuilt from it.  Writing a
   batch's folder again on replay makes the append idempotent.  A run that works
   off what has landed builds the tables once, when all of it is stored; a run
-  without an end does so after each micro-batch.  A standing question is also
-  answered on the way, each time the stored rows have doubled.
+  without an end does so after each micro-batch.
 """
 
 from __future__ import annotations
@@ -84,18 +83,13 @@ def _append_raw(batch: DataFrame, state_dir: str, batch_id: int) -> None:
 
 
 def _start_rebuilding(
-    stream: DataFrame,
-    state_dir: str,
-    rebuild: Callable[[DataFrame], object],
-    available_now: bool,
-    on_the_way: bool = False,
+    stream: DataFrame, state_dir: str, rebuild: Callable[[DataFrame], object], available_now: bool
 ) -> StreamingQuery:
     """Store every micro-batch and call ``rebuild`` with all rows received so far.
 
     With ``available_now`` that is done once, after the last micro-batch: the
     query has ended, and ``rebuild`` has seen every row, when this returns.
-    ``on_the_way`` also rebuilds each time the stored rows have doubled.  A run
-    without an end rebuilds after each micro-batch.
+    A run without an end rebuilds after each micro-batch.
     ``covered`` keeps how many rows the last rebuild saw: a run stopped before
     its last rebuild makes up for it when it is started again.
     """
@@ -104,26 +98,26 @@ def _start_rebuilding(
         seen = _read_if_present(spark, f"{state_dir}/covered")
         return (seen.agg(F.max("rows")).first()[0] or 0) if seen is not None else 0
 
-    def refresh(spark: SparkSession, growth: int) -> None:
+    def refresh(spark: SparkSession) -> None:
         stored = _read_if_present(spark, f"{state_dir}/raw")
         if stored is None:
             return
         raw = stored.drop("batch")
         rows = raw.count()
         seen = covered(spark)
-        if not seen or rows >= growth * seen and rows != seen:
+        if not seen or rows > seen:
             rebuild(raw)
             write_table(spark.range(1).select(F.lit(rows).cast("long").alias("rows")), f"{state_dir}/covered")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _append_raw(batch, state_dir, batch_id)
-        if on_the_way or not available_now:
-            refresh(batch.sparkSession, growth=2 if available_now else 1)
+        if not available_now:
+            refresh(batch.sparkSession)
 
     query = _start(stream, handle, state_dir, available_now=available_now)
     if available_now:
         query.awaitTermination()
-        refresh(stream.sparkSession, growth=1)
+        refresh(stream.sparkSession)
     return query
 
 
@@ -158,7 +152,8 @@ def start_cohort_summary(
 ) -> StreamingQuery:
     """Answer one standing cohort question over everything received so far.
 
-    With ``available_now`` this returns when all has been read and answered.
+    The answer is renewed after each micro-batch.  With ``available_now`` it is
+    given once, over all that has landed, and this returns then.
     """
     pop_path = write_table(population, f"{state_dir}/population")
 
@@ -168,7 +163,7 @@ def start_cohort_summary(
         enriched = enriched_sentences(spark.read.parquet(written.sentences), spark.read.parquet(pop_path), request.as_of)
         write_table(cohort.cohort_summary(enriched, request), f"{state_dir}/summary")
 
-    return _start_rebuilding(stream, state_dir, rebuild, available_now, on_the_way=True)
+    return _start_rebuilding(stream, state_dir, rebuild, available_now)
 
 
 def _update_log_handler(state_dir: str) -> Callable[[DataFrame, int], None]:

@@ -89,6 +89,21 @@ def test_tables_are_built_once_from_what_has_landed(spark, scratch, monkeypatch)
     assert seen == [stored, raw.where(F.col("line_no").isin(lines[:8])).count()]
 
 
+def test_a_standing_question_is_answered_once_over_what_has_landed(spark, scratch, monkeypatch):
+    raw = _records(spark)
+    files = [r.source_file for r in raw.select("source_file").distinct().collect()]
+    _land(raw, f"{scratch}/landing", [F.col("source_file") == f for f in files])
+    population = spark.createDataFrame([("1", "Caddo Parish", 5)], "geoid string, parish string, estimate long")
+    request = CohortRequest(as_of=dt.date(2025, 1, 1))
+    asked, summary = [], deliveries.cohort.cohort_summary
+    monkeypatch.setattr(deliveries.cohort, "cohort_summary", lambda *given: asked.append(given) or summary(*given))
+    stream = deliveries.read_deliveries(spark, f"{scratch}/landing", raw.schema, 1)
+    deliveries.start_cohort_summary(stream, f"{scratch}/state", population, request)
+    enriched = enriched_sentences(normalise(raw).sentences, population, request.as_of)
+    assert len(asked) == 1
+    assert spark.read.parquet(f"{scratch}/state/summary").collect() == summary(enriched, request).collect()
+
+
 def test_a_long_backlog_takes_few_batches():
     assert deliveries.files_per_batch(24) == 4
     assert all(-(-n // deliveries.files_per_batch(n)) <= 24 for n in (97, 158, 1500, 90_000))
