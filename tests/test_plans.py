@@ -36,6 +36,32 @@ def test_rollups_share_one_exchange(spark, data_dir):
     assert final.count("hashpartitioning(id") == 1
 
 
+def test_rollups_share_one_sort(spark):
+    """Null ids and texts, repeated charges and an empty text keep their places."""
+    charges = spark.createDataFrame(
+        [
+            (1, 1, 2, "b", None, "B"),
+            (1, 1, 1, "a", "RS 1", "A"),
+            (2, None, 1, "x", "", ""),
+            (2, 1, 3, "y", "RS 3", "Z"),
+            (2, 1, 3, "y", "RS 3", "Z"),
+            (None, 1, 1, "n", "RS 9", None),
+            (None, 2, 2, None, None, "N"),
+        ],
+        "id long, sentence_id long, rs_flag long, charge string, state_crime_id string, charge_clean_full string",
+    )
+    people = people_rollup(sentence_rollup(charges, ()), ())
+    assert {tuple(r) for r in people.collect()} == {
+        (1, "a; b", "RS 1; NA", "A; B"),
+        (2, "x / y; y", " / RS 3; RS 3", " / Z; Z"),
+        (None, "n / ", "RS 9 / NA", " / N"),
+    }
+    assert people_rollup(sentence_rollup(charges.limit(0), ()), ()).count() == 0
+    plan = people._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    assert plan.count("Sort [") == 1
+    assert "ObjectHashAggregate" not in plan
+
+
 @pytest.mark.parametrize("name", ["conviction_year_counts", "district_counts", "population_band_counts"])
 def test_person_reports_only_filter_and_count(spark, data_dir, name):
     plan = _plan(getattr(jobs, f"run_{name}")(spark, f"{data_dir}/sf0.001"))
